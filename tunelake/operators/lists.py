@@ -136,3 +136,26 @@ def quarantine_pages(track_pages: DataFrame, artist_pages: DataFrame) -> DataFra
 def distinct_track_ids(current_lists: DataFrame) -> DataFrame:
     """Distinct non-null track ids over all current lists."""
     return current_lists.select("track_id").where(F.col("track_id").isNotNull()).distinct()
+
+
+def current_run_pages(pages: DataFrame) -> DataFrame:
+    """The page rows (raw bodies) that make up each current list.
+
+    For every (user_id, time_range), the latest usable copy of each page of the
+    run with the latest ``requested_at``. This is the whole state a list needs:
+    older runs can never become current again, and unusable copies never
+    change a list.
+    """
+    keys = ["user_id", "time_range"]
+    probe = T.StructType([T.StructField("id", T.StringType())])
+    parsed = pages.withColumn(
+        "items",
+        F.try_variant_get(
+            F.try_parse_json("body"), "$.items", T.ArrayType(probe).simpleString()
+        ),
+    )
+    run_order = F.struct("requested_at", "fetch_id")
+    usable_run = F.when(F.col("items").isNotNull(), run_order)
+    newest = parsed.withColumn("_newest", F.max(usable_run).over(Window.partitionBy(*keys)))
+    chosen = newest.where(run_order == F.col("_newest")).drop("_newest")
+    return _latest_copies(chosen, keys).drop("items")

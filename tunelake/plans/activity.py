@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelake.operators import activity
 from tunelake.operators import plays as play_ops
 from tunelake.plans import tables
+from tunelake.plans.plays import CHECKED_PLAYS_SQL
 
 
 def plays_by_day_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,3 +31,13 @@ def listener_hourly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return play_ops.hourly_features(
         tables.plays(spark, tables_dir), tables.tracks(spark, tables_dir), by=("user_id",)
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables; tests compare with it.
+
+PLAYS_BY_DAY_HOUR_SQL = "WITH " + CHECKED_PLAYS_SQL + """
+SELECT CAST(isodow(clock) - 1 AS INTEGER) AS day_of_week_num, CAST(hour(clock) AS INTEGER) AS hour,
+       count(*) AS plays
+FROM checked_plays WHERE valid
+GROUP BY ALL
+"""

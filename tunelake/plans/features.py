@@ -36,3 +36,49 @@ def tracks_without_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.tracks_without_features(
         tables.flat_tracks(spark, tables_dir), tables.feature_dimension(spark, tables_dir)
     )
+
+
+def flatten_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One flat row per current top-track list item."""
+    return tables.flat_tracks(spark, tables_dir)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables; tests compare with it.
+
+FEATURE_DIMENSION_SQL = """
+SELECT id,
+       CASE WHEN isnan(danceability) THEN NULL ELSE danceability END AS danceability,
+       CASE WHEN isnan(energy) THEN NULL ELSE energy END AS energy,
+       key,
+       CASE WHEN isnan(loudness) THEN NULL ELSE loudness END AS loudness,
+       mode,
+       CASE WHEN isnan(speechiness) THEN NULL ELSE speechiness END AS speechiness,
+       CASE WHEN isnan(acousticness) THEN NULL ELSE acousticness END AS acousticness,
+       CASE WHEN isnan(instrumentalness) THEN NULL ELSE instrumentalness END AS instrumentalness,
+       CASE WHEN isnan(liveness) THEN NULL ELSE liveness END AS liveness,
+       CASE WHEN isnan(valence) THEN NULL ELSE valence END AS valence,
+       CASE WHEN isnan(tempo) THEN NULL ELSE tempo END AS tempo,
+       duration_ms, time_signature
+FROM feature_records
+WHERE id IS NOT NULL AND id <> ''
+QUALIFY row_number() OVER (PARTITION BY id
+                           ORDER BY fetched_at DESC, fetch_batch DESC, batch_pos DESC) = 1
+"""
+
+REJECTED_FEATURE_RECORDS_SQL = """
+SELECT fetch_batch, batch_pos, fetched_at, id,
+       CASE WHEN id IS NULL THEN 'null_id' ELSE 'empty_id' END AS reason
+FROM feature_records
+WHERE id IS NULL OR id = ''
+"""
+
+TRACKS_WITHOUT_FEATURES_SQL = "WITH " + list_plans.CURRENT_ITEMS_SQL.format(pages="track_pages") + """,
+valid_ids AS (SELECT DISTINCT id FROM feature_records WHERE id IS NOT NULL AND id <> ''),
+listed AS (
+  SELECT user_id, json_extract_string(item, '$.id') AS track_id FROM current_track_pages
+)
+SELECT track_id, count(*) AS list_rows, count(DISTINCT user_id) AS listeners
+FROM listed
+WHERE track_id IS NOT NULL AND track_id NOT IN (SELECT id FROM valid_ids)
+GROUP BY track_id
+"""

@@ -64,3 +64,42 @@ def hourly_features_per_play(spark: SparkSession, tables_dir: str) -> DataFrame:
     return play_ops.hourly_features_per_play(
         tables.plays(spark, tables_dir), tables.tracks(spark, tables_dir)
     )
+
+
+def approx_listener_distinct_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct tracks each listener played (within 5%)."""
+    from tunelake.operators import approx
+
+    return approx.approx_listener_distinct_tracks(tables.landed(spark, tables_dir, "play_log"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables; tests compare with it.
+
+# Play-log rows with validity of the play time and its clock time as written.
+CHECKED_PLAYS_SQL = r"""
+checked_plays AS (
+  SELECT *,
+         coalesce(
+           regexp_full_match(played_at,
+             '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+           AND try_strptime(substr(played_at, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+           AND (NOT regexp_matches(played_at, '[+-][0-9]{2}:[0-9]{2}$')
+                OR (TRY_CAST(substr(played_at, -5, 2) AS INTEGER) * 60
+                    + TRY_CAST(substr(played_at, -2, 2) AS INTEGER) <= 18 * 60
+                    AND TRY_CAST(substr(played_at, -2, 2) AS INTEGER) < 60)),
+           false) AS valid,
+         try_strptime(substr(played_at, 1, 19), '%Y-%m-%dT%H:%M:%S') AS clock
+  FROM play_log
+)"""
+
+INVALID_PLAYS_SQL = "WITH " + CHECKED_PLAYS_SQL + """
+SELECT user_id, fetched_at, played_at, track.id AS track_id,
+       CASE WHEN played_at IS NULL OR played_at = '' THEN 'missing' ELSE 'unparseable' END AS reason
+FROM checked_plays WHERE NOT valid
+"""
+
+TRACK_LOOKUP_SQL = """
+SELECT id, name, artists, album, popularity, duration_ms, explicit, preview_url, external_url
+FROM track_catalogue
+WHERE id IN (SELECT track.id FROM play_log WHERE track.id IS NOT NULL)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.operators import taste
 from tunelake.plans import tables
+from tunelake.plans.lists import CURRENT_ITEMS_SQL
 
 
 def filter_time_range(spark: SparkSession, tables_dir: str, time_range: str | None = "short_term") -> DataFrame:
@@ -96,3 +97,65 @@ def listener_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taste.feature_profile(
         tables.tracks(spark, tables_dir), time_range=None, by=("user_id", "time_range")
     )
+
+
+def approx_overview_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct tracks, artists and genres (within 5%)."""
+    from tunelake.operators import approx, lists
+
+    track_ids = lists.current_top_lists(tables.landed(spark, tables_dir, "track_pages"))
+    return approx.approx_overview_counts(track_ids, tables.artists(spark, tables_dir))
+
+
+def flatten_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One flat row per current top-artist list item."""
+    return tables.artists(spark, tables_dir)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables; tests compare with it.
+
+# Genre pieces of each current artist row: the genres array joined with ", ",
+# split on "," and stripped of edge white space as Python's str.strip() does.
+GENRE_PIECES_SQL = "WITH " + CURRENT_ITEMS_SQL.format(pages="artist_pages") + r""",
+artist_rows AS (
+  SELECT user_id, time_range, list_rank,
+         coalesce(array_to_string(list_filter(try_cast(json_extract(item, '$.genres') AS VARCHAR[]),
+                                              lambda x: x IS NOT NULL), ', '), '') AS genres
+  FROM current_artist_pages
+), pieces AS (
+  SELECT user_id, time_range,
+         regexp_replace(unnest(string_split(genres, ',')),
+           '^[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+           '', 'g') AS genre
+  FROM artist_rows WHERE genres <> ''
+)"""
+
+TOP_GENRES_SQL = GENRE_PIECES_SQL + """
+SELECT CAST(rank AS INTEGER) AS rank, genre, n_rows FROM (
+  SELECT genre, count(*) AS n_rows,
+         row_number() OVER (ORDER BY count(*) DESC, genre) AS rank
+  FROM pieces GROUP BY genre
+) WHERE rank <= 10
+"""
+
+LISTENER_TOP_GENRES_SQL = GENRE_PIECES_SQL + """
+SELECT user_id, CAST(rank AS INTEGER) AS rank, genre, n_rows FROM (
+  SELECT user_id, genre, count(*) AS n_rows,
+         row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, genre) AS rank
+  FROM pieces WHERE time_range = 'short_term' GROUP BY user_id, genre
+) WHERE rank <= 15
+"""
+
+TOP_ARTISTS_SQL = "WITH " + CURRENT_ITEMS_SQL.format(pages="artist_pages") + """,
+named AS (
+  SELECT user_id, list_rank, json_extract_string(item, '$.name') AS artist_name,
+         CASE time_range WHEN 'short_term' THEN 0 WHEN 'medium_term' THEN 1
+                         WHEN 'long_term' THEN 2 ELSE 3 END AS range_no
+  FROM current_artist_pages
+)
+SELECT CAST(rank AS INTEGER) AS rank, artist_name, n_rows FROM (
+  SELECT artist_name, count(*) AS n_rows,
+         row_number() OVER (ORDER BY count(*) DESC, min((user_id, range_no, list_rank))) AS rank
+  FROM named WHERE artist_name IS NOT NULL GROUP BY artist_name
+) WHERE rank <= 10
+"""
