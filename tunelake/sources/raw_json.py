@@ -49,7 +49,7 @@ def read_json_array_files(spark: SparkSession, root: str, item_schema: T.StructT
     file's folder and ``list_rank`` as its 1-based position. An empty array
     gives no rows; a malformed file fails the read.
     """
-    files = spark.read.option("wholetext", True).text(root)
+    files = spark.read.text(root, wholetext=True)
     parsed = files.select(
         F.col("user_id").cast("bigint").alias("user_id"),
         F.col("time_range").cast("string").alias("time_range"),
