@@ -12,6 +12,8 @@ Reports accept any clustered table with an integer ``cluster`` and a
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -70,13 +72,15 @@ def filter_complete_features(tracks: DataFrame) -> DataFrame:
     return kept
 
 
-def standardize(complete: DataFrame) -> DataFrame:
+def standardize(complete: DataFrame, stats=None) -> DataFrame:
     """Add z_<feature> columns: (x - mean) / population deviation, 0 when the
-    deviation is 0. Statistics are taken over all given rows."""
-    stats = complete.agg(
-        *[F.avg(f).alias(f"m_{f}") for f in CLUSTER_FEATURES],
-        *[F.stddev_pop(f).alias(f"s_{f}") for f in CLUSTER_FEATURES],
-    ).first()
+    deviation is 0. Statistics are taken over all given rows unless ``stats``
+    (with m_<feature> and s_<feature>) is passed."""
+    if stats is None:
+        stats = complete.agg(
+            *[F.avg(f).alias(f"m_{f}") for f in CLUSTER_FEATURES],
+            *[F.stddev_pop(f).alias(f"s_{f}") for f in CLUSTER_FEATURES],
+        ).first()
     z = []
     for f in CLUSTER_FEATURES:
         mean, sd = stats[f"m_{f}"], stats[f"s_{f}"]
@@ -147,18 +151,22 @@ def kmeans_clusters(
         n = points.count()
         if n < k:
             raise ClusteringError(f"{n} rows cannot form {k} clusters")
-        best = None
-        for i in range(n_init):
+
+        def fit(i: int):
             model = KMeans(
                 k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="_z",
                 predictionCol="_mllib_cluster",
             ).fit(points)
             summary = model.summary
             full = len(summary.clusterSizes) == k and min(summary.clusterSizes) > 0
-            score = (not full, summary.trainingCost)
-            if best is None or score < best[0]:
-                best = (score, [list(c) for c in model.clusterCenters()])
-        centers = best[1]
+            return (not full, summary.trainingCost, i), [list(c) for c in model.clusterCenters()]
+
+        # The starts are independent jobs over the same persisted points; the
+        # driver submits them concurrently and keeps the lowest cost (ties:
+        # the earliest seed), so the choice does not depend on timing.
+        with ThreadPoolExecutor(max_workers=min(n_init, 10)) as pool:
+            fits = list(pool.map(fit, range(n_init)))
+        centers = min(fits, key=lambda f: f[0])[1]
         while len(centers) < k:
             centers.append(list(centers[-1]))
         means = _settle(points.drop("_z"), centers, k)
@@ -335,11 +343,31 @@ def cluster_tracks(tracks: DataFrame, k: int = 4, n_init: int = 10, seed: int =
     fits k-means and labels each cluster from its unscaled means. The
     standardized rows stay persisted until the caller writes the result.
     """
-    require_features(tracks)
-    complete = complete_rows(tracks)
-    if complete.isEmpty():
+    present = set(tracks.columns)
+    missing = [f for f in CLUSTER_FEATURES if f not in present]
+    if missing:
+        raise ClusteringError(f"audio features missing or entirely null: {', '.join(missing)}")
+    complete = F.lit(True)
+    for f in CLUSTER_FEATURES:
+        complete = complete & F.col(f).isNotNull()
+    # One pass gives the availability check, the complete-row count and the
+    # z-score statistics over complete rows; the rows stay persisted for the
+    # standardization that follows.
+    tracks = tracks.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = tracks.agg(
+        *[F.count(f).alias(f"n_{f}") for f in CLUSTER_FEATURES],
+        F.count_if(complete).alias("complete"),
+        *[F.avg(F.when(complete, F.col(f))).alias(f"m_{f}") for f in CLUSTER_FEATURES],
+        *[F.stddev_pop(F.when(complete, F.col(f))).alias(f"s_{f}") for f in CLUSTER_FEATURES],
+    ).first()
+    missing = [f for f in CLUSTER_FEATURES if stats[f"n_{f}"] == 0]
+    if missing:
+        raise ClusteringError(f"audio features missing or entirely null: {', '.join(missing)}")
+    if stats["complete"] == 0:
         raise ClusteringError("no tracks with complete audio features")
-    standardized = standardize(complete).persist(StorageLevel.MEMORY_AND_DISK)
+    standardized = standardize(tracks.where(complete), stats).persist(StorageLevel.MEMORY_AND_DISK)
+    standardized.count()
+    tracks.unpersist()
     clustered = kmeans_clusters(standardized, k=k, n_init=n_init, seed=seed)
     labelled = label_moods(clustered.drop(*Z_COLUMNS))
     return labelled.select(*tracks.columns, "cluster", "mood_label")
