@@ -138,22 +138,25 @@ def distinct_track_ids(current_lists: DataFrame) -> DataFrame:
     return current_lists.select("track_id").where(F.col("track_id").isNotNull()).distinct()
 
 
+def usable_flag(pages: DataFrame) -> DataFrame:
+    """Add ``usable``: whether the body is a JSON object with an items array."""
+    probe = T.StructType([T.StructField("id", T.StringType())])
+    items = F.try_variant_get(F.try_parse_json("body"), "$.items", T.ArrayType(probe).simpleString())
+    return pages.withColumn("usable", items.isNotNull())
+
+
 def current_run_pages(pages: DataFrame) -> DataFrame:
     """The page rows (raw bodies) that make up each current list.
 
     For every (user_id, time_range), the latest usable copy of each page of the
     run with the latest ``requested_at``. This is the whole state a list needs:
     older runs can never become current again, and unusable copies never
-    change a list.
+    change a list. Rows that already carry a ``usable`` flag are not parsed
+    again; the result keeps the flag (always true).
     """
     keys = ["user_id", "time_range"]
-    probe = T.StructType([T.StructField("id", T.StringType())])
-    parsed = pages.withColumn(
-        "items",
-        F.try_variant_get(
-            F.try_parse_json("body"), "$.items", T.ArrayType(probe).simpleString()
-        ),
-    )
+    flagged = pages if "usable" in pages.columns else usable_flag(pages)
+    parsed = flagged.withColumn("items", F.when(F.col("usable"), F.array()))
     run_order = F.struct("requested_at", "fetch_id")
     usable_run = F.when(F.col("items").isNotNull(), run_order)
     newest = parsed.withColumn("_newest", F.max(usable_run).over(Window.partitionBy(*keys)))

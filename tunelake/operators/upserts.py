@@ -16,6 +16,9 @@ from tunelake.operators import features, lists
 from tunelake.schemas import FEATURE_DIMENSION, PAGES
 from tunelake.sources import snapshots
 
+# Stored top-list state: page rows of the current runs, flagged usable.
+PAGE_STATE = T.StructType(PAGES.fields + [T.StructField("usable", T.BooleanType())])
+
 FEATURE_STATE = T.StructType(
     FEATURE_DIMENSION.fields
     + [
@@ -26,11 +29,17 @@ FEATURE_STATE = T.StructType(
 )
 
 
-def stored_list_pages(spark: SparkSession, store: str) -> DataFrame:
-    return snapshots.read_snapshot(spark, f"{store}/pages", PAGES)
+def stored_list_pages(spark: SparkSession, store: str, state_path: str | None = None) -> DataFrame:
+    """The stored page state: the newest snapshot, or ``state_path`` when the
+    caller already knows it (it wrote it)."""
+    if state_path is not None:
+        return spark.read.parquet(state_path)
+    return snapshots.read_snapshot(spark, f"{store}/pages", PAGE_STATE)
 
 
-def merge_list_pages(spark: SparkSession, store: str, batch: DataFrame) -> str:
+def merge_list_pages(
+    spark: SparkSession, store: str, batch: DataFrame, state_path: str | None = None
+) -> str:
     """Merge a batch of landed top-list pages into the store.
 
     A list is replaced whole and only by a run with a later ``requested_at``;
@@ -38,20 +47,25 @@ def merge_list_pages(spark: SparkSession, store: str, batch: DataFrame) -> str:
     so far. The store keeps the pages of each current run, which is all a
     list needs; the lists themselves are read through ``stored_lists``.
     """
-    combined = stored_list_pages(spark, store).unionByName(batch.select(*PAGES.names))
+    stored = stored_list_pages(spark, store, state_path)
+    combined = stored.unionByName(lists.usable_flag(batch.select(*PAGES.names)))
     return snapshots.write_snapshot(lists.current_run_pages(combined), f"{store}/pages")
 
 
 def stored_lists(spark: SparkSession, store: str) -> DataFrame:
     """The stored current lists, ranked from the stored pages."""
-    return lists.current_top_lists(stored_list_pages(spark, store))
+    return lists.current_top_lists(stored_list_pages(spark, store).drop("usable"))
 
 
-def stored_features(spark: SparkSession, store: str) -> DataFrame:
+def stored_features(spark: SparkSession, store: str, state_path: str | None = None) -> DataFrame:
+    if state_path is not None:
+        return spark.read.parquet(state_path)
     return snapshots.read_snapshot(spark, store, FEATURE_STATE)
 
 
-def merge_feature_records(spark: SparkSession, store: str, batch: DataFrame) -> str:
+def merge_feature_records(
+    spark: SparkSession, store: str, batch: DataFrame, state_path: str | None = None
+) -> str:
     """Merge landed feature records into the stored feature table keyed by id.
 
     Invalid ids never enter, NaN is stored as NULL, and a record replaces the
@@ -60,7 +74,7 @@ def merge_feature_records(spark: SparkSession, store: str, batch: DataFrame) ->
     incoming = features.valid_records(batch).select(
         "id", *features.clean_measures(), *features.RECORD_ORDER
     )
-    combined = stored_features(spark, store).unionByName(incoming)
+    combined = stored_features(spark, store, state_path).unionByName(incoming)
     return snapshots.write_snapshot(features.latest_per_id(combined), store)
 
 

@@ -38,9 +38,10 @@ def upsert_top_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored current-lists table; return the stored lists."""
     pages = tables.landed(spark, tables_dir, "track_pages")
     store = new_run_dir(spark, "current_lists")
+    state = None
     for day in _days(pages):
-        upserts.merge_list_pages(spark, store, _on_day(pages, day))
-    upserts.merge_list_pages(spark, store, pages)
+        state = upserts.merge_list_pages(spark, store, _on_day(pages, day), state)
+    upserts.merge_list_pages(spark, store, pages, state)
     return upserts.stored_lists(spark, store)
 
 
@@ -52,6 +53,7 @@ def upsert_feature_dimension(spark: SparkSession, tables_dir: str, seed: int = 7
     order = list(days) + days[: max(1, len(days) // 3)]
     random.Random(seed).shuffle(order)
     store = new_run_dir(spark, "feature_table")
+    state = None
     for day in order:
-        upserts.merge_feature_records(spark, store, _on_day(records, day))
+        state = upserts.merge_feature_records(spark, store, _on_day(records, day), state)
     return upserts.feature_table(upserts.stored_features(spark, store))
