@@ -41,3 +41,22 @@ SELECT CAST(isodow(clock) - 1 AS INTEGER) AS day_of_week_num, CAST(hour(clock) A
 FROM checked_plays WHERE valid
 GROUP BY ALL
 """
+
+# One count column per hour of the day, h00 to h23.
+_HOUR_CELLS_SQL = ",\n       ".join(
+    f"count(*) FILTER (WHERE hour(clock) = {h}) AS h{h:02d}" for h in range(24)
+)
+
+ACTIVITY_HEATMAP_SQL = "WITH " + CHECKED_PLAYS_SQL + """
+SELECT CAST(isodow(clock) - 1 AS INTEGER) AS day_of_week_num, dayname(clock) AS day_of_week,
+       """ + _HOUR_CELLS_SQL + """
+FROM checked_plays WHERE valid
+GROUP BY ALL
+"""
+
+LISTENER_ACTIVITY_HEATMAP_SQL = "WITH " + CHECKED_PLAYS_SQL + """
+SELECT user_id, CAST(isodow(clock) - 1 AS INTEGER) AS day_of_week_num, dayname(clock) AS day_of_week,
+       """ + _HOUR_CELLS_SQL + """
+FROM checked_plays WHERE valid
+GROUP BY ALL
+"""

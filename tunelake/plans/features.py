@@ -82,3 +82,40 @@ FROM listed
 WHERE track_id IS NOT NULL AND track_id NOT IN (SELECT id FROM valid_ids)
 GROUP BY track_id
 """
+
+# Flat rows of the current top-track lists, as flatten_tracks builds them.
+FLAT_TRACKS_SQL = list_plans.CURRENT_ITEMS_SQL.format(pages="track_pages") + """,
+flat_tracks AS (
+  SELECT user_id, time_range, list_rank,
+         json_extract_string(item, '$.id') AS track_id,
+         json_extract_string(item, '$.name') AS track_name,
+         coalesce(array_to_string(list_filter(json_extract_string(item, '$.artists[*].name'),
+                                              lambda x: x IS NOT NULL), ', '), '') AS artist_names,
+         coalesce(array_to_string(list_filter(json_extract_string(item, '$.artists[*].id'),
+                                              lambda x: x IS NOT NULL), ', '), '') AS artist_ids,
+         json_extract_string(item, '$.artists[0].name') AS primary_artist,
+         json_extract_string(item, '$.album.name') AS album_name,
+         json_extract_string(item, '$.album.id') AS album_id,
+         TRY_CAST(json_extract(item, '$.popularity') AS INTEGER) AS popularity,
+         TRY_CAST(json_extract(item, '$.duration_ms') AS BIGINT) AS duration_ms,
+         coalesce(TRY_CAST(json_extract(item, '$.explicit') AS BOOLEAN), false) AS explicit,
+         json_extract_string(item, '$.preview_url') AS preview_url,
+         json_extract_string(item, '$.external_urls.web') AS external_url
+  FROM current_track_pages
+), feature_dimension AS (""" + FEATURE_DIMENSION_SQL + """),
+tracks_with_features AS (
+  SELECT t.*, f.danceability, f.energy, f.key, f.loudness, f.mode, f.speechiness,
+         f.acousticness, f.instrumentalness, f.liveness, f.valence, f.tempo,
+         f.duration_ms AS duration_ms_feature, f.time_signature
+  FROM flat_tracks t LEFT JOIN feature_dimension f ON t.track_id = f.id
+)"""
+
+FLATTEN_TRACKS_SQL = "WITH " + FLAT_TRACKS_SQL + "\nSELECT * FROM flat_tracks\n"
+
+TRACKS_WITH_FEATURES_SQL = "WITH " + FLAT_TRACKS_SQL + "\nSELECT * FROM tracks_with_features\n"
+
+FEATURES_FOR_TRACKS_SQL = "WITH " + FLAT_TRACKS_SQL + """
+SELECT * FROM feature_dimension
+WHERE id IN (SELECT track_id FROM flat_tracks WHERE track_id IS NOT NULL)
+"""
+

@@ -119,3 +119,22 @@ SELECT DISTINCT 'artists' AS dataset, fetch_id, user_id, time_range, page_no, fe
 FROM classified_artist_pages WHERE reason IS NOT NULL
 """
 )
+
+SCAN_ARTIST_PAGES_SQL = "WITH " + PARSED_PAGES_SQL.format(pages="artist_pages") + """,
+latest AS (
+  SELECT * FROM classified_artist_pages WHERE items IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY fetch_id, time_range, page_no
+                             ORDER BY fetched_at DESC) = 1
+), exploded AS (
+  SELECT fetch_id, user_id, time_range, requested_at, page_no,
+         unnest(items) AS item, unnest(range(len(items))) AS pos
+  FROM latest
+)
+SELECT fetch_id, user_id, time_range, requested_at,
+       CAST(row_number() OVER (PARTITION BY fetch_id, time_range ORDER BY page_no, pos) AS INTEGER)
+         AS list_rank,
+       json_extract_string(item, '$.id') AS artist_id,
+       json_extract_string(item, '$.name') AS artist_name,
+       TRY_CAST(json_extract(item, '$.genres') AS VARCHAR[]) AS genres
+FROM exploded WHERE item IS NOT NULL
+"""

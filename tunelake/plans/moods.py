@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.operators import listener_moods, moods
 from tunelake.operators import plays as play_ops
-from tunelake.plans import tables
+from tunelake.plans import features, tables
 from tunelake.session import new_run_dir
 
 
@@ -106,3 +106,25 @@ def listener_recent_moods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listener_mood_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listener's own tracks clustered into four moods."""
     return listener_moods.listener_clusters(tables.tracks(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables; tests compare with it.
+
+COMPLETE_SQL = (
+    "danceability IS NOT NULL AND energy IS NOT NULL AND valence IS NOT NULL"
+    " AND acousticness IS NOT NULL AND tempo IS NOT NULL"
+)
+
+FILTER_COMPLETE_FEATURES_SQL = "WITH " + features.FLAT_TRACKS_SQL + """
+SELECT user_id, time_range, list_rank, track_id, danceability, energy, valence, acousticness, tempo
+FROM tracks_with_features WHERE """ + COMPLETE_SQL + "\n"
+
+FEATURE_AVAILABILITY_SQL = "WITH " + features.FLAT_TRACKS_SQL + """,
+counts AS (
+  SELECT count(danceability) AS danceability, count(energy) AS energy, count(valence) AS valence,
+         count(acousticness) AS acousticness, count(tempo) AS tempo
+  FROM tracks_with_features
+)
+SELECT feature, non_null, non_null > 0 AS available
+FROM counts UNPIVOT (non_null FOR feature IN (danceability, energy, valence, acousticness, tempo))
+"""

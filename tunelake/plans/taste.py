@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.operators import taste
-from tunelake.plans import tables
+from tunelake.plans import features, tables
 from tunelake.plans.lists import CURRENT_ITEMS_SQL
 
 
@@ -159,3 +159,51 @@ SELECT CAST(rank AS INTEGER) AS rank, artist_name, n_rows FROM (
   FROM named WHERE artist_name IS NOT NULL GROUP BY artist_name
 ) WHERE rank <= 10
 """
+
+TOP_GENRES_BY_RANGE_SQL = GENRE_PIECES_SQL + """
+SELECT time_range, CAST(rank AS INTEGER) AS rank, genre, n_rows FROM (
+  SELECT time_range, genre, count(*) AS n_rows,
+         row_number() OVER (PARTITION BY time_range ORDER BY count(*) DESC, genre) AS rank
+  FROM pieces GROUP BY time_range, genre
+) WHERE rank <= 10
+"""
+
+LISTENER_TOP_ARTISTS_SQL = "WITH " + CURRENT_ITEMS_SQL.format(pages="artist_pages") + """
+SELECT user_id, CAST(rank AS INTEGER) AS rank, artist_name, n_rows FROM (
+  SELECT user_id, json_extract_string(item, '$.name') AS artist_name, count(*) AS n_rows,
+         row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, min(list_rank)) AS rank
+  FROM current_artist_pages
+  WHERE time_range = 'short_term' AND json_extract_string(item, '$.name') IS NOT NULL
+  GROUP BY user_id, json_extract_string(item, '$.name')
+) WHERE rank <= 15
+"""
+
+FLATTEN_ARTISTS_SQL = "WITH " + CURRENT_ITEMS_SQL.format(pages="artist_pages") + """
+SELECT user_id, time_range, list_rank,
+       json_extract_string(item, '$.id') AS artist_id,
+       json_extract_string(item, '$.name') AS artist_name,
+       coalesce(array_to_string(list_filter(TRY_CAST(json_extract(item, '$.genres') AS VARCHAR[]),
+                                            lambda x: x IS NOT NULL), ', '), '') AS genres,
+       TRY_CAST(json_extract(item, '$.popularity') AS INTEGER) AS popularity,
+       coalesce(TRY_CAST(json_extract(item, '$.followers.total') AS BIGINT), 0) AS followers,
+       json_extract_string(item, '$.external_urls.web') AS external_url
+FROM current_artist_pages
+"""
+
+FILTER_TIME_RANGE_SQL = "WITH " + features.FLAT_TRACKS_SQL + """
+SELECT * FROM tracks_with_features WHERE time_range = 'short_term'
+"""
+
+SELECT_AVAILABLE_SQL = "WITH " + features.FLAT_TRACKS_SQL + """
+SELECT track_name, primary_artist, energy, valence, danceability FROM tracks_with_features
+"""
+
+ENERGY_VALENCE_POINTS_SQL = "WITH " + features.FLAT_TRACKS_SQL + """
+SELECT user_id, time_range, list_rank, track_name, valence AS x, energy AS y, time_range AS series
+FROM tracks_with_features WHERE valence IS NOT NULL AND energy IS NOT NULL
+"""
+
+TEMPO_DANCEABILITY_POINTS_SQL = "WITH " + features.FLAT_TRACKS_SQL + """
+SELECT user_id, time_range, list_rank, track_name, danceability AS x, tempo AS y, time_range AS series
+FROM tracks_with_features WHERE danceability IS NOT NULL AND tempo IS NOT NULL
+"""
