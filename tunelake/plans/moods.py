@@ -24,10 +24,16 @@ def write_clustered_tracks(spark: SparkSession, tables_dir: str, show_report: bo
 
 
 def mood_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tracks clustered into four labelled moods."""
+    """Tracks clustered into four labelled moods (fitted once per session and
+    input folder, then read back from the written table)."""
     return tables.clustered_tracks(spark, tables_dir)
 
 
+def cluster_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fresh clustering fit of the tracks table, not written."""
+    return moods.cluster_tracks(tables.tracks(spark, tables_dir))
+
+
 def filter_complete_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed tracks with all five clustering features."""
     return moods.filter_complete_features(tables.tracks(spark, tables_dir))
