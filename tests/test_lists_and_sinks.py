@@ -55,13 +55,19 @@ def test_snapshot_never_written_reads_empty(spark):
     assert snapshots.read_snapshot(spark, root, PAGES).count() == 0
 
 
+def empty_as_null(df):
+    """CSV cannot tell an empty string from a missing value."""
+    return df.select(
+        [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes]
+    )
+
+
 def test_csv_round_trip_equals_artists(spark):
     folder = data_dir("odd")
-    back = outputs.table_csv_round_trip(spark, folder)
-    original = taste.flatten_artists(spark, folder)
-    norm = lambda df: df.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
-    assert norm(back).exceptAll(norm(original)).count() == 0
-    assert norm(original).exceptAll(norm(back)).count() == 0
+    back = empty_as_null(outputs.table_csv_round_trip(spark, folder))
+    original = empty_as_null(taste.flatten_artists(spark, folder))
+    assert back.exceptAll(original).count() == 0
+    assert original.exceptAll(back).count() == 0
 
 
 def test_inspection_csv_keeps_nested_values(spark):
@@ -94,3 +100,14 @@ def test_missing_inputs_give_typed_empty_tables(spark, tmp_path):
     write_landed(spark, str(tmp_path / "no_features"), track_pages=[page(1, 0, [{"id": "t"}])])
     only = outputs.preprocess_tables(spark, str(tmp_path / "no_features")).collect()
     assert len(only) == 1 and only[0].energy is None
+
+
+def test_processed_tables_as_csv_round_trip(spark):
+    from tunelake.plans import tables
+
+    folder = data_dir("sf0.001")
+    root = new_run_dir(spark, "test_processed_csv")
+    outputs.write_processed_tables(spark, folder, root, fmt="csv")
+    back = empty_as_null(outputs.read_processed_table(spark, root, "recently_played", fmt="csv"))
+    original = empty_as_null(tables.plays(spark, folder))
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
