@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions import moods as mood_fn
-from tunelake.operators.taste import source_order
+from tunelake.operators.taste import source_order, top_n
 from tunelake.schemas import CLUSTER_FEATURES
 
 KEY = ("user_id", "time_range", "list_rank")
@@ -192,13 +192,17 @@ def cluster_label_table(clustered: DataFrame) -> DataFrame:
     )
 
 
-def label_moods(clustered: DataFrame) -> DataFrame:
+def label_moods(clustered: DataFrame, k: int | None = None) -> DataFrame:
     """Give every row its cluster's mood label (clusters may share a label).
 
-    The label table has one row per cluster; adaptive execution broadcasts it
-    when it is small, which it is for any real number of clusters.
+    The label table has one row per cluster. With the model's ``k`` known its
+    size is bounded by k rows and it is broadcast, so the join never shuffles
+    the clustered rows by cluster id (each id holds a large share of them).
+    Without ``k``, adaptive execution measures it before choosing the join.
     """
     labels = cluster_label_table(clustered)
+    if k is not None:
+        labels = F.broadcast(labels)
     return clustered.drop("mood_label").join(labels, "cluster", "left")
 
 
@@ -312,17 +316,18 @@ def mood_tracks(clustered: DataFrame, mood: str | None = None, n: int = 20) -> D
         else:
             mood = first
     rows = clustered.where(F.col("mood_label") == F.lit(mood))
-    total = rows.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
-    ranked = rows.withColumn("row_no", F.row_number().over(Window.orderBy(*source_order())))
-    top = ranked.where(F.col("row_no") <= n).withColumn("_one", F.lit(1))
-    return top.join(total, "_one").select(
-        F.col("row_no").cast("int").alias("row_no"),
+    total = rows.count()
+    order = [c.alias(f"_o{i}") for i, c in enumerate(source_order())]
+    keyed = rows.select("*", *order)
+    first = top_n(keyed, (), [F.col(f"_o{i}") for i in range(len(order))], n, name="row_no")
+    return first.select(
+        F.col("row_no").alias("row_no"),
         "track_name",
         "primary_artist",
         "energy",
         "valence",
         "danceability",
-        "total",
+        F.lit(total).cast("bigint").alias("total"),
     )
 
 
@@ -369,7 +374,7 @@ def cluster_tracks(tracks: DataFrame, k: int = 4, n_init: int = 10, seed: int =
     standardized.count()
     tracks.unpersist()
     clustered = kmeans_clusters(standardized, k=k, n_init=n_init, seed=seed)
-    labelled = label_moods(clustered.drop(*Z_COLUMNS))
+    labelled = label_moods(clustered.drop(*Z_COLUMNS), k=k)
     return labelled.select(*tracks.columns, "cluster", "mood_label")
 
 

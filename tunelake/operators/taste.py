@@ -51,10 +51,20 @@ def select_available(df: DataFrame, wanted: Sequence[str] = DISPLAY_COLUMNS) ->
     return df.select(*[c for c in wanted if c in present])
 
 
-def _top_n(counts: DataFrame, by: Sequence[str], order: list, n: int) -> DataFrame:
-    window = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    ranked = counts.withColumn("rank", F.row_number().over(window))
-    return ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int"))
+def top_n(rows: DataFrame, by: Sequence[str], order: list, n: int, name: str = "rank") -> DataFrame:
+    """The first n rows per ``by`` group in ``order``, numbered 1..n in ``name``.
+
+    Per group: a row_number window whose partial group limit keeps n rows per
+    map task before the exchange. Overall (no ``by``): a take-ordered limit
+    keeps n rows per partition, and only those n rows are numbered.
+    """
+    if by:
+        window = Window.partitionBy(*by).orderBy(*order)
+        ranked = rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= n)
+    else:
+        first = rows.orderBy(*order).limit(n)
+        ranked = first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    return ranked.withColumn(name, F.col(name).cast("int"))
 
 
 def genre_rows(artists: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +78,7 @@ def top_genres(
     """The n most frequent genre pieces (count desc, then genre by code point)."""
     rows = genre_rows(filter_time_range(artists, time_range), keep=by)
     counts = rows.groupBy(*by, "genre").agg(F.count(F.lit(1)).alias("n_rows"))
-    ranked = _top_n(counts, by, [F.desc("n_rows"), F.asc("genre")], n)
+    ranked = top_n(counts, by, [F.desc("n_rows"), F.asc("genre")], n)
     return ranked.select(*by, "rank", "genre", "n_rows")
 
 
@@ -84,7 +94,7 @@ def top_artists(
             "_first_seen"
         ),
     )
-    ranked = _top_n(counts, by, [F.desc("n_rows"), F.asc("_first_seen")], n)
+    ranked = top_n(counts, by, [F.desc("n_rows"), F.asc("_first_seen")], n)
     return ranked.select(*by, "rank", "artist_name", "n_rows")
 
 

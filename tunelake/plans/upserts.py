@@ -24,23 +24,31 @@ def utc_day(ts: str = "fetched_at"):
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
-def _days(df: DataFrame) -> list:
-    days = df.select(utc_day().alias("day")).distinct().orderBy("day").collect()
-    return [r["day"] for r in days]
+def land_by_day(spark: SparkSession, df: DataFrame, purpose: str) -> tuple[DataFrame, list]:
+    """Write ``df`` once partitioned by UTC day of ``fetched_at`` into a fresh
+    folder, and return the re-read table with its days in order. Each daily
+    batch then reads one partition (partition pruning) instead of scanning
+    the whole table."""
+    root = new_run_dir(spark, purpose)
+    df.withColumn("day", utc_day()).write.partitionBy("day").parquet(root)
+    landed_days = spark.read.parquet(root)
+    days = [r["day"] for r in landed_days.select("day").distinct().orderBy("day").collect()]
+    return landed_days, days
 
 
 def _on_day(df: DataFrame, day) -> DataFrame:
-    return df.where(utc_day() == F.lit(day))
+    return df.where(F.col("day") == F.lit(day)).drop("day")
 
 
 def upsert_top_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge top-track pages day by day, then the whole table again, into a
     stored current-lists table; return the stored lists."""
     pages = tables.landed(spark, tables_dir, "track_pages")
+    by_day, days = land_by_day(spark, pages, "track_pages_by_day")
     store = new_run_dir(spark, "current_lists")
     state = None
-    for day in _days(pages):
-        state = upserts.merge_list_pages(spark, store, _on_day(pages, day), state)
+    for day in days:
+        state = upserts.merge_list_pages(spark, store, _on_day(by_day, day), state)
     upserts.merge_list_pages(spark, store, pages, state)
     return upserts.stored_lists(spark, store)
 
@@ -49,11 +57,11 @@ def upsert_feature_dimension(spark: SparkSession, tables_dir: str, seed: int = 7
     """Merge feature records day by day in a shuffled order, some days twice,
     into a stored feature table; return the stored table."""
     records = tables.landed(spark, tables_dir, "feature_records")
-    days = _days(records)
+    by_day, days = land_by_day(spark, records, "feature_records_by_day")
     order = list(days) + days[: max(1, len(days) // 3)]
     random.Random(seed).shuffle(order)
     store = new_run_dir(spark, "feature_table")
     state = None
     for day in order:
-        state = upserts.merge_feature_records(spark, store, _on_day(records, day), state)
+        state = upserts.merge_feature_records(spark, store, _on_day(by_day, day), state)
     return upserts.feature_table(upserts.stored_features(spark, store))
