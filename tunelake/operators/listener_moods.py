@@ -124,7 +124,9 @@ def listener_clusters(tracks: DataFrame, k: int = 4, n_init: int = 10, seed: int
     from functools import partial
 
     from tunelake.operators.moods import complete_rows
+    from tunelake.session import ship_package
 
+    ship_package(tracks.sparkSession)
     rows = complete_rows(tracks).select(
         "user_id", "time_range", "list_rank", "track_id", *CLUSTER_FEATURES
     )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,24 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this run."""
     return f"{shared_dir(spark)}/tunelake/{purpose}/run-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that run its pandas
+    functions (applyInPandas, applyInPandasWithState).
+
+    A cluster deployment installs tunelake on the executors or passes it with
+    ``--py-files``. A local session gets a zip of the package added with
+    ``addPyFile``, once per application, so it works from any folder.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="tunelake-pyfiles-")
+    archive = shutil.make_archive(f"{folder}/tunelake", "zip", package.parent, package.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

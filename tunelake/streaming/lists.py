@@ -1,20 +1,47 @@
 """Streaming top lists: keep each listener's current lists as pages land.
 
-Each micro-batch of landed pages is merged into the stored page state of the
-current runs (see tunelake.operators.upserts): a list is replaced only by a
-run with a later ``requested_at`` and pages of one run may land far apart. The
-merge is idempotent, so a batch replayed after a restart changes nothing.
-Unreadable pages are set aside in a separate sink.
+Pages are parsed in Spark (body to typed item ids, usability) and then kept
+per (user_id, time_range) by ``applyInPandasWithState``. A key's state is only
+its current run and that run's latest usable copy of each page, so it stays
+small however long the stream runs. A list is replaced only by a run with a
+later ``requested_at``; a page of the current run that lands later rebuilds the
+list from all of its pages seen so far; unusable pages never change a list.
+
+Each changed list is emitted whole (plus a marker row, so an empty list is
+visible too) to an append-only change log; the current lists are the rows of
+each key's newest change. Replayed batches after a restart emit the same rows
+under the same batch id, which the reader collapses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tunelake.operators import upserts
 from tunelake.schemas import PAGES
+from tunelake.session import ship_package
 from tunelake.sources import pages as page_source
+from tunelake.streaming import changelog
+
+LIST_ROWS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("time_range", T.StringType()),
+        T.StructField("list_rank", T.IntegerType()),
+        T.StructField("track_id", T.StringType()),
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+    ]
+)
+STATE = "fetch_id bigint, requested_us bigint, pages string"
+_ID_ITEMS = T.ArrayType(T.StructType([T.StructField("id", T.StringType())])).simpleString()
 
 
 def page_source_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -24,6 +51,61 @@ def page_source_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     return reader.parquet(landing_dir)
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Page keys with times as epoch microseconds, usability and item ids
+    (NULL items dropped, NULL ids kept)."""
+    items = F.try_variant_get(F.try_parse_json("body"), "$.items", _ID_ITEMS)
+    return pages.select(
+        "user_id",
+        "time_range",
+        "fetch_id",
+        F.unix_micros("requested_at").alias("requested_us"),
+        "page_no",
+        F.unix_micros("fetched_at").alias("fetched_us"),
+        items.isNotNull().alias("usable"),
+        F.transform(F.filter(items, lambda x: x.isNotNull()), lambda x: x["id"]).alias("ids"),
+    )
+
+
+def _list_rows(user_id, time_range, fetch_id, requested_us, pages: dict) -> pd.DataFrame:
+    ids = [i for no in sorted(pages, key=int) for i in pages[no][1]]
+    requested = pd.to_datetime(requested_us, unit="us", utc=True)
+    rows = [(user_id, time_range, 0, None, fetch_id, requested)]
+    rows += [(user_id, time_range, rank, i, fetch_id, requested) for rank, i in enumerate(ids, 1)]
+    return pd.DataFrame(
+        rows, columns=["user_id", "time_range", "list_rank", "track_id", "fetch_id", "requested_at"]
+    )
+
+
+def update_list(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a batch of one key's pages into its current run; emit the list if
+    it changed."""
+    user_id, time_range = key
+    if state.exists:
+        fetch_id, requested_us, pages_json = state.get
+        pages = json.loads(pages_json)
+    else:
+        fetch_id, requested_us, pages = None, None, {}
+    changed = False
+    for pdf in batches:
+        for row in pdf[pdf["usable"]].itertuples(index=False):
+            run = (int(row.requested_us), int(row.fetch_id))
+            if fetch_id is None or run > (requested_us, fetch_id):
+                requested_us, fetch_id = run
+                pages, changed = {}, True
+            if run != (requested_us, fetch_id):
+                continue
+            no = str(int(row.page_no))
+            kept = pages.get(no)
+            if kept is None or int(row.fetched_us) > kept[0]:
+                ids = [] if row.ids is None else [None if i is None else str(i) for i in row.ids]
+                pages[no] = [int(row.fetched_us), ids]
+                changed = True
+    if changed:
+        state.update((fetch_id, requested_us, json.dumps(pages)))
+        yield _list_rows(user_id, time_range, fetch_id, requested_us, pages)
+
+
 def start_top_list_snapshots(
     spark: SparkSession,
     landing_dir: str,
@@ -32,13 +114,20 @@ def start_top_list_snapshots(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upserts.merge_list_pages(batch.sparkSession, f"{store_dir}/lists", batch)
-
+    """Start the list query (change log under ``store_dir/lists``) and the
+    quarantine query for unreadable pages (``store_dir/quarantine``)."""
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    ship_package(spark)
+    lists = (
+        parsed_pages(page_source_stream(spark, landing_dir, files_per_batch))
+        .groupBy("user_id", "time_range")
+        .applyInPandasWithState(
+            update_list, LIST_ROWS, STATE, "update", GroupStateTimeout.NoTimeout
+        )
+    )
     lists_query = (
-        page_source_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(merge)
+        lists.writeStream.outputMode("update")
+        .foreachBatch(changelog.append_changes(f"{store_dir}/lists"))
         .option("checkpointLocation", f"{checkpoint_dir}/lists")
         .trigger(**trigger)
         .start()
@@ -55,4 +144,15 @@ def start_top_list_snapshots(
 
 
 def current_lists(spark: SparkSession, store_dir: str) -> DataFrame:
-    return upserts.stored_lists(spark, f"{store_dir}/lists")
+    """The current lists: each key's rows from its newest change."""
+    schema = LIST_ROWS
+    log = changelog.read_appended(
+        spark,
+        f"{store_dir}/lists",
+        T.StructType(schema.fields + [T.StructField(changelog.BATCH, T.LongType())]),
+    )
+    newest = F.max(changelog.BATCH).over(Window.partitionBy("user_id", "time_range"))
+    rows = log.withColumn("_newest", newest).where(
+        (F.col(changelog.BATCH) == F.col("_newest")) & (F.col("list_rank") > 0)
+    )
+    return rows.select(*schema.names).distinct()
