@@ -12,6 +12,7 @@ Reports accept any clustered table with an integer ``cluster`` and a
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -27,6 +28,7 @@ from tunelake.schemas import CLUSTER_FEATURES
 KEY = ("user_id", "time_range", "list_rank")
 Z_COLUMNS = tuple(f"z_{f}" for f in CLUSTER_FEATURES)
 LABEL_FEATURES = ("energy", "valence", "danceability", "acousticness")
+POINTS_PER_PARTITION = 100_000
 
 
 class ClusteringError(ValueError):
@@ -115,19 +117,22 @@ def nearest_center(centers) -> Column:
 
 
 def _cluster_means(assigned: DataFrame, k: int, fallback):
-    rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in Z_COLUMNS]).collect()
+    """Weighted mean point of each cluster (weights in ``_w``)."""
+    rows = assigned.groupBy("cluster").agg(
+        *[(F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(c) for c in Z_COLUMNS]
+    ).collect()
     means = [list(c) for c in fallback]
     for r in rows:
         means[r["cluster"]] = [r[c] for c in Z_COLUMNS]
-    return means, {r["cluster"] for r in rows}
+    return means
 
 
 def _settle(points: DataFrame, centers, k: int, max_rounds: int = 100):
-    """Lloyd steps until reassigning every row to its cluster mean changes
+    """Lloyd steps until reassigning every point to its cluster mean changes
     nothing, so each row is nearest its own cluster's mean."""
     for _ in range(max_rounds):
         assigned = points.withColumn("cluster", nearest_center(centers))
-        means, _filled = _cluster_means(assigned, k, centers)
+        means = _cluster_means(assigned, k, centers)
         moved = assigned.where(nearest_center(means) != F.col("cluster")).limit(1).count()
         if moved == 0:
             return means
@@ -140,22 +145,36 @@ def kmeans_clusters(
 ) -> DataFrame:
     """Assign each row a cluster 0..k-1 by Euclidean k-means on the z columns.
 
-    Fits ``n_init`` MLlib k-means models seeded ``seed, seed+1, ...`` and keeps
-    the lowest within-cluster cost, preferring fits with no empty cluster. The
-    fit is then settled to a Lloyd fixed point and clusters are numbered by
-    their mean points in ascending order. Fails with fewer than k rows.
+    Rows with equal z values are first merged into one point weighted by their
+    count (a track listed in several ranges or by many listeners is one point),
+    which leaves the k-means objective, centres and assignments unchanged
+    while the fits iterate over distinct points only. Fits ``n_init`` MLlib
+    k-means models seeded ``seed, seed+1, ...`` and keeps the lowest
+    within-cluster cost, preferring fits with no empty cluster. The fit is then
+    settled to a Lloyd fixed point and clusters are numbered by their mean
+    points in ascending order. Fails with fewer than k rows.
     """
+    weighted = (
+        standardized.groupBy(*Z_COLUMNS)
+        .agg(F.count(F.lit(1)).cast("double").alias("_w"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    n_points = weighted.count()
+    # Each Lloyd step is one job over the points; size partitions by point
+    # count so a small point set is not spread over many near-empty tasks.
+    parts = max(1, math.ceil(n_points / POINTS_PER_PARTITION))
     assembler = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="_z")
-    points = assembler.transform(standardized).persist(StorageLevel.MEMORY_AND_DISK)
+    points = assembler.transform(weighted.coalesce(parts)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = points.count()
-        if n < k:
-            raise ClusteringError(f"{n} rows cannot form {k} clusters")
+        rows = points.agg(F.sum("_w")).first()[0] or 0
+        weighted.unpersist()
+        if rows < k:
+            raise ClusteringError(f"{int(rows)} rows cannot form {k} clusters")
 
         def fit(i: int):
             model = KMeans(
                 k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="_z",
-                predictionCol="_mllib_cluster",
+                weightCol="_w", predictionCol="_mllib_cluster",
             ).fit(points)
             summary = model.summary
             full = len(summary.clusterSizes) == k and min(summary.clusterSizes) > 0
@@ -172,10 +191,10 @@ def kmeans_clusters(
         means = _settle(points.drop("_z"), centers, k)
         order = sorted(range(k), key=lambda j: tuple(means[j]))
         ordered = [means[j] for j in order]
-        assigned = standardized.withColumn("cluster", nearest_center(ordered).cast("int"))
-        return assigned
+        return standardized.withColumn("cluster", nearest_center(ordered).cast("int"))
     finally:
         points.unpersist()
+        weighted.unpersist()
 
 
 def cluster_label_table(clustered: DataFrame) -> DataFrame:
