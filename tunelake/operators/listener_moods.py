@@ -126,10 +126,15 @@ def listener_clusters(tracks: DataFrame, k: int = 4, n_init: int = 10, seed: int
     from tunelake.operators.moods import complete_rows
     from tunelake.session import ship_package
 
-    ship_package(tracks.sparkSession)
+    spark = tracks.sparkSession
+    ship_package(spark)
     rows = complete_rows(tracks).select(
         "user_id", "time_range", "list_rank", "track_id", *CLUSTER_FEATURES
     )
-    return rows.groupBy("user_id").applyInPandas(
+    # The per-listener fits are CPU-bound Python: spread listeners over all
+    # cores with the one hash exchange the grouping needs anyway, instead of
+    # letting small inputs coalesce into a single task.
+    spread = rows.repartition(spark.sparkContext.defaultParallelism, "user_id")
+    return spread.groupBy("user_id").applyInPandas(
         partial(_cluster_listener, k=k, n_init=n_init, seed=seed), OUTPUT_SCHEMA
     )
