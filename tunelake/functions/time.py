@@ -14,30 +14,55 @@ from pyspark.sql import functions as F
 
 from tunelake.schemas import WEEKDAY_NAMES
 
+# yyyy-MM-ddTHH:mm:ss, an optional 1-6 digit fraction, an optional Z or
+# +HH:MM / -HH:MM offset within +/-18:00.
 ISO_PLAY_TIME = (
-    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+    r"(Z|[+-](0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)?\z"
 )
 _HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
-def play_instant(played_at: Column) -> Column:
-    """The UTC instant of a play time, NULL when the text is not valid."""
+def _written_clock(played_at: Column) -> Column:
+    return F.substring(played_at, 1, 19).try_cast("timestamp_ntz")
+
+
+def is_valid_play_time(played_at: Column) -> Column:
+    """True when the text has the accepted form and names a real date and
+    time (the clock-time cast rejects impossible dates and times); never NULL.
+
+    Filter on this first and compute the clock time or instant of the kept
+    rows afterwards, so the pattern match runs once per row.
+    """
+    return F.coalesce(
+        played_at.rlike(ISO_PLAY_TIME) & _written_clock(played_at).isNotNull(), F.lit(False)
+    )
+
+
+def clock_of_valid(played_at: Column) -> Column:
+    """The clock time as written (TIMESTAMP_NTZ) of a text that passed
+    ``is_valid_play_time``."""
+    return _written_clock(played_at)
+
+
+def instant_of_valid(played_at: Column) -> Column:
+    """The UTC instant of a text that passed ``is_valid_play_time``: the clock
+    time minus its offset, no offset meaning UTC."""
     zoned = F.when(played_at.rlike(_HAS_ZONE), played_at).otherwise(
         F.concat(played_at, F.lit("Z"))
     )
-    return F.when(
-        played_at.rlike(ISO_PLAY_TIME), F.try_to_timestamp(zoned, F.lit(_INSTANT_FORMAT))
-    )
+    return F.try_to_timestamp(zoned, F.lit(_INSTANT_FORMAT))
+
+
+def play_instant(played_at: Column) -> Column:
+    """The UTC instant of a play time, NULL when the text is not valid."""
+    return F.when(is_valid_play_time(played_at), instant_of_valid(played_at))
 
 
 def play_clock(played_at: Column) -> Column:
     """The clock time as written (TIMESTAMP_NTZ), NULL when the text is not valid."""
-    return F.when(
-        play_instant(played_at).isNotNull(),
-        F.substring(played_at, 1, 19).try_cast("timestamp_ntz"),
-    )
+    return F.when(is_valid_play_time(played_at), clock_of_valid(played_at))
 
 
 def weekday_name(day_num: Column) -> Column:

@@ -67,29 +67,22 @@ def flatten_artists(artist_pages: DataFrame) -> DataFrame:
 def flatten_plays(play_log: DataFrame) -> DataFrame:
     """Play-log rows with a valid play time, with calendar parts of the clock
     time as written. Repeated captures are kept."""
-    clock = play_time.play_clock(F.col("played_at"))
+    clock = play_time.clock_of_valid(F.col("played_at"))
     track = F.col("track")
-    return play_log.select(
+    return play_log.where(play_time.is_valid_play_time(F.col("played_at"))).select(
         "user_id",
         track.getField("id").alias("track_id"),
         track.getField("name").alias("track_name"),
         text.join_names(track.getField("artists").getField("name")).alias("artist_names"),
         "played_at",
-        clock.alias("_clock"),
-    ).where(F.col("_clock").isNotNull()).select(
-        "user_id",
-        "track_id",
-        "track_name",
-        "artist_names",
-        "played_at",
-        *play_time.calendar_parts(F.col("_clock")),
+        *play_time.calendar_parts(clock),
     )
 
 
 def invalid_plays(play_log: DataFrame) -> DataFrame:
     """Play-log rows that flatten_plays drops, with the reason."""
     played_at = F.col("played_at")
-    return play_log.where(play_time.play_clock(played_at).isNull()).select(
+    return play_log.where(~play_time.is_valid_play_time(played_at)).select(
         "user_id",
         "fetched_at",
         "played_at",

@@ -405,7 +405,7 @@ def played_moods(distinct_plays: DataFrame, clustered: DataFrame, by=("hour",))
     """
     from tunelake.functions import time as play_time
 
-    clock = play_time.play_clock(F.col("played_at"))
+    clock = play_time.clock_of_valid(F.col("played_at"))
     counted = (
         distinct_plays.select("user_id", "track_id", F.hour(clock).alias("hour"))
         .groupBy("user_id", "track_id", "hour")

@@ -25,13 +25,13 @@ def dedup_plays(play_log: DataFrame) -> DataFrame:
     ``played_at`` is the text of the earliest-fetched copy (ties: smallest
     text), ``first_fetched_at`` the earliest capture, ``captures`` the count.
     """
-    valid = play_log.select(
+    valid = play_log.where(play_time.is_valid_play_time(F.col("played_at"))).select(
         "user_id",
-        play_time.play_instant(F.col("played_at")).alias("played_ts"),
+        play_time.instant_of_valid(F.col("played_at")).alias("played_ts"),
         F.col("track").getField("id").alias("track_id"),
         "played_at",
         "fetched_at",
-    ).where(F.col("played_ts").isNotNull())
+    )
     merged = valid.groupBy("user_id", "played_ts", "track_id").agg(
         F.min(F.struct("fetched_at", "played_at")).alias("_first"),
         F.count(F.lit(1)).alias("captures"),

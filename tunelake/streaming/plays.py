@@ -66,17 +66,17 @@ def play_source(spark: SparkSession, landing_dir: str, files_per_batch: int | No
 
 
 def _valid_plays(stream: DataFrame) -> DataFrame:
-    return stream.select(
+    return stream.where(play_time.is_valid_play_time(F.col("played_at"))).select(
         "user_id",
-        play_time.play_instant(F.col("played_at")).alias("played_ts"),
+        play_time.instant_of_valid(F.col("played_at")).alias("played_ts"),
         F.col("track").getField("id").alias("track_id"),
         "played_at",
         "fetched_at",
-    ).where(F.col("played_ts").isNotNull())
+    )
 
 
 def _with_calendar(plays: DataFrame) -> DataFrame:
-    clock = play_time.play_clock(F.col("played_at"))
+    clock = play_time.clock_of_valid(F.col("played_at"))
     return plays.select("*", *play_time.calendar_parts(clock))
 
 
@@ -155,7 +155,7 @@ def start_activity_counts(
         .withWatermark("played_ts", late_delay)
         .dropDuplicates(list(PLAY_KEY))
     )
-    clock = play_time.play_clock(F.col("played_at"))
+    clock = play_time.clock_of_valid(F.col("played_at"))
     counts = distinct.groupBy(
         "user_id", F.weekday(clock).alias("day_of_week_num"), F.hour(clock).alias("hour")
     ).agg(F.count(F.lit(1)).alias("plays"))
