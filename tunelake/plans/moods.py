@@ -62,30 +62,37 @@ def label_moods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cluster id 0..3: mood, size and four mean features, as the clustering job prints it."""
     return moods.cluster_report(tables.clustered_tracks(spark, tables_dir))
 
 
 def cluster_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first three tracks of each cluster in list order, captioned."""
     return moods.cluster_examples(tables.clustered_tracks(spark, tables_dir))
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean unscaled features and row count per cluster and mood."""
     return moods.cluster_summary(tables.clustered_tracks(spark, tables_dir))
 
 
 def cluster_radar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cluster and mood: mean features with tempo min-max scaled, for a radar view."""
     return moods.cluster_radar(tables.clustered_tracks(spark, tables_dir))
 
 
 def mood_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per mood label and their share, largest first."""
     return moods.mood_distribution(tables.clustered_tracks(spark, tables_dir))
 
 
 def mood_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct mood labels, numbered in ascending order."""
     return moods.mood_options(tables.clustered_tracks(spark, tables_dir))
 
 
 def mood_tracks(spark: SparkSession, tables_dir: str, mood: str | None = None) -> DataFrame:
+    """The first twenty tracks of one mood (default: the first label) with its total."""
     return moods.mood_tracks(tables.clustered_tracks(spark, tables_dir), mood=mood)
 
 
