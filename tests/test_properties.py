@@ -31,3 +31,67 @@ def test_join_names_skips_nulls(spark, names):
     df = spark.createDataFrame([(names,)], "a array<string>")
     got = df.select(text.join_names(F.col("a")).alias("j")).first().j
     assert got == ", ".join(n for n in names if n is not None)
+
+
+def python_play_time(value):
+    """The play-time rule in plain Python: (clock, instant) or None."""
+    import datetime as dt
+    import re
+
+    if value is None:
+        return None
+    m = re.fullmatch(
+        r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?", value
+    )
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, zone = m.groups()
+    try:
+        clock = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s))
+    except ValueError:
+        return None
+    offset = dt.timedelta(0)
+    if zone and zone != "Z":
+        oh, om = int(zone[1:3]), int(zone[4:6])
+        if om > 59 or oh * 60 + om > 18 * 60:
+            return None
+        offset = dt.timedelta(hours=oh, minutes=om) * (1 if zone[0] == "+" else -1)
+    micros = int((frac or "0").ljust(6, "0"))
+    instant = clock + dt.timedelta(microseconds=micros) - offset
+    return clock, instant
+
+
+PLAY_TIME = st.builds(
+    lambda y, mo, d, h, mi, s, frac, zone: f"{y:04d}-{mo:02d}-{d:02d}T{h:02d}:{mi:02d}:{s:02d}{frac}{zone}",
+    st.integers(2023, 2024),
+    st.integers(0, 13),
+    st.integers(0, 32),
+    st.integers(0, 24),
+    st.integers(0, 60),
+    st.integers(0, 60),
+    st.sampled_from(["", ".5", ".123", ".123456", ".1234567"]),
+    st.sampled_from(["", "Z", "+05:30", "-03:00", "+18:00", "-18:30", "+09:60", "+23:00"]),
+)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(PLAY_TIME, st.sampled_from(["", "yesterday", "2024-9-1T1:2:3Z", "1719792000"])), min_size=1, max_size=25))
+def test_play_time_rule_matches_python(spark, values):
+    import datetime as dt
+
+    from tunelake.functions import time as play_time
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, p string")
+    p = F.col("p")
+    rows = df.select(
+        "i",
+        play_time.is_valid_play_time(p).alias("valid"),
+        play_time.play_clock(p).alias("clock"),
+        play_time.play_instant(p).alias("instant"),
+    ).collect()
+    for r in rows:
+        want = python_play_time(values[r.i])
+        assert r.valid == (want is not None), values[r.i]
+        if want is not None:
+            assert r.clock == want[0]
+            assert r.instant.replace(tzinfo=None) == want[1] or r.instant.astimezone(dt.timezone.utc).replace(tzinfo=None) == want[1]
