@@ -95,3 +95,76 @@ def test_play_time_rule_matches_python(spark, values):
         if want is not None:
             assert r.clock == want[0]
             assert r.instant.replace(tzinfo=None) == want[1] or r.instant.astimezone(dt.timezone.utc).replace(tzinfo=None) == want[1]
+
+
+def python_current_lists(rows):
+    """The current-list rule in plain Python over (fetch_id, user_id, range,
+    page_no, requested_at, fetched_at, body) rows."""
+    import json
+
+    usable = []
+    for fetch_id, user_id, time_range, page_no, requested_at, fetched_at, body in rows:
+        try:
+            doc = json.loads(body) if body is not None else None
+        except ValueError:
+            doc = None
+        if isinstance(doc, dict) and isinstance(doc.get("items"), list):
+            usable.append((fetch_id, user_id, time_range, page_no, requested_at, fetched_at, doc["items"]))
+    out = {}
+    for key in {(u, t) for _, u, t, *_ in usable}:
+        mine = [r for r in usable if (r[1], r[2]) == key]
+        run = max((r[4], r[0]) for r in mine)
+        pages = {}
+        for r in mine:
+            if (r[4], r[0]) == run and (r[3] not in pages or r[5] > pages[r[3]][0]):
+                pages[r[3]] = (r[5], r[6])
+        items = [i for no in sorted(pages) for i in pages[no][1] if i is not None]
+        for rank, item in enumerate(items, 1):
+            out[(key[0], key[1], rank)] = (item.get("id"), run[1])
+    return out
+
+
+PAGE_ROW = st.tuples(
+    st.integers(1, 3),
+    st.sampled_from(["short_term", "long_term"]),
+    st.integers(0, 2),
+    st.integers(0, 3),
+    st.one_of(
+        st.lists(st.one_of(st.none(), st.builds(lambda i: {"id": f"t{i}"}, st.integers(0, 9))), max_size=4),
+        st.sampled_from(["null_body", "malformed", "no_items"]),
+    ),
+)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(PAGE_ROW, min_size=1, max_size=15))
+def test_current_lists_match_python(spark, generated):
+    import datetime as dt
+    import json
+
+    from tunelake.operators.lists import current_top_lists
+    from tunelake.schemas import PAGES
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for fetch_id, time_range, page_no, copy, content in generated:
+        if content == "null_body":
+            body = None
+        elif content == "malformed":
+            body = '{"items": ['
+        elif content == "no_items":
+            body = '{"items": 5}'
+        else:
+            body = json.dumps({"items": content})
+        # Run n starts n days after t0; copy c of a page lands c minutes later.
+        requested = t0 + dt.timedelta(days=fetch_id)
+        rows.append((fetch_id, 1, time_range, page_no, requested, requested + dt.timedelta(minutes=copy), body))
+    # Copies with the same landing time are exact copies in landed data.
+    seen = {}
+    rows = [seen.setdefault((r[0], r[2], r[3], r[5]), r) for r in rows]
+    df = spark.createDataFrame(rows, PAGES)
+    got = {
+        (r.user_id, r.time_range, r.list_rank): (r.track_id, r.fetch_id)
+        for r in current_top_lists(df).collect()
+    }
+    assert got == python_current_lists(rows)
