@@ -87,14 +87,15 @@ def test_play_time_rule_matches_python(spark, values):
         "i",
         play_time.is_valid_play_time(p).alias("valid"),
         play_time.play_clock(p).alias("clock"),
-        play_time.play_instant(p).alias("instant"),
+        F.unix_micros(play_time.play_instant(p)).alias("instant_us"),
     ).collect()
+    epoch = dt.datetime(1970, 1, 1)
     for r in rows:
         want = python_play_time(values[r.i])
         assert r.valid == (want is not None), values[r.i]
         if want is not None:
             assert r.clock == want[0]
-            assert r.instant.replace(tzinfo=None) == want[1] or r.instant.astimezone(dt.timezone.utc).replace(tzinfo=None) == want[1]
+            assert r.instant_us == (want[1] - epoch) // dt.timedelta(microseconds=1)
 
 
 def python_current_lists(rows):
@@ -168,3 +169,51 @@ def test_current_lists_match_python(spark, generated):
         for r in current_top_lists(df).collect()
     }
     assert got == python_current_lists(rows)
+
+
+PLAY_COPY = st.tuples(
+    st.integers(1, 2),
+    st.sampled_from(["t1", "t2", None]),
+    st.sampled_from(
+        [
+            "2024-07-01T10:00:00Z",
+            "2024-07-01T10:00:00.000Z",
+            "2024-07-01T15:30:00+05:30",
+            "2024-07-01T07:00:00-03:00",
+            "2024-07-01T10:00:01Z",
+            "2024-07-01T10:00:00",
+            "bad",
+        ]
+    ),
+    st.integers(0, 3),
+)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(PLAY_COPY, min_size=1, max_size=12))
+def test_dedup_plays_match_python(spark, copies):
+    import datetime as dt
+
+    from tunelake.operators.plays import dedup_plays
+    from tunelake.schemas import PLAY_LOG
+
+    t0 = dt.datetime(2024, 7, 2, tzinfo=dt.timezone.utc)
+    rows = [
+        (user, t0 + dt.timedelta(hours=lag), text_, None if track is None else (track, None, None, None, None), None)
+        for user, track, text_, lag in copies
+    ]
+    want = {}
+    for user, fetched, text_, track, _ in rows:
+        parsed = python_play_time(text_)
+        if parsed is None:
+            continue
+        key = (user, parsed[1], None if track is None else track[0])
+        first, n = want.get(key, ((fetched, text_), 0))
+        want[key] = (min(first, (fetched, text_)), n + 1)
+    epoch = dt.datetime(1970, 1, 1)
+    want = {(k[0], (k[1] - epoch) // dt.timedelta(microseconds=1), k[2]): v for k, v in want.items()}
+    got = {}
+    merged = dedup_plays(spark.createDataFrame(rows, PLAY_LOG)).withColumn("us", F.unix_micros("played_ts"))
+    for r in merged.collect():
+        got[(r.user_id, r.us, r.track_id)] = ((r.first_fetched_at, r.played_at), r.captures)
+    assert {k: (v[0][1], v[1]) for k, v in got.items()} == {k: (v[0][1], v[1]) for k, v in want.items()}
