@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm import language_id, mixing, packing, quality, sharding, url_filter, vector_search, warc
+from tunelake.llm import jaccard_join, language_id, mixing, packing, quality, sharding, url_filter, vector_search, warc
 from tunelake.session import new_run_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -91,3 +91,8 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by URL rules, and else by a list of the pages of spam hosts."""
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES, F.col("host").rlike(r"(^|[.-])spam([.-]|$)"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked at 80% of shared 5-word shingles."""
+    return jaccard_join.near_duplicate_groups(_table(spark, tables_dir, "documents"))

@@ -76,7 +76,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's bytes; equal bytes have equal hashes wherever they stand."""
-    size = 1 << max(16, int(len(data)).bit_length())
+    size = 1 << max(16, int(len(data) - 1).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
