@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tunelake.llm import text_arrays as ta
 from tunelake.session import new_run_dir, ship_package
 
-_CACHED_WORDS = 2_000_000
+_CACHED_WORDS = 1_000_000
 
 
 class WordTokens:
@@ -93,7 +93,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         tokens = _word_tokens(tokenizer_path)
-        for batch in ta.slices(batches, limit=12 << 20):
+        for batch in ta.slices(batches):
             ids, bounds = tokens.encode(*ta.text_bytes(batch.column("text")))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))
