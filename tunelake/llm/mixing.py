@@ -86,7 +86,7 @@ def place_in_streams(sized: DataFrame, chunk_rows: int = 50_000) -> DataFrame:
     bases = totals.select("source_no", "chunk", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
     return (
         dealt.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-        .join(bases, ["source_no", "chunk"])
+        .join(bases.hint("merge"), ["source_no", "chunk"])
         .withColumn("start", F.col("base") + F.col("before"))
         .drop("chunk", "base", "before")
     )
@@ -164,8 +164,9 @@ def mix_sources(
     until = F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
     pieces = covered.withColumn("inside", inside).withColumn("until", until)
     slots = draw_slots(sources, block_words, shards, seed)
+    # Slots grow with the corpus, though the table of sources they are listed from looks small.
     mix = (
-        pieces.join(slots, ["source_no", "block"])
+        pieces.join(slots.hint("merge"), ["source_no", "block"])
         .withColumn("n_words", F.least("until", "words") - F.col("inside"))
         .where("n_words > 0")
         .withColumn("first_word", F.col("block") * block_words + F.col("inside") - F.col("start"))
@@ -173,6 +174,6 @@ def mix_sources(
     row = ["doc_id", "size", "source_size", "target"]
     # A document with words is known by its place in its source's stream, so equal ids stay apart.
     taken = mix.groupBy("source_no", "start", *row).agg(F.sum("n_words").alias("taken")).select("source_no", "start", "taken")
-    filled = placed.where("size > 0").join(taken, ["source_no", "start"], "left").select(*row, F.coalesce("taken", F.lit(0)).alias("taken"))
+    filled = placed.where("size > 0").join(taken.hint("merge"), ["source_no", "start"], "left").select(*row, F.coalesce("taken", F.lit(0)).alias("taken"))
     counts = filled.unionByName(placed.where("size = 0").select(*row, F.lit(0).cast("long").alias("taken")))
     return counts, mix.select("shard", "slot", "block", "source_no", "doc_id", "first_word", "n_words")
