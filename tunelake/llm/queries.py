@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm import jaccard_join, language_id, mixing, packing, quality, sharding, url_filter, vector_search, warc
+from tunelake.llm import jaccard_join, language_id, mixing, packing, quality, sharding, substring_dedup, url_filter, vector_search, warc
 from tunelake.session import new_run_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -96,3 +96,9 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies, linked at 80% of shared 5-word shingles."""
     return jaccard_join.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def cut_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier document has."""
+    cut = substring_dedup.remove_repeated_strings(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
