@@ -188,13 +188,13 @@ def label_positions(data: np.ndarray, offsets: np.ndarray, model: LanguageModel)
     return sums, counts
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", with_record: bool = False) -> DataFrame:
     """One row per document: ``lang_pred``, its probability ``score``, and ``positions``,
     the number of bytes labelled with each language.
 
     Every byte of every text is read. A text that is NULL or has no letter gets
     ``und`` with score 0, as does every text if the model knows no language.
-    Only the id and the text are used; further columns are ignored.
+    Only the id and the text are used. ``with_record`` adds the whole input row as ``record``.
     """
     ship_package(docs.sparkSession)
 
@@ -210,17 +210,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                     best = int(means[row].argmax())
                     names[row], scores[row] = model.languages[best], min(1.0, means[row, best])
                     places[row] = [(x, int(n)) for x, n in zip(model.languages, counts[row]) if n]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    id_col: batch.column(id_col),
-                    "lang_pred": names,
-                    "score": scores,
-                    "positions": pa.array(places, pa.map_(pa.string(), pa.int64())),
-                }
-            )
+            found = {
+                id_col: batch.column(id_col),
+                "lang_pred": names,
+                "score": scores,
+                "positions": pa.array(places, pa.map_(pa.string(), pa.int64())),
+            }
+            yield pa.RecordBatch.from_pydict(found | ({"record": batch.column("record")} if with_record else {}))
 
     kind = docs.schema[id_col].dataType.simpleString()
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    return docs.select(id_col, "text", has_letter).mapInArrow(
-        predict, f"`{id_col}` {kind}, lang_pred string, score double, positions map<string, long>"
-    )
+    schema = f"`{id_col}` {kind}, lang_pred string, score double, positions map<string, long>"
+    columns = [F.col(id_col), F.col("text"), has_letter]
+    if with_record:
+        columns.append(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("record"))
+        schema += f", record {docs.select(columns[-1]).schema['record'].dataType.simpleString()}"
+    return docs.select(*columns).mapInArrow(predict, schema)

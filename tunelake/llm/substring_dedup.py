@@ -16,10 +16,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunelake.llm import text_arrays as ta
 from tunelake.session import ship_package
@@ -146,14 +148,15 @@ def _column(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in table[name].to_pylist()]
 
 
-def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int = 50, shard_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int = 50, shard_bytes: int = 4 << 20, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also stands in a document with a smaller id.
 
     Returns per row the id, ``n_bytes`` of the UTF-8 text, ``n_removed``, ``n_spans``
     (maximal removed runs), ``spans`` (start and end of each) and the bytes ``kept``.
     Strings are compared on the input, and never reach across documents. A NULL text
     is empty. Ids must be integers; rows that share an id are one document and take
-    nothing from each other, and a NULL id counts as the largest. Further columns are ignored.
+    nothing from each other, and a NULL id counts as the largest. Columns named in
+    ``carry`` come back in the struct ``carried``; others are ignored.
 
     Strings are matched across shards by 64-bit hashes. Work per task is bounded by
     ``shard_bytes`` or the longest text.
@@ -163,8 +166,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-total // shard_bytes))
     tie = F.xxhash64("text")
+    carried = [F.struct(*[docs[f"`{c}`"] for c in carry]).alias("carried")] if carry else []
     dealt = docs.select(
-        F.pmod(F.xxhash64(F.col(id_col), tie), F.lit(shards)).alias("shard"), F.col(id_col).cast("long").alias("id"), tie.alias("tie"), "text"
+        F.pmod(F.xxhash64(F.col(id_col), tie), F.lit(shards)).alias("shard"), F.col(id_col).cast("long").alias("id"), tie.alias("tie"), "text", *carried
     )
     by_shard = dealt.groupBy("shard")
 
@@ -306,14 +310,22 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
                 "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 "kept": pa.array(kept, pa.binary()),
             }
+            | ({"carried": shard.table["carried"]} if carry else {})
         )
 
     shared = by_shard.applyInArrow(list_anchors, _PACKED).groupBy("bucket").applyInArrow(find_shared, _PACKED)
     strings = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(sort_strings, _PACKED)
     removed = strings.groupBy("bucket").applyInArrow(merge, _PACKED)
-    return by_shard.cogroup(removed.groupBy("shard")).applyInArrow(
-        cut, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, spans array<struct<start: long, end: long>>, kept binary"
-    )
+    schema = f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, spans array<struct<start: long, end: long>>, kept binary"
+    if carry:
+        schema += f", carried {dealt.schema['carried'].dataType.simpleString()}"
+    return by_shard.cogroup(removed.groupBy("shard")).applyInArrow(cut, schema)
+
+
+@F.pandas_udf(T.StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Bytes as text, without characters of which only a part is left."""
+    return kept.map(lambda data: data.decode(errors="ignore"))
 
 
 def _stretches(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
