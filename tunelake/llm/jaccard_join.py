@@ -23,7 +23,8 @@ from tunelake.llm import text_arrays as ta
 from tunelake.llm.components import connected_components
 from tunelake.session import new_run_dir, ship_package
 
-GROUPS = 64
+GROUPS = 512
+_FINE_GROUPS = 2048
 _LEAF = 16
 _CELLS = 1 << 18
 
@@ -47,8 +48,21 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
     return sets
 
 
-def group_counts(sets: list[np.ndarray]) -> np.ndarray:
-    return np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]).astype(np.int32)
+def group_counts(sets: list[np.ndarray], groups: int = GROUPS) -> np.ndarray:
+    """A row for each set with its shingles counted by group. The sharper bound of more groups tells longer texts apart."""
+    counts = np.zeros((len(sets), groups), np.int32)
+    for row, own in enumerate(sets):
+        counts[row] = np.bincount((own % np.uint64(groups)).astype(np.int64), minlength=groups)
+    return counts
+
+
+def _bytes_of(row: np.ndarray) -> bytes:
+    """Counts in as few bytes each as hold the largest."""
+    return row.astype(np.min_scalar_type(int(row.max(initial=0)))).tobytes()
+
+
+def _counts_of(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // GROUPS}").astype(np.int32)
 
 
 class CountTree:
@@ -167,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
                     "id": batch.column("id"),
                     "n": np.array([len(s) for s in sets]),
                     "set_id": pa.array(prints, pa.int64()),
-                    "counts": [row.tobytes() for row in group_counts(sets)],
+                    "counts": [_bytes_of(row) for row in group_counts(sets)],
                     "prefix": prefixes,
                 }
             )
@@ -221,7 +235,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
     def bound(table: pa.Table) -> pa.Table:
         """Links between sets whose counts allow enough overlap."""
         block, ids = table["block"].to_numpy(), table["set_id"].to_numpy()
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+        counts = np.stack([_counts_of(x) for x in table["counts"].to_pylist()])
         sizes, order = counts.sum(axis=1), np.argsort(block, kind="stable")
         starts = np.flatnonzero(np.r_[True, np.diff(block[order]) != 0])
         edges = []
@@ -268,7 +282,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
                 shared = int((large[place] == small).sum())
                 return 100 * shared >= percent * (len(one) + len(two) - shared)
 
-            label = link_rows(group_counts([sets[r] for r in rows]), sizes[rows], percent, agree)
+            label = link_rows(group_counts([sets[r] for r in rows], _FINE_GROUPS), sizes[rows], percent, agree)
             edges.append(_star_edges(ids[rows], label))
         return pa.table({"a": np.concatenate([e[0] for e in edges]), "b": np.concatenate([e[1] for e in edges])})
 
