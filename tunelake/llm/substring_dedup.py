@@ -28,7 +28,7 @@ from tunelake.session import ship_package
 
 _PIECE = 16
 _NO_ID = 2**63 - 1
-_PACKED = "bucket long, shard long, kind int, docs binary, starts binary, counts binary, hashes binary"
+_PACKED = "bucket long, shard long, kind int, docs binary, starts binary, counts binary, values binary"
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -134,13 +134,19 @@ class Shard:
         return owner[whole], starts[whole], (ends - starts)[whole], lowest[starts[whole]]
 
 
-def _packed(bucket: int, shard: int, kind: int, docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> dict:
-    arrays = {"docs": docs, "starts": starts, "counts": counts, "hashes": hashes}
+def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given stretches of ``data`` put together, and where each begins there."""
+    at = np.cumsum(sizes) - sizes
+    return data[np.repeat(starts - at, sizes) + np.arange(sizes.sum())], at
+
+
+def _packed(bucket: int, shard: int, kind: int, docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, values: np.ndarray) -> dict:
+    arrays = {"docs": docs, "starts": starts, "counts": counts, "values": values}
     return {"bucket": int(bucket), "shard": shard, "kind": kind} | {name: np.ascontiguousarray(x).tobytes() for name, x in arrays.items()}
 
 
 def _rows(rows: list[dict]) -> pa.Table:
-    schema = pa.schema([("bucket", pa.int64()), ("shard", pa.int64()), ("kind", pa.int32()), *[(n, pa.binary()) for n in ("docs", "starts", "counts", "hashes")]])
+    schema = pa.schema([("bucket", pa.int64()), ("shard", pa.int64()), ("kind", pa.int32()), *[(n, pa.binary()) for n in ("docs", "starts", "counts", "values")]])
     return pa.Table.from_pylist(rows, schema=schema)
 
 
@@ -172,33 +178,35 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
     )
     by_shard = dealt.groupBy("shard")
 
-    def bucket_of(hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(shards)).astype(np.int64)
+    def key_of(anchors: np.ndarray) -> np.ndarray:
+        """An anchor's bucket, then 32 bits of its hash: enough, as buckets don't grow with the corpus."""
+        return (anchors % np.uint64(shards)) << np.uint64(32) | anchors >> np.uint64(32)
 
     def list_anchors(table: pa.Table) -> pa.Table:
         """The shard's distinct anchors, by bucket; a count of 2 stands for two documents or more."""
         shard = Shard(table, length)
         owner, _, _, anchors = shard.runs()
+        anchors = key_of(anchors)
         order = np.lexsort((shard.ids[owner], anchors))
         anchors, ids = anchors[order], shard.ids[owner][order]
         starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]]) if len(anchors) else np.zeros(0, np.int64)
         ends = np.r_[starts[1:], len(anchors)].astype(np.int64) if len(starts) else starts
         several = (ids[starts] != ids[ends - 1]).astype(np.uint8) if len(starts) else np.zeros(0, np.uint8)
         distinct = anchors[starts]
-        buckets = bucket_of(distinct)
-        order = np.argsort(buckets, kind="stable")
-        cuts = np.searchsorted(buckets[order], np.arange(shards + 1))
+        cuts = np.searchsorted(distinct >> np.uint64(32), np.arange(shards + 1))
         own, none = table["shard"][0].as_py(), np.zeros(0, np.int64)
         rows = []
         for k in np.flatnonzero(np.diff(cuts)):
-            part = order[cuts[k] : cuts[k + 1]]
-            rows.append(_packed(k, own, 0, none, none, several[part], distinct[part]))
+            part = slice(cuts[k], cuts[k + 1])
+            rows.append(_packed(k, own, 0, none, none, np.packbits(several[part]), distinct[part].astype(np.uint32)))
         return _rows(rows)
 
     def find_shared(table: pa.Table) -> pa.Table:
         """For each shard its anchors that stand in two documents or more."""
-        lists = _column(table, "hashes", np.uint64)
-        anchors, several = np.concatenate(lists), np.concatenate(_column(table, "counts", np.uint8))
+        lists = _column(table, "values", np.uint32)
+        flags = [np.unpackbits(x, count=len(own)) for x, own in zip(_column(table, "counts", np.uint8), lists)]
+        anchors, several = np.concatenate(lists), np.concatenate(flags)
+        bucket = np.uint64(table["bucket"][0].as_py())
         ordered = np.sort(anchors)
         shared = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], anchors[several > 0])
         none = np.zeros(0, np.int64)
@@ -206,7 +214,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         for shard, own in zip(table["shard"].to_pylist(), lists):
             found = own[np.isin(own, shared)]
             if len(found):
-                rows.append(_packed(0, shard, 0, none, none, none, found))
+                rows.append(_packed(0, shard, 0, none, none, none, bucket << np.uint64(32) | found))
         return _rows(rows)
 
     def sort_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -215,7 +223,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
             return _rows([])
         shard = Shard(table, length)
         owner, starts, counts, anchors = shard.runs()
-        shared = np.sort(np.concatenate(_column(answers, "hashes", np.uint64)))
+        anchors = key_of(anchors)
+        shared = np.sort(np.concatenate(_column(answers, "values", np.uint64)))
         hit = shared[np.minimum(np.searchsorted(shared, anchors), len(shared) - 1)] == anchors
         owner, starts, counts, anchors = owner[hit], starts[hit], counts[hit], anchors[hit]
         # Neighbouring runs make one segment; segments are put together with a 0 after each.
@@ -224,9 +233,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         begin = starts[heads]
         finish = (starts + counts)[np.r_[heads[1:], len(starts)] - 1] + length - 1
         sizes = finish - begin + 1
-        at = np.cumsum(sizes) - sizes
-        source = np.repeat(begin - at, sizes) + np.arange(sizes.sum())
-        text = shard.data[np.minimum(source, len(shard.data) - 1)].astype(np.int64) + 1
+        text, at = _gather(np.append(shard.data, np.uint8(0)), begin, sizes)
+        text = text.astype(np.int64) + 1
         text[at + sizes - 1] = 0
         order = suffix_array(text)
         new_string = common_prefixes(text, order) < length
@@ -246,17 +254,18 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         rows = []
         if later.any():
             first, count = _stretches(position[later])
-            rows.append(_packed(own % shards, own, 1, none, first, count, none))
+            rows.append(_packed(own % shards, own, 1, none, first, count.astype(np.int32), none))
         run, position, ids = run[~later], position[~later], ids[~later]
-        hashes = ta.span_hashes(shard.data, position, position + length)
-        buckets = bucket_of(anchors[run])
+        buckets = (anchors[run] >> np.uint64(32)).astype(np.int64)
         sort = np.argsort(buckets, kind="stable")
         cuts = np.searchsorted(buckets[sort], np.arange(shards + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             part = sort[cuts[k] : cuts[k + 1]]
             breaks = np.flatnonzero(np.r_[True, (position[part][1:] != position[part][:-1] + 1) | (run[part][1:] != run[part][:-1])])
             count = np.diff(np.r_[breaks, len(part)])
-            rows.append(_packed(k, own, 0, ids[part][breaks], position[part][breaks], count, hashes[part]))
+            # The bytes of neighbouring strings are shorter than a hash for each.
+            text, _ = _gather(shard.data, position[part][breaks], count + length - 1)
+            rows.append(_packed(k, own, 0, ids[part][breaks], position[part][breaks], count.astype(np.int32), text))
         return _rows(rows)
 
     def merge(table: pa.Table) -> pa.Table:
@@ -265,8 +274,12 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         table = table.filter(pc.equal(table["kind"], 0))
         done = [local]
         if len(table):
-            hashes = _column(table, "hashes", np.uint64)
-            counts = _column(table, "counts", np.int64)
+            counts = _column(table, "counts", np.int32)
+            hashes = []
+            for text, count in zip(_column(table, "values", np.uint8), counts):
+                begin = np.cumsum(count + length - 1) - (count + length - 1)
+                place = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+                hashes.append(ta.span_hashes(text, place, place + length))
             ids = [np.repeat(d, c) for d, c in zip(_column(table, "docs", np.int64), counts)]
             every, owner = np.concatenate(hashes), np.concatenate(ids)
             order = np.argsort(every)
@@ -278,14 +291,15 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
                 later = earliest[np.searchsorted(strings, own)] < doc
                 if later.any():
                     position = np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(own))
-                    rows.append(_packed(0, shard, 1, none, *_stretches(position[later]), none))
+                    starts, stretch = _stretches(position[later])
+                    rows.append(_packed(0, shard, 1, none, starts, stretch.astype(np.int32), none))
             done.append(_rows(rows))
         return pa.concat_tables(done)
 
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         shard = Shard(table, length)
         edges = np.zeros(len(shard.data) + 1, np.int64)
-        for first, count in zip(_column(found, "starts", np.int64), _column(found, "counts", np.int64)):
+        for first, count in zip(_column(found, "starts", np.int64), _column(found, "counts", np.int32)):
             np.add.at(edges, first, 1)
             np.add.at(edges, first + count + length - 1, -1)
         gone = np.cumsum(edges[:-1]) > 0
