@@ -70,15 +70,15 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each place in the suffix order, how many symbols its suffix shares with the one before.
 
-    By Kasai's relation a suffix whose predecessor is the next one of its left
-    neighbour's shares one symbol less than that neighbour, so only the first of
-    every such run is compared.
+    By Kasai's relation a suffix shares one symbol less than its left neighbour does,
+    if that neighbour shares any and its predecessor is just left of this one's. So
+    only the first suffix of every such run is compared.
     """
     n = len(text)
     before = np.full(n, -1, np.int64)
     before[order[1:]] = order[:-1]
     follows = np.zeros(n, dtype=bool)
-    follows[1:] = (before[1:] == before[:-1] + 1) & (before[:-1] >= 0)
+    follows[1:] = (before[1:] == before[:-1] + 1) & (before[:-1] >= 0) & (text[:-1] == text[before[:-1]])
     starts = np.flatnonzero(~follows)
     shared = np.zeros(len(starts), np.int64)
     going = np.flatnonzero(before[starts] >= 0)
