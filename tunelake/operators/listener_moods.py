@@ -45,7 +45,7 @@ def _plus_plus(z: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     return np.array(centers)
 
 
-def _lloyd(z: np.ndarray, centers: np.ndarray, max_iter: int = 300):
+def _lloyd(z: np.ndarray, centers: np.ndarray, max_iter: int = 10_000):
     labels = None
     for _ in range(max_iter):
         d2 = ((z[:, None, :] - centers[None, :, :]) ** 2).sum(-1)
@@ -54,14 +54,16 @@ def _lloyd(z: np.ndarray, centers: np.ndarray, max_iter: int = 300):
             break
         labels = new
         for j in range(len(centers)):
-            members = z[labels == j]
+            members = z[new == j]
             if len(members):
                 centers[j] = members.mean(axis=0)
             else:
                 # An emptied cluster restarts at the point farthest from its centre.
-                far = d2[np.arange(len(z)), labels].argmax()
+                far = d2[np.arange(len(z)), new].argmax()
                 centers[j] = z[far]
                 labels = None
+    else:
+        raise ValueError(f"k-means did not settle in {max_iter} rounds")
     d2 = ((z[:, None, :] - centers[None, :, :]) ** 2).sum(-1)
     labels = d2.argmin(axis=1)
     cost = float(d2[np.arange(len(z)), labels].sum())
@@ -131,10 +133,10 @@ def listener_clusters(tracks: DataFrame, k: int = 4, n_init: int = 10, seed: int
     rows = complete_rows(tracks).select(
         "user_id", "time_range", "list_rank", "track_id", *CLUSTER_FEATURES
     )
-    # The per-listener fits are CPU-bound Python: spread listeners over all
-    # cores with the one hash exchange the grouping needs anyway, instead of
-    # letting small inputs coalesce into a single task.
-    spread = rows.repartition(spark.sparkContext.defaultParallelism, "user_id")
+    # The per-listener fits are CPU-bound Python: spread listeners over
+    # the session's shuffle partitions with the one hash exchange the grouping
+    # needs anyway, instead of letting small inputs coalesce into a single task.
+    spread = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
     return spread.groupBy("user_id").applyInPandas(
         partial(_cluster_listener, k=k, n_init=n_init, seed=seed), OUTPUT_SCHEMA
     )

@@ -19,11 +19,13 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors.exceptions.captured import ArrayIndexOutOfBoundsException
 from pyspark.sql import functions as F
 
 from tunelake.functions import moods as mood_fn
 from tunelake.operators.taste import source_order, top_n
 from tunelake.schemas import CLUSTER_FEATURES
+from tunelake.session import new_run_dir
 
 KEY = ("user_id", "time_range", "list_rank")
 Z_COLUMNS = tuple(f"z_{f}" for f in CLUSTER_FEATURES)
@@ -51,13 +53,6 @@ def feature_availability(tracks: DataFrame) -> DataFrame:
     return rows.withColumn("available", F.col("non_null") > 0)
 
 
-def require_features(tracks: DataFrame) -> None:
-    """Raise naming every clustering feature that is absent or entirely NULL."""
-    missing = [r["feature"] for r in feature_availability(tracks).collect() if not r["available"]]
-    if missing:
-        raise ClusteringError(f"audio features missing or entirely null: {', '.join(missing)}")
-
-
 def complete_rows(tracks: DataFrame) -> DataFrame:
     """Rows with all five clustering features present."""
     cond = F.lit(True)
@@ -127,17 +122,26 @@ def _cluster_means(assigned: DataFrame, k: int, fallback):
     return means
 
 
-def _settle(points: DataFrame, centers, k: int, max_rounds: int = 100):
+def _settle(points: DataFrame, centers, k: int, max_rounds: int = 1000):
     """Lloyd steps until reassigning every point to its cluster mean changes
-    nothing, so each row is nearest its own cluster's mean."""
+    nothing, so each row is nearest its own cluster's mean. An empty cluster
+    restarts at the point farthest from its centre. Needs k distinct points."""
     for _ in range(max_rounds):
         assigned = points.withColumn("cluster", nearest_center(centers))
+        filled = {r[0] for r in assigned.select("cluster").distinct().collect()}
+        empty = [j for j in range(k) if j not in filled]
+        if empty:
+            gap = F.least(*[_sq_distance(c) for c in centers], F.lit(float("inf")))
+            farthest = points.orderBy(gap.desc(), *Z_COLUMNS).first()
+            centers = [list(c) for c in centers]
+            centers[empty[0]] = [farthest[c] for c in Z_COLUMNS]
+            continue
         means = _cluster_means(assigned, k, centers)
         moved = assigned.where(nearest_center(means) != F.col("cluster")).limit(1).count()
         if moved == 0:
             return means
         centers = means
-    return centers
+    raise ClusteringError(f"k-means did not settle in {max_rounds} rounds")
 
 
 def kmeans_clusters(
@@ -170,13 +174,21 @@ def kmeans_clusters(
         weighted.unpersist()
         if rows < k:
             raise ClusteringError(f"{int(rows)} rows cannot form {k} clusters")
+        if n_points <= k:
+            # Each distinct point is a cluster of its own.
+            own = sorted(tuple(r) for r in points.select(*Z_COLUMNS).collect())
+            return standardized.withColumn("cluster", nearest_center(own).cast("int"))
 
         def fit(i: int):
-            model = KMeans(
-                k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="_z",
-                weightCol="_w", predictionCol="_mllib_cluster",
-            ).fit(points)
-            summary = model.summary
+            try:
+                model = KMeans(
+                    k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="_z",
+                    weightCol="_w", predictionCol="_mllib_cluster",
+                ).fit(points)
+                summary = model.summary
+            except ArrayIndexOutOfBoundsException:
+                # A start that finds fewer than k centres among few distinct points.
+                return None
             full = len(summary.clusterSizes) == k and min(summary.clusterSizes) > 0
             return (not full, summary.trainingCost, i), [list(c) for c in model.clusterCenters()]
 
@@ -184,8 +196,11 @@ def kmeans_clusters(
         # driver submits them concurrently and keeps the lowest cost (ties:
         # the earliest seed), so the choice does not depend on timing.
         with ThreadPoolExecutor(max_workers=min(n_init, 10)) as pool:
-            fits = list(pool.map(fit, range(n_init)))
-        centers = min(fits, key=lambda f: f[0])[1]
+            fits = [found for found in pool.map(fit, range(n_init)) if found]
+        if fits:
+            centers = min(fits, key=lambda f: f[0])[1]
+        else:
+            centers = [list(r) for r in points.select(*Z_COLUMNS).orderBy(*Z_COLUMNS).limit(k).collect()]
         while len(centers) < k:
             centers.append(list(centers[-1]))
         means = _settle(points.drop("_z"), centers, k)
@@ -365,7 +380,7 @@ def cluster_tracks(tracks: DataFrame, k: int = 4, n_init: int = 10, seed: int =
 
     Checks that the five features exist, drops incomplete rows, standardizes,
     fits k-means and labels each cluster from its unscaled means. The
-    standardized rows stay persisted until the caller writes the result.
+    standardized rows are written to the shared folder, so nothing stays cached.
     """
     present = set(tracks.columns)
     missing = [f for f in CLUSTER_FEATURES if f not in present]
@@ -389,9 +404,10 @@ def cluster_tracks(tracks: DataFrame, k: int = 4, n_init: int = 10, seed: int =
         raise ClusteringError(f"audio features missing or entirely null: {', '.join(missing)}")
     if stats["complete"] == 0:
         raise ClusteringError("no tracks with complete audio features")
-    standardized = standardize(tracks.where(complete), stats).persist(StorageLevel.MEMORY_AND_DISK)
-    standardized.count()
+    path = new_run_dir(tracks.sparkSession, "standardized")
+    standardize(tracks.where(complete), stats).write.parquet(path)
     tracks.unpersist()
+    standardized = tracks.sparkSession.read.parquet(path)
     clustered = kmeans_clusters(standardized, k=k, n_init=n_init, seed=seed)
     labelled = label_moods(clustered.drop(*Z_COLUMNS), k=k)
     return labelled.select(*tracks.columns, "cluster", "mood_label")

@@ -33,6 +33,11 @@ def listener_hourly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listener_weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays per listener and ISO week, to follow how listening changes."""
+    return activity.weekly_activity(play_ops.dedup_plays(tables.landed(spark, tables_dir, "play_log")))
+
+
 # Reference SQL (DuckDB dialect) over the landed tables; tests compare with it.
 
 PLAYS_BY_DAY_HOUR_SQL = "WITH " + CHECKED_PLAYS_SQL + """

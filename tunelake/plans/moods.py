@@ -7,26 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelake.operators import listener_moods, moods
 from tunelake.operators import plays as play_ops
 from tunelake.plans import features, tables
-from tunelake.session import new_run_dir
+from tunelake.session import output_root
+from tunelake.sources import snapshots
 
+CLUSTERED = "tracks_with_clusters"
 
-def write_clustered_tracks(spark: SparkSession, tables_dir: str, show_report: bool = True) -> str:
+
+def write_clustered_tracks(
+    spark: SparkSession, tables_dir: str, show_report: bool = True, k: int = 4, seed: int = 42
+) -> str:
     """Cluster the tracks table, print the cluster report, write the clustered
-    table to a fresh folder in the shared folder and return its path."""
-    clustered = moods.cluster_tracks(tables.tracks(spark, tables_dir))
-    path = new_run_dir(spark, "tracks_with_clusters")
-    clustered.write.parquet(path)
+    table as the newest snapshot for ``tables_dir`` and return its path."""
+    clustered = moods.cluster_tracks(tables.tracks(spark, tables_dir), k=k, seed=seed)
+    path = snapshots.write_snapshot(clustered, output_root(spark, CLUSTERED, tables_dir))
     written = spark.read.parquet(path)
     if show_report:
-        moods.cluster_report(written).show(truncate=False)
+        moods.cluster_report(written, k).show(truncate=False)
         moods.cluster_examples(written).show(truncate=False)
     return path
 
 
 def mood_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tracks clustered into four labelled moods (fitted once per session and
-    input folder, then read back from the written table)."""
-    return tables.clustered_tracks(spark, tables_dir)
+    """Cluster the current tracks into four labelled moods; the reports then read the result."""
+    return spark.read.parquet(write_clustered_tracks(spark, tables_dir))
 
 
 def cluster_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_moods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mood label of each clustered row from its cluster's means."""
-    labelled = moods.label_moods(tables.clustered_tracks(spark, tables_dir))
+    labelled = moods.label_moods(tables.clustered_tracks(spark, tables_dir), k=4)
     return labelled.select(*moods.KEY, "cluster", "mood_label")
 
 

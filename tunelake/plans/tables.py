@@ -1,8 +1,7 @@
 """The derived tables every job starts from, built from a folder of landed tables.
 
-Each builder is lazy except ``clustered_tracks``: clustering is fitted once per
-input folder and session, written to the shared folder, and read back by the
-reports that need it, which also cuts its lineage.
+Each builder is lazy except ``clustered_tracks``, which reads the newest table that
+the clustering job wrote for the folder, and runs the job if there is none.
 """
 
 from __future__ import annotations
@@ -10,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.operators import features, flatten
+from tunelake.operators.moods import ClusteringError
+from tunelake.session import output_root
+from tunelake.sources import snapshots
 from tunelake.sources.landed import read_landed
 
-_CLUSTERED: dict[tuple[str, str], str] = {}
 
 
 def landed(spark: SparkSession, tables_dir: str, name: str, required: bool = True) -> DataFrame:
@@ -45,12 +46,16 @@ def plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clustered_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tracks table clustered into moods, fitted once and read back."""
+    """The tracks table clustered into moods, as the clustering job last wrote it."""
     from tunelake.plans import moods as mood_plans
 
-    key = (spark.sparkContext.applicationId, tables_dir)
-    path = _CLUSTERED.get(key)
-    if path is None:
-        path = mood_plans.write_clustered_tracks(spark, tables_dir)
-        _CLUSTERED[key] = path
-    return spark.read.parquet(path)
+    path = snapshots.latest_version(spark, output_root(spark, mood_plans.CLUSTERED, tables_dir))
+    return spark.read.parquet(path or mood_plans.write_clustered_tracks(spark, tables_dir))
+
+
+def clustered_tracks_if_any(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    """``clustered_tracks``, or None when the tracks have no features to cluster by."""
+    try:
+        return clustered_tracks(spark, tables_dir)
+    except ClusteringError:
+        return None

@@ -64,7 +64,7 @@ def overview_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taste.overview_counts(
         tables.tracks(spark, tables_dir),
         tables.artists(spark, tables_dir),
-        tables.clustered_tracks(spark, tables_dir),
+        tables.clustered_tracks_if_any(spark, tables_dir),
     )
 
 
@@ -73,7 +73,7 @@ def listener_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taste.overview_counts(
         tables.tracks(spark, tables_dir),
         tables.artists(spark, tables_dir),
-        tables.clustered_tracks(spark, tables_dir),
+        tables.clustered_tracks_if_any(spark, tables_dir),
         by=("user_id",),
     )
 

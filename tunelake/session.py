@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import shutil
 import tempfile
 import uuid
@@ -25,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         # default parallelism, so small stages do not fan out into tiny tasks.
         .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .getOrCreate()
     )
 
@@ -43,8 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="tunelake-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
@@ -52,6 +53,13 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tunelake/{purpose}/run-{uuid.uuid4().hex}"
 
 
+def output_root(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """The lasting place of one job's output for one folder of tables, so that
+    each run's snapshot there replaces the one before."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tunelake/{purpose}/{source}"
+
+
 _SHIPPED: set[str] = set()
 
 

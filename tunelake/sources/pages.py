@@ -19,9 +19,24 @@ NO_ITEMS = "no_items"
 PAGE_KEYS = ("fetch_id", "user_id", "time_range", "page_no", "requested_at", "fetched_at")
 
 
+def one_json_value(text: Column) -> Column:
+    """``text`` as a Variant, or NULL unless it is exactly one JSON value.
+
+    The parser stops after the first value; inside an array, anything that follows shows.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    only = F.try_variant_get(inside, "$[1]", "variant").isNull()
+    return F.when(only, F.try_variant_get(inside, "$[0]", "variant"))
+
+
+def _accept_repeated_keys(pages: DataFrame) -> None:
+    """A repeated key is valid JSON: its last value counts, and the page is not lost."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def page_problem(body: Column) -> Column:
     """Why a page body cannot be read, or NULL when it is usable."""
-    parsed = F.try_parse_json(body)
+    parsed = one_json_value(body)
     items = F.try_variant_get(parsed, "$.items", "array<variant>")
     return (
         F.when(body.isNull(), F.lit(NULL_BODY))
@@ -37,9 +52,10 @@ def parse_pages(pages: DataFrame, item_schema: T.StructType) -> DataFrame:
     after their first window, so the body is parsed once (a filter placed
     before the projection would be pushed below it and parse a second time).
     """
+    _accept_repeated_keys(pages)
     items_type = T.ArrayType(item_schema).simpleString()
     return pages.select(
-        *PAGE_KEYS, F.try_variant_get(F.try_parse_json("body"), "$.items", items_type).alias("items")
+        *PAGE_KEYS, F.try_variant_get(one_json_value(F.col("body")), "$.items", items_type).alias("items")
     )
 
 
@@ -48,6 +64,7 @@ def bad_pages(pages: DataFrame, dataset: str) -> DataFrame:
 
     Copies that landed twice with the same key are one row.
     """
+    _accept_repeated_keys(pages)
     return (
         pages.select(
             F.lit(dataset).alias("dataset"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunelake.sources import snapshots
+from tunelake.sources.pages import one_json_value
 
 RECORD_KEYS = ("user_id", "time_range", "list_rank")
 
@@ -50,10 +51,12 @@ def read_json_array_files(spark: SparkSession, root: str, item_schema: T.StructT
     gives no rows; a malformed file fails the read.
     """
     files = spark.read.text(root, wholetext=True)
+    whole = F.try_variant_get(one_json_value(F.col("value")), "$", "array<variant>").isNotNull()
+    failed = F.raise_error(F.concat(F.lit("not exactly one JSON array: user_id="), "user_id", F.lit(" "), "time_range"))
     parsed = files.select(
         F.col("user_id").cast("bigint").alias("user_id"),
         F.col("time_range").cast("string").alias("time_range"),
-        F.from_json("value", T.ArrayType(item_schema), {"mode": "FAILFAST"}).alias("items"),
+        F.when(whole, F.from_json("value", T.ArrayType(item_schema), {"mode": "FAILFAST"})).otherwise(failed).alias("items"),
     )
     return parsed.select(
         "user_id", "time_range", F.posexplode("items").alias("_pos", "item")

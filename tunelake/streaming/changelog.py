@@ -41,6 +41,17 @@ def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema: T.
     return current.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_log(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Every batch's row for each key, once: a replayed batch appends the same rows again."""
+    try:
+        log = spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    return log.dropDuplicates([*keys, BATCH]).select(*schema.names)
+
+
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All appended rows once per (batch, row): replays collapse, repeats stay."""
     try:

@@ -1,11 +1,9 @@
 """Streaming play ingest and activity counts.
 
-Captures land late (up to 30 days after the play) and repeat earlier captures.
-Both jobs keep per-play state keyed by (listener, instant, track) and bound it
-with a watermark on the play instant whose delay (35 days by default) exceeds
-the latest a capture may land, so no capture is dropped for lateness while
-state for plays older than the delay is released. The source must deliver
-files roughly in landing order, as a landing folder does.
+Captures land late and repeat earlier captures, and a wrong device clock can date a
+play far ahead. So no play time ever closes the stream: each micro-batch merges its
+own captures by (listener, instant, track) and appends them to a log, and readers
+merge the log by the same key. Nothing is dropped, and no state is kept.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from tunelake.operators.flatten import invalid_plays
 from tunelake.schemas import PLAY_LOG
 from tunelake.streaming import changelog
 
-LATE_DELAY = "35 days"
 PLAY_KEY = ("user_id", "played_ts", "track_id")
 
 INGESTED_PLAYS = T.StructType(
@@ -38,12 +35,13 @@ INGESTED_PLAYS = T.StructType(
     ]
 )
 
-ACTIVITY_COUNTS = T.StructType(
+CAPTURES = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
-        T.StructField("day_of_week_num", T.IntegerType()),
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("plays", T.LongType()),
+        T.StructField("played_ts", T.TimestampType()),
+        T.StructField("track_id", T.StringType()),
+        T.StructField("first", T.StructType([T.StructField("fetched_at", T.TimestampType()), T.StructField("played_at", T.StringType())])),
+        T.StructField("captures", T.LongType()),
     ]
 )
 
@@ -75,6 +73,13 @@ def _valid_plays(stream: DataFrame) -> DataFrame:
     )
 
 
+def _merged_captures(batch: DataFrame) -> DataFrame:
+    """A batch's captures of each play as one row: the earliest and their number."""
+    return batch.groupBy(*PLAY_KEY).agg(
+        F.min(F.struct("fetched_at", "played_at")).alias("first"), F.count(F.lit(1)).alias("captures")
+    )
+
+
 def _with_calendar(plays: DataFrame) -> DataFrame:
     clock = play_time.clock_of_valid(F.col("played_at"))
     return plays.select("*", *play_time.calendar_parts(clock))
@@ -86,31 +91,14 @@ def start_play_ingest(
     sink_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
-    late_delay: str = LATE_DELAY,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Start the ingest: distinct plays into ``sink_dir/plays`` and rejected
     rows into ``sink_dir/invalid``. Returns the two running queries."""
-    source = play_source(spark, landing_dir, files_per_batch)
-    merged = (
-        _valid_plays(source)
-        .withWatermark("played_ts", late_delay)
-        .groupBy(*PLAY_KEY)
-        .agg(
-            F.min(F.struct("fetched_at", "played_at")).alias("_first"),
-            F.count(F.lit(1)).alias("captures"),
-        )
-        .select(
-            *PLAY_KEY,
-            F.col("_first").getField("played_at").alias("played_at"),
-            F.col("_first").getField("fetched_at").alias("first_fetched_at"),
-            "captures",
-        )
-    )
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     plays_query = (
-        merged.writeStream.outputMode("update")
-        .foreachBatch(changelog.append_changes(f"{sink_dir}/plays", _with_calendar))
+        _valid_plays(play_source(spark, landing_dir, files_per_batch))
+        .writeStream.foreachBatch(changelog.append_changes(f"{sink_dir}/plays", _merged_captures))
         .option("checkpointLocation", f"{checkpoint_dir}/plays")
         .trigger(**trigger)
         .start()
@@ -128,7 +116,10 @@ def start_play_ingest(
 
 def ingested_plays(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current table of distinct valid plays with calendar parts."""
-    return changelog.read_current(spark, f"{sink_dir}/plays", PLAY_KEY, INGESTED_PLAYS)
+    log = changelog.read_log(spark, f"{sink_dir}/plays", PLAY_KEY, CAPTURES)
+    merged = log.groupBy(*PLAY_KEY).agg(F.min("first").alias("first"), F.sum("captures").alias("captures"))
+    plays = merged.select(*PLAY_KEY, "first.played_at", F.col("first.fetched_at").alias("first_fetched_at"), "captures")
+    return _with_calendar(plays).select(*INGESTED_PLAYS.names)
 
 
 def rejected_plays(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -142,27 +133,17 @@ def start_activity_counts(
     sink_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
-    late_delay: str = LATE_DELAY,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep per-listener (weekday, hour) counts of distinct plays current.
+    """Keep what per-listener (weekday, hour) counts of distinct plays need.
 
-    Repeated captures are removed by a watermarked streaming de-duplication
-    before counting, so a recapture never adds to a count.
+    The counts come from merged plays, so a recapture never adds to a count and a
+    play counts at the clock time of its earliest capture.
     """
-    distinct = (
-        _valid_plays(play_source(spark, landing_dir, files_per_batch))
-        .withWatermark("played_ts", late_delay)
-        .dropDuplicates(list(PLAY_KEY))
-    )
-    clock = play_time.clock_of_valid(F.col("played_at"))
-    counts = distinct.groupBy(
-        "user_id", F.weekday(clock).alias("day_of_week_num"), F.hour(clock).alias("hour")
-    ).agg(F.count(F.lit(1)).alias("plays"))
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(changelog.append_changes(f"{sink_dir}/activity"))
+        _valid_plays(play_source(spark, landing_dir, files_per_batch))
+        .writeStream.foreachBatch(changelog.append_changes(f"{sink_dir}/plays", _merged_captures))
         .option("checkpointLocation", f"{checkpoint_dir}/activity")
         .trigger(**trigger)
         .start()
@@ -171,6 +152,5 @@ def start_activity_counts(
 
 def activity_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current per-listener weekday and hour counts."""
-    return changelog.read_current(
-        spark, f"{sink_dir}/activity", ("user_id", "day_of_week_num", "hour"), ACTIVITY_COUNTS
-    )
+    plays = ingested_plays(spark, sink_dir)
+    return plays.groupBy("user_id", "day_of_week_num", "hour").agg(F.count(F.lit(1)).alias("plays"))
