@@ -175,6 +175,12 @@ def test_suffix_array_and_common_prefixes():
         assert suffixes == sorted(suffixes)
         shared = [0] + [len(os.path.commonprefix([a, b])) for a, b in zip(suffixes, suffixes[1:])]
         assert substring_dedup.common_prefixes(text, order).tolist() == shared
+        # Sorted by five symbols only, strings of five still stand together.
+        order = substring_dedup.suffix_array(text, 5)
+        starts = [tuple(text[k : k + 5]) for k in order]
+        assert starts == sorted(starts)
+        new = substring_dedup.common_prefixes(text, order, 5) < 5
+        assert all(n == (a != b or len(b) < 5) for n, a, b in zip(new[1:], starts, starts[1:]))
 
 
 def test_repeated_strings_equal_brute_force(docs, texts):

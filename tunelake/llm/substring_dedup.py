@@ -31,12 +31,13 @@ _NO_ID = 2**63 - 1
 _PACKED = "bucket long, shard long, kind int, docs binary, starts binary, counts binary, values binary"
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
+def suffix_array(text: np.ndarray, symbols: int | None = None) -> np.ndarray:
     """Start positions of all suffixes of ``text`` (small non-negative integers) in order.
 
     Suffixes are first sorted by seven symbols. Groups that still tie are then
     sorted by the rank of the suffix as far ahead as all are sorted already, which
-    doubles that distance every time.
+    doubles that distance every time. With ``symbols``, this ends once that many are
+    sorted by, and suffixes that tie stand in text order.
     """
     n = len(text)
     padded = np.zeros(n + 7, np.int64)
@@ -44,7 +45,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     key = np.zeros(n, np.int64)
     for k in range(7):
         key = (key << 9) | padded[k : k + n]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     heads = np.r_[True, key[order][1:] != key[order][:-1]] if n else np.zeros(0, dtype=bool)
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
@@ -55,10 +56,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         open_at = np.flatnonzero(~alone)
         if not len(open_at):
             return order
+        if symbols is not None and depth >= symbols:
+            return np.sort(rank[:n] * n + np.arange(n)) % n
         suffixes = order[open_at]
         group = rank[suffixes]
         ahead = rank[np.minimum(suffixes + depth, n)]
-        again = np.argsort(group * (n + 1) + ahead + 1, kind="stable")
+        again = np.argsort(group * (n + 1) + ahead + 1)
         suffixes, group, ahead = suffixes[again], group[again], ahead[again]
         order[open_at] = suffixes
         split = np.r_[True, (group[1:] != group[:-1]) | (ahead[1:] != ahead[:-1])]
@@ -67,29 +70,35 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         depth *= 2
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
+def common_prefixes(text: np.ndarray, order: np.ndarray, enough: int | None = None) -> np.ndarray:
     """For each place in the suffix order, how many symbols its suffix shares with the one before.
 
-    By Kasai's relation a suffix shares one symbol less than its left neighbour does,
-    if that neighbour shares any and its predecessor is just left of this one's. So
-    only the first suffix of every such run is compared.
+    By Kasai's relation a suffix shares one symbol more than its right neighbour does,
+    if both start with a shared symbol and the neighbour's predecessor is just right of
+    this one's. So only the last suffix of every such run is compared, and with
+    ``enough`` only until it shares that many; numbers from there on may be too low, but
+    not below it. This holds in any order of the suffixes, also one by their first symbols.
     """
     n = len(text)
     before = np.full(n, -1, np.int64)
     before[order[1:]] = order[:-1]
     follows = np.zeros(n, dtype=bool)
     follows[1:] = (before[1:] == before[:-1] + 1) & (before[:-1] >= 0) & (text[:-1] == text[before[:-1]])
-    starts = np.flatnonzero(~follows)
-    shared = np.zeros(len(starts), np.int64)
-    going = np.flatnonzero(before[starts] >= 0)
+    last = np.flatnonzero(~np.r_[follows[1:], False]) if n else np.zeros(0, np.int64)
+    shared = np.zeros(len(last), np.int64)
+    going = np.flatnonzero(before[last] >= 0)
+    ended, width = np.append(text, -1), 8
     while len(going):
-        one, two = starts[going] + shared[going], before[starts[going]] + shared[going]
-        inside = np.maximum(one, two) < n
-        going, one, two = going[inside], one[inside], two[inside]
-        going = going[text[one] == text[two]]
-        shared[going] += 1
+        # The fewer suffixes are left, the more symbols of each are compared at once.
+        ahead = shared[going][:, None] + np.arange(width)
+        one, two = np.minimum(last[going][:, None] + ahead, n), np.minimum(before[last[going]][:, None] + ahead, n)
+        # The later suffix ends first, and nothing equals its end.
+        equal = np.column_stack([ended[one] != ended[two], np.ones(len(going), dtype=bool)]).argmax(axis=1)
+        shared[going] += equal
+        going = going[(equal == width) & (enough is None or shared[going] < enough)]
+        width = max(8, min(1 << 12, (1 << 16) // max(1, len(going))))
     run = np.cumsum(~follows) - 1
-    return np.maximum(shared[run] - (np.arange(n) - starts[run]), 0)[order]
+    return (shared[run] + last[run] - np.arange(n))[order]
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -211,8 +220,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         shared = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], anchors[several > 0])
         none = np.zeros(0, np.int64)
         rows = []
-        for shard, own in zip(table["shard"].to_pylist(), lists):
-            found = own[np.isin(own, shared)]
+        for shard, own in zip(table["shard"].to_pylist(), lists if len(shared) else []):
+            found = own[shared[np.minimum(np.searchsorted(shared, own), len(shared) - 1)] == own]
             if len(found):
                 rows.append(_packed(0, shard, 0, none, none, none, bucket << np.uint64(32) | found))
         return _rows(rows)
@@ -236,8 +245,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         text, at = _gather(np.append(shard.data, np.uint8(0)), begin, sizes)
         text = text.astype(np.int64) + 1
         text[at + sizes - 1] = 0
-        order = suffix_array(text)
-        new_string = common_prefixes(text, order) < length
+        order = suffix_array(text, length)
+        new_string = common_prefixes(text, order, length) < length
         # Runs of strings in the joined text, and for every string its position and document.
         shift = np.repeat(at - begin, np.diff(np.r_[heads, len(starts)]))
         run = np.repeat(np.arange(len(starts)), counts)
