@@ -126,6 +126,47 @@ def run_artist_items(artist_pages: DataFrame) -> DataFrame:
     )
 
 
+def list_drift(track_pages: DataFrame) -> DataFrame:
+    """Tracks that enter, leave or stay on a top list from one fetch run to the next.
+
+    Every run with a usable page is compared with the one before it, per listener
+    and range. A run without items is an empty list. A track that stands on a list
+    more than once takes its smallest rank; NULL track ids are ignored.
+    """
+    lists = ["user_id", "time_range"]
+    in_order = Window.partitionBy(*lists).orderBy("requested_at", "fetch_id")
+    runs = usable_flag(track_pages).where("usable").select(*lists, "fetch_id", "requested_at").distinct()
+    runs = runs.select(
+        *lists,
+        "fetch_id",
+        F.when(F.lag("fetch_id").over(in_order).isNotNull(), F.struct("fetch_id", "requested_at")).alias("own"),
+        F.lead(F.struct("fetch_id", "requested_at")).over(in_order).alias("next"),
+    )
+    ranks = run_track_items(track_pages).where(F.col("track_id").isNotNull())
+    ranks = ranks.groupBy(*lists, "fetch_id", "track_id").agg(F.min("list_rank").alias("list_rank"))
+    # Each listed track counts for its own run as new, and for the next one as previous.
+    no_rank = F.lit(None).cast("int")
+    sides = F.array(
+        F.struct(F.col("own").alias("run"), no_rank.alias("previous_rank"), F.col("list_rank").alias("new_rank")),
+        F.struct(F.col("next").alias("run"), F.col("list_rank").alias("previous_rank"), no_rank.alias("new_rank")),
+    )
+    seen = ranks.join(runs, [*lists, "fetch_id"]).select(*lists, "track_id", F.inline(sides)).where("run IS NOT NULL")
+    both = seen.groupBy(*lists, "run", "track_id").agg(
+        F.max("previous_rank").alias("previous_rank"), F.max("new_rank").alias("new_rank")
+    )
+    change = F.when(F.col("previous_rank").isNull(), "entered").when(F.col("new_rank").isNull(), "left").otherwise("stayed")
+    return both.select(
+        *lists,
+        "run.fetch_id",
+        "run.requested_at",
+        "track_id",
+        change.alias("change"),
+        "previous_rank",
+        "new_rank",
+        (F.col("previous_rank") - F.col("new_rank")).alias("rank_change"),
+    )
+
+
 def quarantine_pages(track_pages: DataFrame, artist_pages: DataFrame) -> DataFrame:
     """Unreadable top-track and top-artist pages with the reason."""
     return page_source.bad_pages(track_pages, "tracks").unionByName(

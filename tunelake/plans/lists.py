@@ -30,6 +30,11 @@ def quarantine_bad_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def list_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks entering and leaving each top list between consecutive fetch runs, with rank changes."""
+    return lists.list_drift(landed(spark, tables_dir, "track_pages"))
+
+
 def distinct_track_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct track ids on any current top-track list."""
     return lists.distinct_track_ids(current_top_lists(spark, tables_dir))
