@@ -23,6 +23,7 @@ from pyspark.errors.exceptions.captured import ArrayIndexOutOfBoundsException
 from pyspark.sql import functions as F
 
 from tunelake.functions import moods as mood_fn
+from tunelake.functions.text import genre_pieces
 from tunelake.operators.taste import source_order, top_n
 from tunelake.schemas import CLUSTER_FEATURES
 from tunelake.session import new_run_dir
@@ -324,6 +325,19 @@ def mood_shares(clustered: DataFrame, by=()) -> DataFrame:
     return counts.withColumn("share", F.col("tracks") / total)
 
 
+def genre_mood_mix(clustered: DataFrame, artists: DataFrame) -> DataFrame:
+    """Share of each mood among the clustered rows credited to a genre's artists.
+
+    A row counts once for each genre, however many of its artists have it.
+    """
+    genres = artists.where("artist_id <> ''").select("artist_id", F.explode(genre_pieces(F.col("genres"))).alias("genre")).distinct()
+    credits = clustered.select(*KEY, "mood_label", F.explode(F.array_distinct(F.split("artist_ids", ", "))).alias("artist_id"))
+    rows = credits.join(genres, "artist_id").select(*KEY, "mood_label", "genre").distinct()
+    shares = mood_shares(rows, by=("genre",))
+    total = F.sum("tracks").over(Window.partitionBy("genre"))
+    return shares.select("genre", "mood_label", "tracks", total.alias("genre_tracks"), "share")
+
+
 def mood_distribution(clustered: DataFrame) -> DataFrame:
     """Rows and share per mood label, ranked by rows then label."""
     shares = mood_shares(clustered)

@@ -99,6 +99,11 @@ def mood_tracks(spark: SparkSession, tables_dir: str, mood: str | None = None) -
     return moods.mood_tracks(tables.clustered_tracks(spark, tables_dir), mood=mood)
 
 
+def genre_mood_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each genre, the share of each mood among the listed tracks of its artists."""
+    return moods.genre_mood_mix(tables.clustered_tracks(spark, tables_dir), tables.artists(spark, tables_dir))
+
+
 def listener_mood_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listener's share of listed tracks per mood."""
     shares = moods.mood_shares(tables.clustered_tracks(spark, tables_dir), by=("user_id",))
