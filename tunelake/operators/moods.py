@@ -338,6 +338,20 @@ def genre_mood_mix(clustered: DataFrame, artists: DataFrame) -> DataFrame:
     return shares.select("genre", "mood_label", "tracks", total.alias("genre_tracks"), "share")
 
 
+def mood_playlists(clustered: DataFrame) -> DataFrame:
+    """One playlist per listener and mood, of the listener's own tracks in list order.
+
+    A track stands once among a listener's playlists, as its earliest list row has it.
+    """
+    shown = ["mood_label", "track_name", "primary_artist", "external_url"]
+    keys = [c.alias(f"_k{i}") for i, c in enumerate(source_order())]
+    first = clustered.groupBy("user_id", "track_id").agg(F.min(F.struct(*keys, *shown)).alias("row"))
+    tracks = first.select("user_id", "track_id", "row.*")
+    in_order = Window.partitionBy("user_id", "mood_label").orderBy(*[f"_k{i}" for i in range(len(keys))])
+    position = F.row_number().over(in_order).cast("int").alias("position")
+    return tracks.select("user_id", "mood_label", position, "track_id", "track_name", "primary_artist", "external_url")
+
+
 def mood_distribution(clustered: DataFrame) -> DataFrame:
     """Rows and share per mood label, ranked by rows then label."""
     shares = mood_shares(clustered)

@@ -104,6 +104,11 @@ def genre_mood_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moods.genre_mood_mix(tables.clustered_tracks(spark, tables_dir), tables.artists(spark, tables_dir))
 
 
+def mood_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every listener one playlist per mood, of their own listed tracks."""
+    return moods.mood_playlists(tables.clustered_tracks(spark, tables_dir))
+
+
 def listener_mood_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listener's share of listed tracks per mood."""
     shares = moods.mood_shares(tables.clustered_tracks(spark, tables_dir), by=("user_id",))
