@@ -196,36 +196,40 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
         for batch in batches:
             ids, first = np.unique(batch.column("set_id").to_numpy(), return_index=True)
             parts = [np.frombuffer(batch.column("prefix")[int(k)].as_py(), np.uint64) for k in first]
-            ranks, owner = np.concatenate(parts), np.repeat(ids, [len(p) for p in parts])
-            bucket = (ta.mix(ranks) % np.uint64(buckets)).astype(np.int64)
+            row = np.repeat(np.arange(len(ids)), [len(p) for p in parts])
+            hashes, sizes = ta.mix(np.concatenate(parts)), batch.column("n").to_numpy()[first].astype(np.uint32)
+            bucket = (hashes % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for k in np.flatnonzero(np.diff(cuts)):
-                rows = order[cuts[k] : cuts[k + 1]]
-                yield pa.RecordBatch.from_pydict({"bucket": [int(k)], "ranks": [ranks[rows].tobytes()], "owners": [owner[rows].tobytes()]})
+                own = order[cuts[k] : cuts[k + 1]]
+                # 32 bits tell a bucket's shingles apart well enough: two that fall together only add candidates.
+                columns = {"keys": (hashes[own] >> np.uint64(32)).astype(np.uint32), "owners": ids[row[own]], "sizes": sizes[row[own]]}
+                yield pa.RecordBatch.from_pydict({"bucket": [int(k)]} | {name: [x.tobytes()] for name, x in columns.items()})
 
     def meet(table: pa.Table) -> pa.Table:
-        """The sets that share a shingle, as one list for each different group of sets."""
-        ranks = np.frombuffer(b"".join(table["ranks"].to_pylist()), np.uint64)
+        """The sets that share a shingle and may agree by their sizes, each with the smallest of them.
+
+        Named by that one, the many shingles that a group of near copies shares make few blocks.
+        """
+        keys, sizes = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("keys", "sizes"))
         owner = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
-        order = np.argsort(ranks)
-        ranks, owner = ranks[order], owner[order]
-        starts = np.flatnonzero(np.r_[True, ranks[1:] != ranks[:-1]])
-        ends = np.r_[starts[1:], len(ranks)]
-        found = {}
-        for a, b in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
-            own = np.unique(owner[a:b])
-            if len(own) > 1:
-                found[int(ta.mix(own.view(np.uint64)).sum()) - 2**63] = own
-        return pa.table({"block": pa.array(list(found), pa.int64()), "members": pa.array(list(found.values()), pa.list_(pa.int64()))})
+        both = keys.astype(np.uint64) << np.uint64(32) | sizes
+        order = np.argsort(both)
+        keys, sizes, owner = keys[order], sizes[order].astype(np.int64), owner[order]
+        # In order of size, no set before too wide a step can link with one after it.
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])])
+        smallest, largest = np.minimum.reduceat(owner, starts), np.maximum.reduceat(owner, starts)
+        lengths = np.diff(np.r_[starts, len(owner)])
+        several = np.repeat(smallest < largest, lengths)
+        return pa.table({"block": np.repeat(smallest, lengths)[several], "set_id": owner[several]}).group_by(["block", "set_id"]).aggregate([])
 
     blocks = (
-        filled.select("set_id", "prefix")
-        .mapInArrow(scatter, "bucket long, ranks binary, owners binary")
+        filled.select("set_id", "n", "prefix")
+        .mapInArrow(scatter, "bucket long, keys binary, owners binary, sizes binary")
         .groupBy("bucket")
-        .applyInArrow(meet, "block long, members array<long>")
-        .dropDuplicates(["block"])
-        .select("block", F.explode("members").alias("set_id"))
+        .applyInArrow(meet, "block long, set_id long")
+        .distinct()
     )
     blocks.write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
