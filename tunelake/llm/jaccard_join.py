@@ -27,6 +27,7 @@ GROUPS = 512
 _FINE_GROUPS = 2048
 _LEAF = 16
 _CELLS = 1 << 18
+_BITMAP_WORDS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
@@ -150,6 +151,26 @@ def _cell_counts(docs: DataFrame, width: int) -> np.ndarray:
     return out
 
 
+def _with_likely_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``id`` may be among those of ``wanted``, by a bitmap of id hashes.
+
+    The bitmap takes 8 MB at any size of the tables. It passes all wanted rows and, while
+    there are far fewer wanted ids than bits, hardly any other.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(64 * _BITMAP_WORDS)).alias("bit")
+    words = wanted.select(bit).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas()
+    bitmap = np.zeros(_BITMAP_WORDS, np.int64)
+    bitmap[words["word"]] = words["bits"]
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column("bit").to_numpy()
+            yield batch.select(["id", "text"]).filter(pa.array((shared.value[bits >> 6] >> (bits & 63) & 1).astype(bool)))
+
+    return texts.select("id", "text", bit).mapInArrow(pick, "id long, text string")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int = 5, percent: int = 80, task_bytes: int = 16 << 20, chunk_rows: int = 20_000) -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -291,7 +312,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
         return pa.table({"a": np.concatenate([e[0] for e in edges]), "b": np.concatenate([e[1] for e in edges])})
 
     links = (
-        texts.join(cast, "id")
+        _with_likely_ids(texts, cast)
+        .join(cast, "id")
         .groupBy(F.pmod(F.xxhash64("root", "low", "high"), F.lit(tasks_left)).alias("task"))
         .applyInArrow(verify, "a long, b long")
     )
