@@ -31,6 +31,17 @@ _NO_ID = 2**63 - 1
 _PACKED = "bucket long, shard long, kind int, docs binary, starts binary, counts binary, values binary"
 
 
+def _next_symbols(text: np.ndarray) -> np.ndarray:
+    """For every position and the end, seven symbols from there in one number; past the end they are 0."""
+    n = len(text)
+    padded = np.zeros(n + 8, np.int64)
+    padded[:n] = text + 1
+    key = np.zeros(n + 1, np.int64)
+    for k in range(7):
+        key = (key << 9) | padded[k : k + n + 1]
+    return key
+
+
 def suffix_array(text: np.ndarray, symbols: int | None = None) -> np.ndarray:
     """Start positions of all suffixes of ``text`` (small non-negative integers) in order.
 
@@ -40,13 +51,10 @@ def suffix_array(text: np.ndarray, symbols: int | None = None) -> np.ndarray:
     sorted by, and suffixes that tie stand in text order.
     """
     n = len(text)
-    padded = np.zeros(n + 7, np.int64)
-    padded[:n] = text + 1
-    key = np.zeros(n, np.int64)
-    for k in range(7):
-        key = (key << 9) | padded[k : k + n]
-    order = np.argsort(key)
-    heads = np.r_[True, key[order][1:] != key[order][:-1]] if n else np.zeros(0, dtype=bool)
+    key = _next_symbols(text)[:n]
+    order = ta.stable_order(key)
+    key = key[order]
+    heads = np.r_[True, key[1:] != key[:-1]] if n else np.zeros(0, dtype=bool)
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
     rank[order] = np.maximum.accumulate(np.where(heads, np.arange(n), 0))
@@ -61,7 +69,7 @@ def suffix_array(text: np.ndarray, symbols: int | None = None) -> np.ndarray:
         suffixes = order[open_at]
         group = rank[suffixes]
         ahead = rank[np.minimum(suffixes + depth, n)]
-        again = np.argsort(group * (n + 1) + ahead + 1)
+        again = ta.stable_order(group * (n + 1) + ahead + 1)
         suffixes, group, ahead = suffixes[again], group[again], ahead[again]
         order[open_at] = suffixes
         split = np.r_[True, (group[1:] != group[:-1]) | (ahead[1:] != ahead[:-1])]
@@ -87,6 +95,14 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, enough: int | None = No
     last = np.flatnonzero(~np.r_[follows[1:], False]) if n else np.zeros(0, np.int64)
     shared = np.zeros(len(last), np.int64)
     going = np.flatnonzero(before[last] >= 0)
+    symbols = _next_symbols(text)
+    for _ in range(8):
+        one, two = last[going] + shared[going], before[last[going]] + shared[going]
+        differ = symbols[one] ^ symbols[two]
+        shared[going] += sum((differ >> shift == 0).astype(np.int64) for shift in range(0, 63, 9))
+        going = going[differ == 0]
+        if enough is not None:
+            going = going[shared[going] < enough]
     ended, width = np.append(text, -1), 8
     while len(going):
         # The fewer suffixes are left, the more symbols of each are compared at once.
@@ -196,7 +212,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         shard = Shard(table, length)
         owner, _, _, anchors = shard.runs()
         anchors = key_of(anchors)
-        order = np.lexsort((shard.ids[owner], anchors))
+        order = ta.stable_order(anchors)  # the texts are in id order
         anchors, ids = anchors[order], shard.ids[owner][order]
         starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]]) if len(anchors) else np.zeros(0, np.int64)
         ends = np.r_[starts[1:], len(anchors)].astype(np.int64) if len(starts) else starts
@@ -266,7 +282,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
             rows.append(_packed(own % shards, own, 1, none, first, count.astype(np.int32), none))
         run, position, ids = run[~later], position[~later], ids[~later]
         buckets = (anchors[run] >> np.uint64(32)).astype(np.int64)
-        sort = np.argsort(buckets, kind="stable")
+        sort = ta.stable_order(buckets)
         cuts = np.searchsorted(buckets[sort], np.arange(shards + 1))
         for k in np.flatnonzero(np.diff(cuts)):
             part = sort[cuts[k] : cuts[k + 1]]
@@ -291,7 +307,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
                 hashes.append(ta.span_hashes(text, place, place + length))
             ids = [np.repeat(d, c) for d, c in zip(_column(table, "docs", np.int64), counts)]
             every, owner = np.concatenate(hashes), np.concatenate(ids)
-            order = np.argsort(every)
+            order = ta.stable_order(every)
             heads = np.flatnonzero(np.r_[True, every[order][1:] != every[order][:-1]])
             strings, earliest = every[order][heads], np.minimum.reduceat(owner[order], heads)
             none = np.zeros(0, np.int64)

@@ -97,6 +97,19 @@ def window_hashes(words: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np
     return mix(total[whole]), np.flatnonzero(whole)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """What a stable ``argsort`` of non-negative integers gives, by sorting half keys that carry their places.
+
+    Plain sorts run several times faster than sorts of places.
+    """
+    keys, places = keys.astype(np.uint64, copy=False), np.arange(len(keys), dtype=np.uint64)
+    bits = np.uint64(len(keys).bit_length())
+    mask, half = (np.uint64(1) << bits) - np.uint64(1), np.uint64(32)
+    order = (np.sort((keys & np.uint64(2**32 - 1)) << bits | places) & mask).astype(np.int64)
+    high = keys[order] >> half
+    return order[(np.sort(high << bits | places) & mask).astype(np.int64)] if high.any() else order
+
+
 def owners(firsts: np.ndarray) -> np.ndarray:
     """The text index of every item, from the index of each text's first item."""
     return np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
