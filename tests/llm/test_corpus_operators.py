@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,6 +198,13 @@ def test_repeated_strings_equal_brute_force(docs, texts):
         assert (found[k].n_removed, found[k].n_spans) == (gone.sum(), (np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
 
 
+def test_texts_after_leading_empty_ones_keep_their_first_words():
+    texts = pa.array([None, "", " \n", "a b c d e", "A b c d e", "a b c d e f", "x"])
+    sets = jaccard_join.shingle_sets(texts)
+    assert [len(s) for s in sets] == [0, 0, 0, 1, 1, 2, 1]
+    assert sets[3] == sets[4] and sets[3][0] in sets[5]
+
+
 def test_near_duplicate_groups_equal_brute_force(docs, texts):
     sets = {}
     for k, text in texts.items():

@@ -92,7 +92,8 @@ def window_hashes(words: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np
         total = total * np.uint64(_BASE) + words[k : k + n]
     whole = np.ones(n + width, dtype=bool)
     for k in range(1, width):
-        whole[np.maximum(firsts[1:] - k, 0)] = False
+        at = firsts[1:] - k
+        whole[at[at >= 0]] = False
     whole = whole[:n]
     return mix(total[whole]), np.flatnonzero(whole)
 
