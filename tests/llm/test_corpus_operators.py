@@ -221,6 +221,13 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
         assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_no_large_block_is_held_in_one_task(spark):
+    rows = [(1, k) for k in range(1, 9)] + [(20, 20), (20, 21), (20, 22)]
+    small, links = jaccard_join.split_blocks(spark.createDataFrame(rows, "block long, set_id long"), 3)
+    assert sorted(map(tuple, small.collect())) == rows[8:]
+    assert sorted(map(tuple, links.collect())) == [(k, 1) for k in range(1, 9)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)]
     found = {(r.node, r.root) for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -151,6 +151,13 @@ def _cell_counts(docs: DataFrame, width: int) -> np.ndarray:
     return out
 
 
+def split_blocks(blocks: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of blocks with at most ``limit`` sets, and for all other blocks a link (``a``, ``b``) from each set to the one that names the block."""
+    large = F.broadcast(blocks.groupBy("block").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > limit).select("block"))
+    links = blocks.join(large, "block", "left_semi").select(F.col("set_id").alias("a"), F.col("block").alias("b"))
+    return blocks.join(large, "block", "left_anti"), links
+
+
 def _with_likely_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rows of ``texts`` whose ``id`` may be among those of ``wanted``, by a bitmap of id hashes.
 
@@ -255,6 +262,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
     blocks.write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     points = filled.groupBy("set_id").agg(F.min("id").alias("id"), F.min("counts").alias("counts"))
+    # One task can't hold the counts of a very large block. Its sets stay candidates of each other, to be verified in full below.
+    blocks, unbounded = split_blocks(blocks, max(1, task_bytes // (GROUPS * 4)))
     tasks = max(1, -(-blocks.count() * GROUPS * 4 // task_bytes))
 
     def bound(table: pa.Table) -> pa.Table:
@@ -274,7 +283,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
         .groupBy(F.pmod(F.xxhash64("block"), F.lit(tasks)).alias("task"))
         .applyInArrow(bound, "a long, b long")
     )
-    stars = connected_components(likely)
+    stars = connected_components(likely.unionByName(unbounded))
     members = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
     # A very large group is cut into chunks, and each pair of chunks meets in one task.
     chunks = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / chunk_rows).cast("int").alias("chunks"))
