@@ -228,6 +228,19 @@ def test_no_large_block_is_held_in_one_task(spark):
     assert sorted(map(tuple, links.collect())) == [(k, 1) for k in range(1, 9)]
 
 
+def test_a_large_component_meets_only_what_it_does_not_hold(spark):
+    rows = [(1, k, 1) for k in range(100)] + [(1, k, k) for k in range(100, 105)]
+    members = spark.createDataFrame(rows, "root long, set_id long, label long").withColumn("load", F.lit(10))
+    met = jaccard_join.remaining_meetings(members, 100).collect()
+    cells, sent = {}, {}
+    for r in met:
+        cells.setdefault(r.cell, set()).add(r.set_id)
+        sent[r.set_id] = sent.get(r.set_id, 0) + 1
+    together = {pair for own in cells.values() for pair in itertools.combinations(sorted(own), 2)}
+    assert {(a, b) for a, b in itertools.combinations(range(105), 2) if b >= 100} <= together
+    assert all(sent[k] == 1 for k in range(100)) and max(map(len, cells.values())) < 40
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)]
     found = {(r.node, r.root) for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

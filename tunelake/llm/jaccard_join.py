@@ -16,7 +16,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm import text_arrays as ta
@@ -78,13 +79,16 @@ class CountTree:
             self.children = [CountTree(half, counts, sizes) for half in np.array_split(order, 2)]
 
 
-def link_rows(counts: np.ndarray, sizes: np.ndarray, percent: int, verify: Callable[[int, int], bool] | None = None) -> np.ndarray:
+def link_rows(
+    counts: np.ndarray, sizes: np.ndarray, percent: int, verify: Callable[[int, int], bool] | None = None, known: np.ndarray | None = None
+) -> np.ndarray:
     """A component number for each row, linking rows whose sets may agree by ``percent``, or do by ``verify``.
 
-    Pairs that other links have already joined are not looked at again.
+    Pairs that other links have already joined are not looked at again, nor are rows equal in ``known``.
     """
-    label = np.arange(len(sizes))
-    members = {k: [k] for k in range(len(sizes))}
+    label = np.arange(len(sizes)) if known is None else np.unique(known, return_inverse=True)[1]
+    order = np.argsort(label, kind="stable")
+    members = {k: own.tolist() for k, own in enumerate(np.split(order, np.flatnonzero(np.diff(label[order])) + 1))}
 
     def unite(a: int, b: int) -> None:
         keep, gone = label[a], label[b]
@@ -158,13 +162,39 @@ def split_blocks(blocks: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     return blocks.join(large, "block", "left_anti"), links
 
 
-def _with_likely_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of ``texts`` whose ``id`` may be among those of ``wanted``, by a bitmap of id hashes.
+def remaining_meetings(members: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The rows of ``members`` with each ``cell`` in which they must meet others of their group (``root``).
+
+    Only sets of different components (``label``) meet. A component that fills more than
+    a chunk has chunks of its own, which do not meet each other, so its sets are sent
+    as often as there are chunks of others. A cell holds two chunks.
+    """
+    chunks = F.ceil(F.sum("load") / chunk_bytes)
+    parts = members.groupBy("root", "label").agg(F.sum("load").alias("load"))
+    own = F.broadcast(parts.where(F.col("load") > chunk_bytes).groupBy("label").agg(chunks.alias("own_chunks")))
+    mixed = F.broadcast(parts.where(F.col("load") <= chunk_bytes).groupBy("root").agg(chunks.alias("mixed_chunks")))
+    dealt = F.xxhash64("set_id", F.lit("meet"))
+    chunk = F.when(F.col("own_chunks").isNull(), F.xxhash64("root", F.lit("mixed"), F.pmod(dealt, "mixed_chunks")))
+    placed = (
+        members.join(own, "label", "left")
+        .join(mixed, "root", "left")
+        .withColumn("chunk", chunk.otherwise(F.xxhash64("label", F.lit("own"), F.pmod(dealt, "own_chunks"))))
+        .withColumn("whole", F.when(F.col("own_chunks").isNotNull(), F.col("label")))
+    )
+    low = placed.select("root", "chunk", "whole").distinct()
+    high = low.select("root", F.col("chunk").alias("other"), F.col("whole").alias("other_whole"))
+    pairs = low.join(high, "root").where("chunk <= other AND NOT coalesce(whole = other_whole, false)")
+    cells = pairs.select(F.xxhash64("chunk", "other").alias("cell"), F.explode(F.array_distinct(F.array("chunk", "other"))).alias("chunk"))
+    return placed.join(cells, "chunk").select(*members.columns, "cell")
+
+
+def _with_likely_rows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``row`` may be among those of ``wanted``, by a bitmap of hashes.
 
     The bitmap takes 8 MB at any size of the tables. It passes all wanted rows and, while
-    there are far fewer wanted ids than bits, hardly any other.
+    there are far fewer wanted rows than bits, hardly any other.
     """
-    bit = F.pmod(F.xxhash64("id"), F.lit(64 * _BITMAP_WORDS)).alias("bit")
+    bit = F.pmod(F.xxhash64("row"), F.lit(64 * _BITMAP_WORDS)).alias("bit")
     words = wanted.select(bit).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas()
     bitmap = np.zeros(_BITMAP_WORDS, np.int64)
     bitmap[words["word"]] = words["bits"]
@@ -173,24 +203,26 @@ def _with_likely_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch.column("bit").to_numpy()
-            yield batch.select(["id", "text"]).filter(pa.array((shared.value[bits >> 6] >> (bits & 63) & 1).astype(bool)))
+            yield batch.select(["row", "text"]).filter(pa.array((shared.value[bits >> 6] >> (bits & 63) & 1).astype(bool)))
 
-    return texts.select("id", "text", bit).mapInArrow(pick, "id long, text string")
+    return texts.select("row", "text", bit).mapInArrow(pick, "row long, text string")
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int = 5, percent: int = 80, task_bytes: int = 16 << 20, chunk_rows: int = 20_000) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int = 5, percent: int = 80, task_bytes: int = 16 << 20, chunk_rows: int = 20_000, chunk_bytes: int = 32 << 20) -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Two documents link when the Jaccard similarity of their shingle sets is at least
     ``percent`` / 100. A text that is NULL or has no word has an empty set and links
     with nothing. Equal sets are handled as one, so copies cost no pairs. Ids must be
-    integers; rows that share an id are one document to the caller, and a row with a
-    NULL id never names a component with others. Further columns are ignored.
+    integers; a row with a NULL id never names a component with others. Further columns
+    are ignored. A task compares two chunks of texts at most, each of about ``chunk_bytes``
+    with what is worked out from them, and of ``chunk_rows`` texts.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_run_dir(spark, "near-duplicates")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), "text")
+    # Written below with the texts, the row numbers hold from then on.
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), "text", F.monotonically_increasing_id().alias("row"))
     cells = spark.sparkContext.broadcast(np.minimum(_cell_counts(texts, width), 2**32 - 1).astype(np.uint64))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,6 +239,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": batch.column("id"),
+                    "row": batch.column("row"),
+                    "text": batch.column("text"),
+                    "load": [(size or 0) + 8 * len(s) + 4 * _FINE_GROUPS for size, s in zip(pc.binary_length(batch.column("text")).to_pylist(), sets)],
                     "n": np.array([len(s) for s in sets]),
                     "set_id": pa.array(prints, pa.int64()),
                     "counts": [_bytes_of(row) for row in group_counts(sets)],
@@ -214,7 +249,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
                 }
             )
 
-    texts.mapInArrow(describe, "id long, n long, set_id long, counts binary, prefix binary").write.parquet(f"{folder}/sets")
+    texts.mapInArrow(describe, "id long, row long, text string, load long, n long, set_id long, counts binary, prefix binary").write.parquet(f"{folder}/sets")
     described = spark.read.parquet(f"{folder}/sets")
     filled = described.where("set_id IS NOT NULL")
     tokens = filled.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0
@@ -261,7 +296,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
     )
     blocks.write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
-    points = filled.groupBy("set_id").agg(F.min("id").alias("id"), F.min("counts").alias("counts"))
+    points = filled.groupBy("set_id").agg(F.min("id").alias("id"), F.min("row").alias("row"), F.max("load").alias("load"), F.min("counts").alias("counts"))
     # One task can't hold the counts of a very large block. Its sets stay candidates of each other, to be verified in full below.
     blocks, unbounded = split_blocks(blocks, max(1, task_bytes // (GROUPS * 4)))
     tasks = max(1, -(-blocks.count() * GROUPS * 4 // task_bytes))
@@ -285,24 +320,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
     )
     stars = connected_components(likely.unionByName(unbounded))
     members = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
-    # A very large group is cut into chunks, and each pair of chunks meets in one task.
-    chunks = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / chunk_rows).cast("int").alias("chunks"))
-    own, other = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    cast = (
-        members.join(chunks, "root")
-        .select("root", "node", own.alias("own"), other.alias("other"))
-        .select("root", F.col("node").alias("set_id"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .join(points.select("set_id", "id"), "set_id")
-    )
-    cast.write.parquet(f"{folder}/candidates")
-    cast = spark.read.parquet(f"{folder}/candidates")
-    tasks_left = max(1, -(-cast.join(filled.select("set_id", "n").distinct(), "set_id").agg(F.sum("n")).first()[0] * 8 // task_bytes)) if cast.count() else 1
+    load = F.greatest("load", F.lit(chunk_bytes // chunk_rows)).alias("load")
+    members.select("root", F.col("node").alias("set_id")).join(points.select("set_id", "row", load), "set_id").write.parquet(f"{folder}/candidates")
+    members = spark.read.parquet(f"{folder}/candidates").withColumn("label", F.col("set_id"))
+    tasks_left = max(1, -(-(members.agg(F.sum("load")).first()[0] or 0) // task_bytes))
+    large = members.groupBy("root").agg(F.sum("load").alias("all")).where(F.col("all") > chunk_bytes).select("root", F.ceil(F.col("all") / chunk_bytes).alias("chunks"))
 
     def verify(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
+        """Links between the components of sets that meet in a cell and agree."""
+        labels, cell = table["label"].to_numpy(), table["cell"].to_numpy()
         sets = [own for batch in ta.slices(table.combine_chunks().to_batches()) for own in shingle_sets(batch.column("text"), width)]
         sizes = np.array([len(s) for s in sets])
-        cell = np.unique(np.stack([table[c].to_numpy().astype(np.int64) for c in ("root", "low", "high")]), axis=1, return_inverse=True)[1].ravel()
         order = np.argsort(cell, kind="stable")
         starts = np.flatnonzero(np.r_[True, np.diff(cell[order]) != 0])
         edges = []
@@ -316,19 +344,33 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
                 shared = int((large[place] == small).sum())
                 return 100 * shared >= percent * (len(one) + len(two) - shared)
 
-            label = link_rows(group_counts([sets[r] for r in rows], _FINE_GROUPS), sizes[rows], percent, agree)
-            edges.append(_star_edges(ids[rows], label))
+            label = link_rows(group_counts([sets[r] for r in rows], _FINE_GROUPS), sizes[rows], percent, agree, labels[rows])
+            edges.append(_star_edges(labels[rows], label))
         return pa.table({"a": np.concatenate([e[0] for e in edges]), "b": np.concatenate([e[1] for e in edges])})
 
-    links = (
-        _with_likely_ids(texts, cast)
-        .join(cast, "id")
-        .groupBy(F.pmod(F.xxhash64("root", "low", "high"), F.lit(tasks_left)).alias("task"))
-        .applyInArrow(verify, "a long, b long")
-    )
-    components = connected_components(links)
-    classes = points.select("set_id", F.col("id").alias("first_id")).join(components, F.col("first_id") == F.col("node"), "left")
-    named = classes.select("set_id", F.coalesce("root", "first_id").alias("component_id"))
+    def linked(met: DataFrame, name: str) -> DataFrame:
+        met.select("row", "label", "cell", "task").write.parquet(f"{folder}/{name}-met")
+        met = spark.read.parquet(f"{folder}/{name}-met")
+        _with_likely_rows(described, met).join(met, "row").groupBy("task").applyInArrow(verify, "a long, b long").write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def dealt(turn: int) -> Column:
+        return F.xxhash64("root", F.pmod(F.xxhash64("set_id", F.lit(turn)), "chunks"))
+
+    # A group of more than a chunk is dealt out twice at random, which joins most of its near copies.
+    # Then only sets that are still in different components meet across chunks.
+    small = members.join(F.broadcast(large), "root", "left").withColumn("cell", F.when(F.col("chunks").isNull(), F.col("root")).otherwise(dealt(0)))
+    links = linked(small.withColumn("task", F.when(F.col("chunks").isNull(), F.pmod(F.xxhash64("root"), F.lit(tasks_left))).otherwise(F.col("cell"))), "links")
+    if large.count():
+        wide = members.join(F.broadcast(large), "root")
+        links = links.unionByName(linked(wide.withColumn("cell", dealt(1)).withColumn("task", F.col("cell")), "links-again"))
+        so_far = connected_components(links).select(F.col("node").alias("set_id"), F.col("root").alias("joined"))
+        labelled = wide.join(so_far, "set_id", "left").select("root", "set_id", "row", "load", F.coalesce("joined", "set_id").alias("label"))
+        links = links.unionByName(linked(remaining_meetings(labelled, chunk_bytes).withColumn("task", F.col("cell")), "links-across"))
+    components = connected_components(links).select(F.col("node").alias("set_id"), "root")
+    classes = points.select("set_id", "id").join(components, "set_id", "left").select("set_id", "id", F.coalesce("root", "set_id").alias("root"))
+    names = classes.groupBy("root").agg(F.min("id").alias("component_id"))
+    named = classes.join(names, "root").select("set_id", "component_id")
     return described.select("id", "n", "set_id").join(named, "set_id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
