@@ -25,10 +25,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs.doc_id.eqNullSafe(copies.copy_id), "left_anti")
+    """Of each group of near copies, one document with the smallest id; ids may be NULL or repeated."""
+    return jaccard_join.near_duplicate_groups(docs, with_record=True).where("is_first").select("record.*")
 
 
 def first_of_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tunelake.llm import (
     components,
     jaccard_join,
@@ -241,6 +242,14 @@ def test_a_large_component_meets_only_what_it_does_not_hold(spark):
     assert all(sent[k] == 1 for k in range(100)) and max(map(len, cells.values())) < 40
 
 
+def test_one_of_near_copies_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(30)) for name in "abcd")
+    rows = [(None, a), (1, a), (None, b), (7, c), (7, a + " more"), (9, d), (9, d), (None, ""), (None, None)]
+    kept = corpus_pipeline.one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (7, c), (9, d), (None, ""), (None, None)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)]
     found = {(r.node, r.root) for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -205,10 +205,19 @@ def _with_likely_rows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             bits = batch.column("bit").to_numpy()
             yield batch.select(["row", "text"]).filter(pa.array((shared.value[bits >> 6] >> (bits & 63) & 1).astype(bool)))
 
-    return texts.select("row", "text", bit).mapInArrow(pick, "row long, text string")
-
-
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int = 5, percent: int = 80, task_bytes: int = 16 << 20, chunk_rows: int = 20_000, chunk_bytes: int = 32 << 20) -> DataFrame:
+    return texts.select("row", "record.text", bit).mapInArrow(pick, "row long, text string")
+
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    width: int = 5,
+    percent: int = 80,
+    task_bytes: int = 16 << 20,
+    chunk_rows: int = 20_000,
+    chunk_bytes: int = 32 << 20,
+    with_record: bool = False,
+) -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Two documents link when the Jaccard similarity of their shingle sets is at least
@@ -217,12 +226,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
     integers; a row with a NULL id never names a component with others. Further columns
     are ignored. A task compares two chunks of texts at most, each of about ``chunk_bytes``
     with what is worked out from them, and of ``chunk_rows`` texts.
+
+    ``with_record`` adds the whole input row as ``record``, and ``is_first``: true for one
+    row of each group, whatever the ids, and for every row with an empty set.
     """
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_run_dir(spark, "near-duplicates")
     # Written below with the texts, the row numbers hold from then on.
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), "text", F.monotonically_increasing_id().alias("row"))
+    record = F.struct(*[docs[f"`{c}`"] for c in (docs.columns if with_record else ["text"])]).alias("record")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), "text", F.monotonically_increasing_id().alias("row"), record)
     cells = spark.sparkContext.broadcast(np.minimum(_cell_counts(texts, width), 2**32 - 1).astype(np.uint64))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
                 {
                     "id": batch.column("id"),
                     "row": batch.column("row"),
-                    "text": batch.column("text"),
+                    "record": batch.column("record"),
                     "load": [(size or 0) + 8 * len(s) + 4 * _FINE_GROUPS for size, s in zip(pc.binary_length(batch.column("text")).to_pylist(), sets)],
                     "n": np.array([len(s) for s in sets]),
                     "set_id": pa.array(prints, pa.int64()),
@@ -249,7 +262,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
                 }
             )
 
-    texts.mapInArrow(describe, "id long, row long, text string, load long, n long, set_id long, counts binary, prefix binary").write.parquet(f"{folder}/sets")
+    kind = texts.schema["record"].dataType.simpleString()
+    schema = f"id long, row long, record {kind}, load long, n long, set_id long, counts binary, prefix binary"
+    texts.mapInArrow(describe, schema).write.parquet(f"{folder}/sets")
     described = spark.read.parquet(f"{folder}/sets")
     filled = described.where("set_id IS NOT NULL")
     tokens = filled.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0
@@ -296,7 +311,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
     )
     blocks.write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
-    points = filled.groupBy("set_id").agg(F.min("id").alias("id"), F.min("row").alias("row"), F.max("load").alias("load"), F.min("counts").alias("counts"))
+    first = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
+    points = filled.groupBy("set_id").agg(F.min(first).alias("first"), F.max("load").alias("load"), F.min("counts").alias("counts"))
     # One task can't hold the counts of a very large block. Its sets stay candidates of each other, to be verified in full below.
     blocks, unbounded = split_blocks(blocks, max(1, task_bytes // (GROUPS * 4)))
     tasks = max(1, -(-blocks.count() * GROUPS * 4 // task_bytes))
@@ -321,7 +337,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
     stars = connected_components(likely.unionByName(unbounded))
     members = stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
     load = F.greatest("load", F.lit(chunk_bytes // chunk_rows)).alias("load")
-    members.select("root", F.col("node").alias("set_id")).join(points.select("set_id", "row", load), "set_id").write.parquet(f"{folder}/candidates")
+    members.select("root", F.col("node").alias("set_id")).join(points.select("set_id", "first.row", load), "set_id").write.parquet(f"{folder}/candidates")
     members = spark.read.parquet(f"{folder}/candidates").withColumn("label", F.col("set_id"))
     tasks_left = max(1, -(-(members.agg(F.sum("load")).first()[0] or 0) // task_bytes))
     large = members.groupBy("root").agg(F.sum("load").alias("all")).where(F.col("all") > chunk_bytes).select("root", F.ceil(F.col("all") / chunk_bytes).alias("chunks"))
@@ -368,9 +384,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", width: int =
         labelled = wide.join(so_far, "set_id", "left").select("root", "set_id", "row", "load", F.coalesce("joined", "set_id").alias("label"))
         links = links.unionByName(linked(remaining_meetings(labelled, chunk_bytes).withColumn("task", F.col("cell")), "links-across"))
     components = connected_components(links).select(F.col("node").alias("set_id"), "root")
-    classes = points.select("set_id", "id").join(components, "set_id", "left").select("set_id", "id", F.coalesce("root", "set_id").alias("root"))
-    names = classes.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = classes.join(names, "root").select("set_id", "component_id")
-    return described.select("id", "n", "set_id").join(named, "set_id", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
-    )
+    classes = points.select("set_id", "first").join(components, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    names = classes.groupBy("root").agg(F.min("first").alias("named"))
+    named = classes.select("set_id", "root").join(names, "root").select("set_id", F.col("named.id").alias("component_id"), F.col("named.row").alias("first_row"))
+    found = described.select("id", "n", "set_id", "row").join(named, "set_id", "left")
+    columns = [F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")]
+    if not with_record:
+        return found.select(*columns)
+    # Whole rows are joined by their number, so copies of one text don't gather in one task.
+    marked = found.select("row", *columns, F.coalesce(F.col("first_row") == F.col("row"), F.lit(True)).alias("is_first"))
+    return marked.join(described.select("row", "record"), "row").drop("row")
