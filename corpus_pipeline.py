@@ -18,8 +18,13 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; those without letters or with no likely language go."""
+    """Documents in one of the labelled languages; those without letters or with no likely language go.
+
+    Without usable labels no language can be told, and all documents with a letter stay.
+    """
     model = language_id.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, model, with_record=True)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("record.*")
 

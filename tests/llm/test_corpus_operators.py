@@ -102,6 +102,12 @@ def test_languages_of_held_out_documents(spark):
     assert all(found[k].lang_pred == "und" and found[k].score == 0 for k in (-1, -2, -3))
 
 
+def test_documents_without_labels_stay_if_they_have_a_letter(spark):
+    rows = [(1, "some words", None), (2, "12 + 34", None), (3, None, "en"), (4, "é", "en")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(k, [float(x) for x in rng.normal(size=20).round(1)]) for k in range(300)] + [(1000 + k, [0.5] * 20) for k in range(30)]
