@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm import jaccard_join, language_id, mixing, packing, quality, sharding, substring_dedup, url_filter, vector_search, warc
+from tunelake.llm import (
+    fill_middle,
+    jaccard_join,
+    language_id,
+    mixing,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    token_store,
+    url_filter,
+    vector_search,
+    warc,
+)
 from tunelake.session import new_run_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -21,9 +34,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file, in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +115,19 @@ def cut_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings that an earlier document has."""
     cut = substring_dedup.remove_repeated_strings(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with checksums of the result and of the text restored from it."""
+    rearranged = fill_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    restored = fill_middle.original_text(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")]
+    return rearranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def store_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids, read them back, and tell where each lies in the stream."""
+    path = new_run_dir(spark, "token-store")
+    token_store.write_token_store(_table(spark, tables_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"))
+    stored = token_store.read_documents(spark, path)
+    return stored.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

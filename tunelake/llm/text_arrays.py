@@ -8,7 +8,6 @@ multi-byte character, this equals ``[^\\x20\\x09-\\x0D]+`` on characters.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,24 +48,31 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each text's first word (with the total)."""
-    inside = IN_WORD[data]
+    return runs(IN_WORD[data], offsets)
+
+
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of set flags that stays in one text, and the index of each text's first run (with the total)."""
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
-    first = offsets[:-1][offsets[:-1] < len(data)]
+    first = offsets[:-1][offsets[:-1] < len(inside)]
     last = offsets[1:][offsets[1:] > 0] - 1
     begins[first], stops[last] = inside[first], inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
 
+_STRETCH = 1 << 16  # a power of two, so that places split by shifting
+_UP, _DOWN = _powers(_BASE, _STRETCH), _powers(_BASE_INVERSE, _STRETCH)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -75,11 +81,27 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes; equal bytes have equal hashes wherever they stand."""
-    size = 1 << max(16, int(len(data) - 1).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, size)[starts] + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of each span's bytes; equal bytes have equal hashes wherever they stand.
+
+    Starts and ends must each be in ascending order. The bytes are summed up stretch
+    by stretch, so that memory depends on the number of spans, not on their length.
+    """
+    n_stretches = len(data) // _STRETCH + 1
+    ups = _powers(pow(_BASE, _STRETCH, 1 << 64), n_stretches)
+    downs = _powers(pow(_BASE_INVERSE, _STRETCH, 1 << 64), n_stretches)
+    hashes, before = np.zeros(len(starts), np.uint64), np.zeros(1, np.uint64)
+    for k in range(n_stretches):
+        begin = k * _STRETCH
+        part = data[begin : begin + _STRETCH]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[part] * _UP[: len(part)], out=sums[1:])
+        opened = slice(*np.searchsorted(starts, (begin, begin + _STRETCH)))
+        closed = slice(*np.searchsorted(ends, (begin, begin + _STRETCH), side="right"))
+        hashes[opened] -= sums[starts[opened] - begin] * ups[k] + before
+        hashes[closed] += sums[ends[closed] - begin] * ups[k] + before
+        before = sums[-1:] * ups[k] + before
+    back = _DOWN[starts & (_STRETCH - 1)] * downs[starts >> _STRETCH.bit_length() - 1]
+    return mix(hashes * back + (ends - starts).astype(np.uint64))
 
 
 def window_hashes(words: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
