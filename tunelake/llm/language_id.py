@@ -133,8 +133,9 @@ def train_language_model(
 
     The training sample is bounded: for each language the ``docs_per_language``
     documents with the lowest seeded hash, and from each ``excerpts_per_doc``
-    excerpts that start anywhere in the text. Only these excerpts reach the
-    Spark driver. Without usable rows the model knows no language.
+    excerpts that start anywhere in the text. A text shorter than an excerpt is
+    repeated to its length; texts without a letter are not used. Only the excerpts reach
+    the Spark driver. Without usable rows the model knows no language.
     """
     places = [
         F.substring(
@@ -144,23 +145,23 @@ def train_language_model(
         )
         for k in range(excerpts_per_doc)
     ]
-    drawn = (
-        labelled.where("lang IS NOT NULL AND octet_length(text) >= 64")
-        .select("lang", F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"), F.array(*places).alias("excerpts"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpts")))
-        .where(F.col("place") <= docs_per_language)
-        .select("lang", "draw", "excerpts")
-        .collect()
+    drawn = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"), F.array(*places).alias("excerpts")
     )
+    # The lowest of each part of a language first, so that no task reads a whole language's candidates.
+    for by in (["lang", F.pmod("draw", F.lit(64))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*by).orderBy("draw", "excerpts"))
+        drawn = drawn.withColumn("place", place).where(F.col("place") <= docs_per_language).drop("place")
+    drawn = drawn.collect()
     drawn.sort(key=lambda row: (row.lang, row.draw, row.excerpts))
     languages = sorted({row.lang for row in drawn})
     codes, labels = [], []
     for row in drawn:
         for excerpt in row.excerpts:
-            window = excerpt.encode()[:WINDOW]
-            if len(window) == WINDOW:
-                codes.append(np.frombuffer(window, np.uint8))
-                labels.append(languages.index(row.lang))
+            window = excerpt.encode()
+            window = (window + b" ") * (WINDOW // (len(window) + 1) + 1) if len(window) < WINDOW else window
+            codes.append(np.frombuffer(window[:WINDOW], np.uint8))
+            labels.append(languages.index(row.lang))
     if not codes:
         return LanguageModel([], {})
     return fit(np.stack(codes), np.array(labels), languages, seed=seed)

@@ -1,8 +1,9 @@
 """Mix the sources of a corpus to target weights.
 
-Each source's words form a stream that is packed into fixed-length blocks. Every
-block slot of the mix draws its output shard, so a shard's counts by source are
-multinomial. Slots are mapped to blocks by a pseudorandom permutation for each
+Each source's words form a stream that is packed into fixed-length blocks. All output
+shards have as many block slots, and how many of a shard's slots each source gets is
+drawn at random: the counts are multinomial, given that every source meets its target
+over all shards. Slots are mapped to blocks by a pseudorandom permutation for each
 source and pass, and blocks are joined back to documents by index. Everything
 runs as DataFrame expressions; no source's rows need to fit in one task.
 """
@@ -20,6 +21,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 _ROUNDS = 16
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def _written(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
@@ -79,8 +84,8 @@ def place_in_streams(sized: DataFrame, chunk_rows: int = 50_000) -> DataFrame:
     """Each document's first word (``start``) in its source's stream, by two passes of sums:
     inside hashed chunks of a source, then over the chunks' totals."""
     chunks = max(1, -(-sized.count() // chunk_rows))
-    dealt = sized.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "size"), F.lit(chunks)))
-    inside = Window.partitionBy("source_no", "chunk").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    dealt = sized.withColumn("chunk", F.pmod("row_key", F.lit(chunks)))
+    inside = Window.partitionBy("source_no", "chunk").orderBy("doc_id", "row_key").rowsBetween(Window.unboundedPreceding, -1)
     totals = dealt.groupBy("source_no", "chunk").agg(F.sum("size").alias("total"))
     earlier = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("source_no", "chunk", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
@@ -96,6 +101,7 @@ def draw_slots(sources: DataFrame, block_words: int, shards: int, seed: int) ->
     """The mix as block slots: ``shard``, ``slot``, ``source_no``, ``block``, and how many ``words`` it takes from the block's start.
 
     A source passes through all its blocks, in a new order each time, until its target is met; only the last slot is cut.
+    ``slot`` numbers the whole mix from 0 in its random order, and shards are equal stretches of it.
     """
     n, length = F.col("source_size"), F.lit(block_words)
     planned = (
@@ -109,23 +115,36 @@ def draw_slots(sources: DataFrame, block_words: int, shards: int, seed: int) ->
     )
     key = [F.lit(seed), F.col("source_no"), F.col("pass")]
     short_at = permuted(F.col("blocks") - 1, F.col("blocks"), key, inverse=True)
-    # Slots are listed in two steps, so that a large source is spread over many tasks.
-    ranges = (
+    # How many blocks a pass uses: all, or as many as it takes to reach what is wanted.
+    before_short = F.ceil(F.col("wanted") / length)
+    with_short = F.greatest(F.col("short_at") + 1, F.ceil((F.col("wanted") + length - F.col("last_words")) / length))
+    used_blocks = F.when(F.col("wanted") <= F.col("short_at") * length, before_short).otherwise(with_short)
+    # One row per source and pass, so these windows are small.
+    earlier = Window.orderBy("source_no", "pass").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = (
         passes.where("wanted > 0")
         .withColumn("short_at", short_at)
-        .withColumn("range", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("blocks") - 1) / 4096))))
-        .repartition("source_no", "pass", "range")
+        .withColumn("used_blocks", used_blocks)
+        .withColumn("slots_before", F.coalesce(F.sum("used_blocks").over(earlier), F.lit(0)))
+        .withColumn("all_slots", F.sum("used_blocks").over(everything))
+    )
+    # Slots are listed in two steps, so that a large source is spread over many tasks.
+    ranges = counted.withColumn("range", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("used_blocks") - 1) / 4096)))).repartition(
+        "source_no", "pass", "range"
     )
     first = F.col("range") * 4096
-    slots = ranges.withColumn("index", F.explode(F.sequence(first, F.least(first + 4095, F.col("blocks") - 1))))
+    slots = ranges.withColumn("index", F.explode(F.sequence(first, F.least(first + 4095, F.col("used_blocks") - 1))))
     used = F.col("index") * length - F.when(F.col("index") > F.col("short_at"), length - F.col("last_words")).otherwise(0)
     own = F.when(F.col("index") == F.col("short_at"), F.col("last_words")).otherwise(length)
+    # Dealing all slots at random over equal shards draws each shard's counts by source.
+    place = permuted(F.col("slots_before") + F.col("index"), F.col("all_slots"), [F.lit(seed), F.lit("order")])
     return (
         slots.withColumn("words", F.least(own, F.col("wanted") - used))
-        .where("words > 0")
+        .withColumn("slot", place)
         .select(
-            F.pmod(F.xxhash64(*key, F.col("index"), F.lit("shard")), F.lit(shards)).alias("shard"),
-            (F.col("pass") * F.col("blocks") + F.col("index")).alias("slot"),
+            F.floor(F.col("slot") * shards / F.col("all_slots")).alias("shard"),
+            "slot",
             "source_no",
             permuted(F.col("index"), F.col("blocks"), key).alias("block"),
             "words",
@@ -148,11 +167,11 @@ def mix_sources(
     ``size`` (words; a NULL text has none), ``source_size``, ``target`` and ``taken``,
     the words taken with repeats, never above ``max_repeat`` times the size. The mix
     has one row per document and slot: ``shard``, ``slot``, ``block``, ``doc_id``,
-    ``first_word`` and ``n_words``. Weights repeat over the sources in code-point
+    ``first_word`` and ``n_words``, and what ``mixed_documents`` needs to find the text. Weights repeat over the sources in code-point
     order, NULL last. The same rows and seed give the same mix. Further columns are ignored.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = _written(docs.select("doc_id", "source", words.alias("size")), "mix-sizes")
+    sized = _written(docs.select("doc_id", "source", words.alias("size"), _row_key()), "mix-sizes")
     sources = _written(source_targets(sized, weights, share, max_repeat), "mix-sources")
     renamed = sources.withColumnRenamed("source", "name")
     numbered = sized.join(renamed, sized.source.eqNullSafe(renamed.name)).drop("name", "source")
@@ -176,4 +195,22 @@ def mix_sources(
     taken = mix.groupBy("source_no", "start", *row).agg(F.sum("n_words").alias("taken")).select("source_no", "start", "taken")
     filled = placed.where("size > 0").join(taken.hint("merge"), ["source_no", "start"], "left").select(*row, F.coalesce("taken", F.lit(0)).alias("taken"))
     counts = filled.unionByName(placed.where("size = 0").select(*row, F.lit(0).cast("long").alias("taken")))
-    return counts, mix.select("shard", "slot", "block", "source_no", "doc_id", "first_word", "n_words")
+    return counts, mix.select("shard", "slot", "block", "source_no", "doc_id", "first_word", "n_words", "size", "start", "row_key")
+
+
+def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as ``mix`` takes them, in its order, with texts cut where the mix cuts them.
+
+    A document comes once for every slot that has words of it. Rows that are equal in
+    id and text stand for each other.
+    """
+    numbered = mix.withColumn("copy", F.dense_rank().over(Window.partitionBy("row_key").orderBy("source_no", "start")))
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("record"), _row_key())
+    same = Window.partitionBy("row_key").orderBy(F.asc_nulls_last("record.source"))
+    found = rows.withColumn("copy", F.row_number().over(same)).join(numbered.hint("merge"), ["row_key", "copy"])
+    pieces = F.regexp_extract_all("record.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    cut = F.array_join(F.slice(pieces, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
+    text = F.when(F.col("n_words") == F.col("size"), F.col("record.text")).otherwise(cut)
+    in_order = found.select("slot", "start", "record", text.alias("text")).repartitionByRange("slot").sortWithinPartitions("slot", "start")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return in_order.select(*[changed.get(c, F.col(f"record.`{c}`")).alias(c) for c in docs.columns])

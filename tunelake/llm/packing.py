@@ -18,66 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.llm import text_arrays as ta
+from tunelake.llm.token_cache import TokenCache, words
 from tunelake.session import new_run_dir, ship_package
 
-_CACHED_WORDS = 1_000_000
-
-
-class WordTokens:
-    """Token ids of texts, with each distinct word encoded once per worker.
-
-    Right for tokenizers that split at white space and drop it: the ids of a text
-    are then those of its words in turn.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hashes, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
-        groups = [words[k : k + 256] for k in range(0, len(words), 256)]
-        counts, ids = [], [self.ids]
-        for group, found in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
-            counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group)))
-            ids.append(np.array(found.ids, np.uint32))
-        slots = len(self.starts) - 1 + np.arange(len(words))
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate(counts)))
-        self.ids = np.concatenate(ids)
-        hashes, slots = np.append(self.hashes, hashes), np.append(self.slots, slots)
-        order = np.argsort(hashes)
-        self.hashes, self.slots = hashes[order], slots[order]
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids in one array, and each text's start in it (with the end of the last)."""
-        starts, ends, firsts = ta.word_spans(data, offsets)
-        if not len(starts):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        distinct, example, which = np.unique(ta.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.hashes) > _CACHED_WORDS:
-            self._forget()
-        place = np.minimum(np.searchsorted(self.hashes, distinct), max(len(self.hashes) - 1, 0))
-        new = self.hashes[place] != distinct if len(self.hashes) else np.ones(len(distinct), dtype=bool)
-        if new.any():
-            text = data.tobytes()
-            words = [text[a:b].decode() for a, b in zip(starts[example[new]].tolist(), ends[example[new]].tolist())]
-            self._learn(words, distinct[new])
-            place = np.searchsorted(self.hashes, distinct)
-        slots = self.slots[place][which]
-        counts = self.starts[slots + 1] - self.starts[slots]
-        total = np.concatenate([[0], np.cumsum(counts)])
-        gather = np.repeat(self.starts[slots] - total[:-1], counts) + np.arange(total[-1])
-        return self.ids[gather], total[firsts]
-
 
 @lru_cache(maxsize=1)
-def _word_tokens(path: str) -> WordTokens:
-    return WordTokens(path)
+def _word_tokens(path: str) -> TokenCache:
+    return TokenCache(path, words)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col: str = "doc_id") -> DataFrame:
@@ -85,7 +32,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col: str
 
     ``part`` numbers the partitions and ``part_start`` counts the ids before the
     document in its partition: the first pass of the prefix sums. A NULL text is
-    empty. ``ids`` holds little-endian 32-bit integers.
+    empty. ``ids`` holds little-endian 32-bit integers. The tokenizer must be one that
+    splits at white space and drops it.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -93,7 +41,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         tokens = _word_tokens(tokenizer_path)
-        for batch in ta.slices(batches):
+        for batch in ta.slices(batches, limit=1 << 20):
             ids, bounds = tokens.encode(*ta.text_bytes(batch.column("text")))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))

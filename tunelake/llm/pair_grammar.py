@@ -56,9 +56,8 @@ class Grammar:
         return ids[start - before : stop - before]
 
 
-def _slots(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    mixed = one * np.uint32(0x9E3779B1) + two * np.uint32(0x85EBCA77)
-    return ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - _SLOT_BITS)
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.intp)
 
 
 def _apart(at: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -81,26 +80,27 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     symbols, n_ids = ids.astype(np.uint32), int(ids.max(initial=0)) + 1
     # A pair that is rare once stays rare; only pairs with a new symbol need another look.
     may_repeat = np.ones(len(symbols), dtype=bool)
-    one, two, number = np.zeros((3, 1 << _SLOT_BITS), np.uint32)
+    speaker, number = np.zeros(1 << _SLOT_BITS, np.uint64), np.zeros(1 << _SLOT_BITS, np.uint32)
     grammar = Grammar(n_ids, symbols, *np.zeros((3, 0), np.uint32))
     least = 0
     while len(symbols) > 1:
         may_repeat[-1] = False
         at = np.flatnonzero(may_repeat)
-        a, b = symbols[at], symbols[at + 1]
-        slots = _slots(a, b)
-        often = np.bincount(slots, minlength=1 << _SLOT_BITS)[slots] >= min_count
-        may_repeat[at[~often]] = False
-        at, a, b, slots = at[often], a[often], b[often], slots[often]
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        slots = _slots(pairs)
+        often = np.flatnonzero(np.bincount(slots, minlength=1 << _SLOT_BITS)[slots] >= min_count)
+        at, pairs, slots = at[often], pairs[often], slots[often]
+        may_repeat[:] = False
+        may_repeat[at] = True
         # One pair speaks for each slot; others with its hash wait for a later round.
-        one[slots], two[slots] = a, b
-        speaks = (one[slots] == a) & (two[slots] == b)
-        at, slots = at[speaks], slots[speaks]
+        speaker[slots] = pairs
+        speaks = np.flatnonzero(speaker[slots] == pairs)
+        slots = slots[speaks]
         counts = np.bincount(slots, minlength=1 << _SLOT_BITS)[slots]
         least = max(min_count, (least or int(counts.max(initial=0))) >> 3)
-        may_repeat[at[counts < min_count]] = False
-        chosen = counts >= least
-        at, slots, counts = at[chosen], slots[chosen], counts[chosen]
+        may_repeat[at[speaks[counts < min_count]]] = False
+        chosen = np.flatnonzero(counts >= least)
+        at, slots, counts = at[speaks[chosen]], slots[chosen], counts[chosen]
         apart = _apart(at, counts)
         at, slots = at[apart], slots[apart]
         used = np.bincount(slots, minlength=1 << _SLOT_BITS)
@@ -108,8 +108,9 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
         at, slots = at[worth], slots[worth]
         new = np.flatnonzero(used >= min_count)
         number[new] = n_ids + len(grammar.left) + np.arange(len(new))
-        lengths = grammar.sizes(one[new]) + grammar.sizes(two[new])
-        grammar.left, grammar.right = np.append(grammar.left, one[new]), np.append(grammar.right, two[new])
+        left, right = (speaker[new] >> np.uint64(32)).astype(np.uint32), speaker[new].astype(np.uint32)
+        lengths = grammar.sizes(left) + grammar.sizes(right)
+        grammar.left, grammar.right = np.append(grammar.left, left), np.append(grammar.right, right)
         grammar.lengths = np.append(grammar.lengths, lengths.astype(np.uint32))
         symbols[at] = number[slots]
         may_repeat[at] = True
