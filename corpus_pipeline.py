@@ -44,17 +44,16 @@ def first_of_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: whole, with a part of a document rounded by a seeded draw."""
-    counts, _ = mixing.mix_sources(docs)
-    shares = counts.where("size > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg((F.sum("taken") / F.sum("size")).alias("share"))
-    draw = F.pmod(F.xxhash64("mixed_id", F.lit("round")), F.lit(1 << 20)) / (1 << 20)
-    times = shares.select("mixed_id", F.floor(F.col("share") + draw).cast("int").alias("times")).where("times > 0")
-    joined = docs.join(times, docs.doc_id.eqNullSafe(times.mixed_id))
-    return joined.withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*[docs[c] for c in docs.columns])
+    """Texts as often as the mix takes them, cut where its blocks end, and in its order.
+
+    A document comes back once for every block that takes words of it; one without words goes.
+    """
+    _, mix = mixing.mix_sources(docs)
+    return mixing.mixed_documents(docs, mix)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences of 4096 token ids, each with the documents in it."""
+    """Training sequences of 4096 token ids, each with the documents in it. A NULL text is an empty document."""
     windows = packing.cut_windows(packing.tokenize(docs, tokenizer_path()))
     return packing.sequences(windows).select("sequence_id", F.col("pieces.id").alias("doc_ids"), "ids")
 
