@@ -39,6 +39,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 2, id_col: str
     ship_package(spark)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ta.release_memory()
         part, before = TaskContext.get().partitionId(), 0
         tokens = _word_tokens(tokenizer_path)
         for batch in ta.slices(batches, limit=1 << 20):
@@ -119,7 +120,7 @@ def cut_windows(tokens: DataFrame, length: int = 4096) -> DataFrame:
                     pieces.append({"id": doc, "start": used, "length": len(part), "offset": offset, "ids_crc32": zlib.crc32(part), "doc_tokens": total})
                     used += len(part)
                     expected = start + used
-                if len(done) >= 512:
+                if len(done) >= 64:
                     yield packed()
         close()
         if done:

@@ -275,6 +275,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         earliest = np.full(len(text), _NO_ID, np.int64)
         np.minimum.at(earliest, group, ids)
         later = ids > earliest[group]
+        del order, new_string, group_of, group, earliest
+        ta.release_memory()
         own, none = table["shard"][0].as_py(), np.zeros(0, np.int64)
         rows = []
         if later.any():

@@ -7,6 +7,7 @@ multi-byte character, this equals ``[^\\x20\\x09-\\x0D]+`` on characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -143,3 +144,14 @@ def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(flags) + 1, np.int64)
     np.cumsum(flags, out=sums[1:])
     return np.diff(sums[offsets])
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can.
+
+    Python workers live on after a task; what they keep is missing in the tasks of other stages.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
