@@ -146,13 +146,13 @@ def train_language_model(
         for k in range(excerpts_per_doc)
     ]
     drawn = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"), F.array(*places).alias("excerpts")
+        "lang", F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"), F.array(*places).alias("excerpts"), F.pmod(F.spark_partition_id(), F.lit(64)).alias("part")
     )
-    # The lowest of each part of a language first, so that no task reads a whole language's candidates.
-    for by in (["lang", F.pmod("draw", F.lit(64))], ["lang"]):
+    # In two steps, so that no task reads what every part of a large table offers for a language.
+    for by in (["lang", "part"], ["lang"]):
         place = F.row_number().over(Window.partitionBy(*by).orderBy("draw", "excerpts"))
         drawn = drawn.withColumn("place", place).where(F.col("place") <= docs_per_language).drop("place")
-    drawn = drawn.collect()
+    drawn = drawn.drop("part").collect()
     drawn.sort(key=lambda row: (row.lang, row.draw, row.excerpts))
     languages = sorted({row.lang for row in drawn})
     codes, labels = [], []

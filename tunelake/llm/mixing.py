@@ -199,7 +199,9 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as ``mix`` takes them, in its order, with texts cut where the mix cuts them.
+    """The rows of ``docs`` as ``mix`` takes them, with texts cut where the mix cuts them.
+
+    Every partition holds stretches of 256 slots, in the order of the mix.
 
     A document comes once for every slot that has words of it. Rows that are equal in
     id and text stand for each other.
@@ -211,6 +213,7 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all("record.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(pieces, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
     text = F.when(F.col("n_words") == F.col("size"), F.col("record.text")).otherwise(cut)
-    in_order = found.select("slot", "start", "record", text.alias("text")).repartitionByRange("slot").sortWithinPartitions("slot", "start")
+    stretch = F.floor(F.col("slot") / 256)
+    in_order = found.select("slot", "start", "record", text.alias("text")).repartition(stretch).sortWithinPartitions("slot", "start")
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return in_order.select(*[changed.get(c, F.col(f"record.`{c}`")).alias(c) for c in docs.columns])
