@@ -62,23 +62,34 @@ def complete_rows(tracks: DataFrame) -> DataFrame:
     return tracks.where(cond)
 
 
+def stored_complete_rows(tracks: DataFrame) -> DataFrame:
+    """The complete rows, written to the shared folder, so that the lists behind
+    them are put together once however often the rows are read. Fails when there are none."""
+    missing = [f for f in CLUSTER_FEATURES if f not in tracks.columns]
+    if not missing:
+        path = new_run_dir(tracks.sparkSession, "complete-tracks")
+        complete_rows(tracks).write.parquet(path)
+        complete = tracks.sparkSession.read.parquet(path)
+        if not complete.isEmpty():
+            return complete
+        missing = [r["feature"] for r in feature_availability(tracks).where("NOT available").collect()]
+    if missing:
+        raise ClusteringError(f"audio features missing or entirely null: {', '.join(missing)}")
+    raise ClusteringError("no tracks with complete audio features")
+
+
 def filter_complete_features(tracks: DataFrame) -> DataFrame:
     """Key, track id and the five features of complete rows; fails when none."""
-    kept = complete_rows(tracks).select(*KEY, "track_id", *CLUSTER_FEATURES)
-    if kept.isEmpty():
-        raise ClusteringError("no tracks with complete audio features")
-    return kept
-
-
-def standardize(complete: DataFrame, stats=None) -> DataFrame:
-    """Add z_<feature> columns: (x - mean) / population deviation, 0 when the
-    deviation is 0. Statistics are taken over all given rows unless ``stats``
-    (with m_<feature> and s_<feature>) is passed."""
-    if stats is None:
-        stats = complete.agg(
-            *[F.avg(f).alias(f"m_{f}") for f in CLUSTER_FEATURES],
-            *[F.stddev_pop(f).alias(f"s_{f}") for f in CLUSTER_FEATURES],
-        ).first()
+    return stored_complete_rows(tracks).select(*KEY, "track_id", *CLUSTER_FEATURES)
+
+
+def standardize(complete: DataFrame) -> DataFrame:
+    """Add z_<feature> columns: (x - mean) / population deviation over all given
+    rows, 0 when the deviation is 0."""
+    stats = complete.agg(
+        *[F.avg(f).alias(f"m_{f}") for f in CLUSTER_FEATURES],
+        *[F.stddev_pop(f).alias(f"s_{f}") for f in CLUSTER_FEATURES],
+    ).first()
     z = []
     for f in CLUSTER_FEATURES:
         mean, sd = stats[f"m_{f}"], stats[f"s_{f}"]
@@ -112,39 +123,90 @@ def nearest_center(centers) -> Column:
     return expr
 
 
-def _cluster_means(assigned: DataFrame, k: int, fallback):
-    """Weighted mean point of each cluster (weights in ``_w``)."""
-    rows = assigned.groupBy("cluster").agg(
-        *[(F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(c) for c in Z_COLUMNS]
-    ).collect()
-    means = [list(c) for c in fallback]
-    for r in rows:
-        means[r["cluster"]] = [r[c] for c in Z_COLUMNS]
-    return means
+def _farthest(points: DataFrame, centers) -> list[float]:
+    """The point with the largest distance from its nearest centre."""
+    gap = F.least(*[_sq_distance(c) for c in centers], F.lit(float("inf")))
+    point = points.orderBy(gap.desc(), *Z_COLUMNS).first()
+    return [point[c] for c in Z_COLUMNS]
 
 
 def _settle(points: DataFrame, centers, k: int, max_rounds: int = 1000):
     """Lloyd steps until reassigning every point to its cluster mean changes
     nothing, so each row is nearest its own cluster's mean. An empty cluster
-    restarts at the point farthest from its centre. Needs k distinct points."""
+    restarts at the point farthest from its centre. Needs k distinct points.
+
+    Every step is one aggregate: the means of the clusters (weights in ``_w``), and
+    whether any point changed its cluster since the step before."""
+    before = None
     for _ in range(max_rounds):
-        assigned = points.withColumn("cluster", nearest_center(centers))
-        filled = {r[0] for r in assigned.select("cluster").distinct().collect()}
-        empty = [j for j in range(k) if j not in filled]
+        moved = F.lit(True) if before is None else nearest_center(centers) != nearest_center(before)
+        rows = points.groupBy(nearest_center(centers).alias("cluster")).agg(
+            *[(F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(c) for c in Z_COLUMNS], F.max(moved).alias("moved")
+        ).collect()
+        means = {r["cluster"]: [r[c] for c in Z_COLUMNS] for r in rows}
+        empty = [j for j in range(k) if j not in means]
         if empty:
-            gap = F.least(*[_sq_distance(c) for c in centers], F.lit(float("inf")))
-            farthest = points.orderBy(gap.desc(), *Z_COLUMNS).first()
-            centers = [list(c) for c in centers]
-            centers[empty[0]] = [farthest[c] for c in Z_COLUMNS]
-            continue
-        means = _cluster_means(assigned, k, centers)
-        moved = assigned.where(nearest_center(means) != F.col("cluster")).limit(1).count()
-        if moved == 0:
-            return means
-        centers = means
+            farthest = _farthest(points, centers)
+            before, centers = None, [list(c) for c in centers]
+            centers[empty[0]] = farthest
+        elif any(r["moved"] for r in rows):
+            before, centers = centers, [means[j] for j in range(k)]
+        else:
+            return centers
     raise ClusteringError(f"k-means did not settle in {max_rounds} rounds")
 
 
+def _weighted_points(standardized: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct points with their number of rows in ``_w``, persisted, and how many there are."""
+    weighted = (
+        standardized.groupBy(*Z_COLUMNS)
+        .agg(F.count(F.lit(1)).cast("double").alias("_w"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    n_points = weighted.count()
+    # Each Lloyd step is one job over the points; size partitions by point
+    # count so a small point set is not spread over many near-empty tasks.
+    parts = max(1, math.ceil(n_points / POINTS_PER_PARTITION))
+    assembler = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="_z")
+    points = assembler.transform(weighted.coalesce(parts)).persist(StorageLevel.MEMORY_AND_DISK)
+    points.count()
+    weighted.unpersist()
+    return points, n_points
+
+
+def _best_means(points: DataFrame, n_points: int, k: int, n_init: int, seed: int, max_iter: int):
+    """The cluster means of the best of ``n_init`` seeded fits."""
+    if n_points <= k:
+        # Each distinct point is a cluster of its own.
+        return [list(r) for r in points.select(*Z_COLUMNS).collect()]
+
+    def fit(i: int):
+        try:
+            model = KMeans(
+                k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="_z",
+                weightCol="_w", predictionCol="_mllib_cluster",
+            ).fit(points)
+            summary = model.summary
+        except ArrayIndexOutOfBoundsException:
+            # A start that finds fewer than k centres among few distinct points.
+            return None
+        full = len(summary.clusterSizes) == k and min(summary.clusterSizes) > 0
+        return (not full, summary.trainingCost, i), [list(c) for c in model.clusterCenters()]
+
+    # The starts are independent jobs over the same persisted points; the
+    # driver submits them concurrently and keeps the lowest cost (ties:
+    # the earliest seed), so the choice does not depend on timing.
+    with ThreadPoolExecutor(max_workers=min(n_init, 10)) as pool:
+        fits = [found for found in pool.map(fit, range(n_init)) if found]
+    if fits:
+        centers = min(fits, key=lambda f: f[0])[1]
+    else:
+        centers = [list(r) for r in points.select(*Z_COLUMNS).orderBy(*Z_COLUMNS).limit(k).collect()]
+    while len(centers) < k:
+        centers.append(list(centers[-1]))
+    return _settle(points, centers, k)
+
+
 def kmeans_clusters(
     standardized: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42, max_iter: int = 300
 ) -> DataFrame:
@@ -159,58 +221,63 @@ def kmeans_clusters(
     settled to a Lloyd fixed point and clusters are numbered by their mean
     points in ascending order. Fails with fewer than k rows.
     """
-    weighted = (
-        standardized.groupBy(*Z_COLUMNS)
-        .agg(F.count(F.lit(1)).cast("double").alias("_w"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    n_points = weighted.count()
-    # Each Lloyd step is one job over the points; size partitions by point
-    # count so a small point set is not spread over many near-empty tasks.
-    parts = max(1, math.ceil(n_points / POINTS_PER_PARTITION))
-    assembler = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="_z")
-    points = assembler.transform(weighted.coalesce(parts)).persist(StorageLevel.MEMORY_AND_DISK)
+    points, n_points = _weighted_points(standardized)
     try:
         rows = points.agg(F.sum("_w")).first()[0] or 0
-        weighted.unpersist()
         if rows < k:
             raise ClusteringError(f"{int(rows)} rows cannot form {k} clusters")
-        if n_points <= k:
-            # Each distinct point is a cluster of its own.
-            own = sorted(tuple(r) for r in points.select(*Z_COLUMNS).collect())
-            return standardized.withColumn("cluster", nearest_center(own).cast("int"))
-
-        def fit(i: int):
-            try:
-                model = KMeans(
-                    k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="_z",
-                    weightCol="_w", predictionCol="_mllib_cluster",
-                ).fit(points)
-                summary = model.summary
-            except ArrayIndexOutOfBoundsException:
-                # A start that finds fewer than k centres among few distinct points.
-                return None
-            full = len(summary.clusterSizes) == k and min(summary.clusterSizes) > 0
-            return (not full, summary.trainingCost, i), [list(c) for c in model.clusterCenters()]
-
-        # The starts are independent jobs over the same persisted points; the
-        # driver submits them concurrently and keeps the lowest cost (ties:
-        # the earliest seed), so the choice does not depend on timing.
-        with ThreadPoolExecutor(max_workers=min(n_init, 10)) as pool:
-            fits = [found for found in pool.map(fit, range(n_init)) if found]
-        if fits:
-            centers = min(fits, key=lambda f: f[0])[1]
-        else:
-            centers = [list(r) for r in points.select(*Z_COLUMNS).orderBy(*Z_COLUMNS).limit(k).collect()]
-        while len(centers) < k:
-            centers.append(list(centers[-1]))
-        means = _settle(points.drop("_z"), centers, k)
-        order = sorted(range(k), key=lambda j: tuple(means[j]))
-        ordered = [means[j] for j in order]
-        return standardized.withColumn("cluster", nearest_center(ordered).cast("int"))
+        means = _best_means(points, n_points, k, n_init, seed, max_iter)
+        return standardized.withColumn("cluster", nearest_center(sorted(means)).cast("int"))
+    finally:
+        points.unpersist()
+
+
+def _total_cost(points: DataFrame, means) -> float:
+    return points.agg(F.sum(F.least(*[_sq_distance(c) for c in means], F.lit(float("inf"))) * F.col("_w"))).first()[0]
+
+
+def compare_cluster_counts(
+    standardized: DataFrame, counts=range(2, 9), n_init: int = 10, seed: int = 42, max_iter: int = 300
+) -> DataFrame:
+    """Cluster the same rows with every number of clusters in ``counts``, to choose how many to use.
+
+    ``standardized`` has the five features and their z columns. One row per ``k`` and
+    cluster: its mood, its rows (``tracks``), the unscaled feature means, and the sum
+    of squared distances of its standardized points to their mean (``cost``).
+    A ``k`` above the number of distinct points is left out.
+
+    All fits run on one persisted set of distinct points. Besides its seeded starts,
+    each number of clusters also starts from the fit before with one more centre, at the
+    point farthest from all others; the better fit is kept, so the total cost never rises with ``k``.
+    """
+    points, n_points = _weighted_points(standardized)
+    fits, previous = {}, None
+    try:
+        counts = sorted(k for k in set(counts) if k <= n_points)
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            seeded = list(pool.map(lambda k: _best_means(points, n_points, k, n_init, seed, max_iter), counts))
+        for k, means in zip(counts, seeded):
+            if previous:
+                grown = list(previous)
+                while len(grown) < k:
+                    grown.append(_farthest(points, grown))
+                means = min(means, _settle(points, grown, k), key=lambda m: _total_cost(points, m))
+            fits[k] = previous = sorted(means)
     finally:
         points.unpersist()
-        weighted.unpersist()
+    if not fits:
+        raise ClusteringError(f"{n_points} distinct points cannot be clustered")
+
+    def nearest(means) -> Column:
+        return F.array_min(F.array(*[F.struct(_sq_distance(c).alias("cost"), F.lit(j).alias("cluster")) for j, c in enumerate(means)]))
+
+    every_k = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), nearest(means).alias("own")) for k, means in fits.items()]))
+    groups = standardized.select(*CLUSTER_FEATURES, every_k.alias("fit")).groupBy("fit.k", "fit.own.cluster")
+    found = groups.agg(
+        F.count(F.lit(1)).alias("tracks"), *[F.avg(f).alias(f) for f in CLUSTER_FEATURES], F.sum("fit.own.cost").alias("cost")
+    )
+    mood = mood_fn.mood_rule(*[F.round(F.col(f), mood_fn.MEAN_DECIMALS) for f in LABEL_FEATURES]).alias("mood_label")
+    return found.select("k", "cluster", mood, "tracks", *CLUSTER_FEATURES, "cost")
 
 
 def cluster_label_table(clustered: DataFrame) -> DataFrame:
@@ -406,37 +473,10 @@ def track_moods(clustered: DataFrame) -> DataFrame:
 def cluster_tracks(tracks: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42) -> DataFrame:
     """The tracks table's complete rows with ``cluster`` and ``mood_label``.
 
-    Checks that the five features exist, drops incomplete rows, standardizes,
-    fits k-means and labels each cluster from its unscaled means. The
-    standardized rows are written to the shared folder, so nothing stays cached.
+    Drops incomplete rows, standardizes, fits k-means and labels each cluster from
+    its unscaled means. Fails when a feature is missing or no row is complete.
     """
-    present = set(tracks.columns)
-    missing = [f for f in CLUSTER_FEATURES if f not in present]
-    if missing:
-        raise ClusteringError(f"audio features missing or entirely null: {', '.join(missing)}")
-    complete = F.lit(True)
-    for f in CLUSTER_FEATURES:
-        complete = complete & F.col(f).isNotNull()
-    # One pass gives the availability check, the complete-row count and the
-    # z-score statistics over complete rows; the rows stay persisted for the
-    # standardization that follows.
-    tracks = tracks.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = tracks.agg(
-        *[F.count(f).alias(f"n_{f}") for f in CLUSTER_FEATURES],
-        F.count_if(complete).alias("complete"),
-        *[F.avg(F.when(complete, F.col(f))).alias(f"m_{f}") for f in CLUSTER_FEATURES],
-        *[F.stddev_pop(F.when(complete, F.col(f))).alias(f"s_{f}") for f in CLUSTER_FEATURES],
-    ).first()
-    missing = [f for f in CLUSTER_FEATURES if stats[f"n_{f}"] == 0]
-    if missing:
-        raise ClusteringError(f"audio features missing or entirely null: {', '.join(missing)}")
-    if stats["complete"] == 0:
-        raise ClusteringError("no tracks with complete audio features")
-    path = new_run_dir(tracks.sparkSession, "standardized")
-    standardize(tracks.where(complete), stats).write.parquet(path)
-    tracks.unpersist()
-    standardized = tracks.sparkSession.read.parquet(path)
-    clustered = kmeans_clusters(standardized, k=k, n_init=n_init, seed=seed)
+    clustered = kmeans_clusters(standardize(stored_complete_rows(tracks)), k=k, n_init=n_init, seed=seed)
     labelled = label_moods(clustered.drop(*Z_COLUMNS), k=k)
     return labelled.select(*tracks.columns, "cluster", "mood_label")
 

@@ -58,6 +58,11 @@ def kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moods.kmeans_clusters(standardized).select(*moods.KEY, "track_id", "cluster")
 
 
+def compare_cluster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed tracks clustered with two to eight moods, to choose how many to use."""
+    return moods.compare_cluster_counts(moods.standardize(moods.filter_complete_features(tables.tracks(spark, tables_dir))))
+
+
 def label_moods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mood label of each clustered row from its cluster's means."""
     labelled = moods.label_moods(tables.clustered_tracks(spark, tables_dir), k=4)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.operators import taste
+from tunelake.operators import plays as play_ops
+from tunelake.operators import similar, taste, trends
 from tunelake.plans import features, tables
 from tunelake.plans.lists import CURRENT_ITEMS_SQL
+from tunelake.plans.plays import DEDUP_PLAYS_SQL
 
 
 def filter_time_range(spark: SparkSession, tables_dir: str, time_range: str | None = "short_term") -> DataFrame:
@@ -99,6 +101,17 @@ def listener_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def similar_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every listener and range, the ten listeners with the most similar feature profile."""
+    return similar.similar_listeners(listener_feature_profile(spark, tables_dir))
+
+
+def genre_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every genre's plays and share of all listening, month by month."""
+    plays = play_ops.dedup_plays(tables.landed(spark, tables_dir, "play_log"))
+    return trends.genre_evolution(plays, tables.landed(spark, tables_dir, "track_catalogue"), tables.artists(spark, tables_dir))
+
+
 def approx_overview_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tracks, artists and genres (within 5%)."""
     from tunelake.operators import approx, lists
@@ -207,3 +220,21 @@ TEMPO_DANCEABILITY_POINTS_SQL = "WITH " + features.FLAT_TRACKS_SQL + """
 SELECT user_id, time_range, list_rank, track_name, danceability AS x, tempo AS y, time_range AS series
 FROM tracks_with_features WHERE danceability IS NOT NULL AND tempo IS NOT NULL
 """
+
+GENRE_EVOLUTION_SQL = f"""
+WITH flat_artists AS ({FLATTEN_ARTISTS_SQL}), plays AS ({DEDUP_PLAYS_SQL}),
+artist_genres AS (
+  SELECT DISTINCT artist_id, trim(unnest(string_split(genres, ',')), E' \\t\\n\\r') AS genre FROM flat_artists WHERE genres <> ''
+), credits AS (
+  SELECT id AS track_id, unnest(artists).id AS artist_id FROM track_catalogue
+), track_genres AS (
+  SELECT DISTINCT track_id, genre FROM credits JOIN artist_genres USING (artist_id)
+), monthly AS (
+  SELECT CAST(date_trunc('month', CAST(left(played_at, 10) AS DATE)) AS DATE) AS month, track_id FROM plays
+), totals AS (
+  SELECT month, count(*) AS month_plays FROM monthly GROUP BY month
+)
+SELECT month, genre, count(*) AS plays, month_plays, count(*) / month_plays AS share
+FROM monthly JOIN track_genres USING (track_id) JOIN totals USING (month)
+GROUP BY month, genre, month_plays
+"""
