@@ -18,10 +18,3 @@ def tempo_fixed_scale(mean_tempo: Column) -> Column:
     """
     scaled = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (mean_tempo - 60.0) / 120.0))
     return F.when(mean_tempo.isNotNull(), scaled)
-
-
-def min_max_scale(value: Column, lo: float | None, hi: float | None) -> Column:
-    """(value - lo) / (hi - lo); NULL when the range is empty or unknown."""
-    if lo is None or hi is None or hi == lo:
-        return F.lit(None).cast("double")
-    return (value - F.lit(lo)) / F.lit(hi - lo)

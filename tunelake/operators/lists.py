@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunelake.session import new_run_dir
 from tunelake.sources import pages as page_source
 
 
@@ -64,12 +65,8 @@ def current_list_items(pages: DataFrame, item_schema: T.StructType) -> DataFrame
     ``requested_at`` of the chosen run and the typed ``item`` struct.
     """
     keys = ["user_id", "time_range"]
-    parsed = page_source.parse_pages(pages, item_schema)
-    run_order = F.struct("requested_at", "fetch_id")
-    usable_run = F.when(F.col("items").isNotNull(), run_order)
-    newest = parsed.withColumn("_newest", F.max(usable_run).over(Window.partitionBy(*keys)))
-    chosen = newest.where(run_order == F.col("_newest")).drop("_newest")
-    return _ranked_items(_latest_copies(chosen, keys), keys).drop("page_no", "fetched_at")
+    current = current_run_pages(page_source.parse_pages(pages, item_schema))
+    return _ranked_items(current, keys).drop("page_no", "fetched_at")
 
 
 def item_field(name: str) -> Column:
@@ -135,14 +132,22 @@ def list_drift(track_pages: DataFrame) -> DataFrame:
     """
     lists = ["user_id", "time_range"]
     in_order = Window.partitionBy(*lists).orderBy("requested_at", "fetch_id")
-    runs = usable_flag(track_pages).where("usable").select(*lists, "fetch_id", "requested_at").distinct()
+    # Written once, since both the runs and their items come from the parsed pages.
+    path = new_run_dir(track_pages.sparkSession, "list-drift")
+    run = [*lists, "fetch_id"]
+    _latest_copies(track_id_pages(track_pages), run).write.parquet(path)
+    pages = track_pages.sparkSession.read.parquet(path)
+    runs = pages.select(*run, "requested_at").distinct()
     runs = runs.select(
         *lists,
         "fetch_id",
         F.when(F.lag("fetch_id").over(in_order).isNotNull(), F.struct("fetch_id", "requested_at")).alias("own"),
         F.lead(F.struct("fetch_id", "requested_at")).over(in_order).alias("next"),
     )
-    ranks = run_track_items(track_pages).where(F.col("track_id").isNotNull())
+    earlier = Window.partitionBy(*run).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    placed = pages.withColumn("before", F.coalesce(F.sum(F.size("items")).over(earlier), F.lit(0)))
+    items = placed.select(*run, "before", F.posexplode("items").alias("place", "track_id")).where("track_id IS NOT NULL")
+    ranks = items.withColumn("list_rank", (F.col("before") + F.col("place") + 1).cast("int"))
     ranks = ranks.groupBy(*lists, "fetch_id", "track_id").agg(F.min("list_rank").alias("list_rank"))
     # Each listed track counts for its own run as new, and for the next one as previous.
     no_rank = F.lit(None).cast("int")
@@ -179,27 +184,23 @@ def distinct_track_ids(current_lists: DataFrame) -> DataFrame:
     return current_lists.select("track_id").where(F.col("track_id").isNotNull()).distinct()
 
 
-def usable_flag(pages: DataFrame) -> DataFrame:
-    """Add ``usable``: whether the body is a JSON object with an items array."""
-    probe = T.StructType([T.StructField("id", T.StringType())])
-    items = F.try_variant_get(F.try_parse_json("body"), "$.items", T.ArrayType(probe).simpleString())
-    return pages.withColumn("usable", items.isNotNull())
+def track_id_pages(pages: DataFrame) -> DataFrame:
+    """Page rows with the ids of their items (NULL items dropped) in ``items``: NULL exactly when the page is unusable."""
+    parsed = page_source.parse_pages(pages, T.StructType([T.StructField("id", T.StringType())]))
+    ids = F.transform(F.filter("items", lambda item: item.isNotNull()), lambda item: item["id"])
+    return parsed.withColumn("items", ids)
 
 
-def current_run_pages(pages: DataFrame) -> DataFrame:
-    """The page rows (raw bodies) that make up each current list.
+def current_run_pages(parsed: DataFrame) -> DataFrame:
+    """The parsed pages that make up each current list.
 
     For every (user_id, time_range), the latest usable copy of each page of the
     run with the latest ``requested_at``. This is the whole state a list needs:
     older runs can never become current again, and unusable copies never
-    change a list. Rows that already carry a ``usable`` flag are not parsed
-    again; the result keeps the flag (always true).
+    change a list.
     """
     keys = ["user_id", "time_range"]
-    flagged = pages if "usable" in pages.columns else usable_flag(pages)
-    parsed = flagged.withColumn("items", F.when(F.col("usable"), F.array()))
     run_order = F.struct("requested_at", "fetch_id")
     usable_run = F.when(F.col("items").isNotNull(), run_order)
     newest = parsed.withColumn("_newest", F.max(usable_run).over(Window.partitionBy(*keys)))
-    chosen = newest.where(run_order == F.col("_newest")).drop("_newest")
-    return _latest_copies(chosen, keys).drop("items")
+    return _latest_copies(newest.where(run_order == F.col("_newest")).drop("_newest"), keys)

@@ -1,23 +1,29 @@
 """Merging landed batches into stored current tables.
 
-Each merge reads the stored state, combines it with the batch and writes the
-result as a new snapshot, so every batch cuts the lineage and a failed merge
-leaves the previous state readable. Merges are idempotent: applying a batch
-twice gives the same state.
+The tables are kept in key buckets, and a merge rewrites only the buckets that its
+batch has keys of. Merges are idempotent: applying a batch twice gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunelake.operators import features, lists
 from tunelake.schemas import FEATURE_DIMENSION, PAGES
-from tunelake.sources import snapshots
-
-# Stored top-list state: page rows of the current runs, flagged usable.
-PAGE_STATE = T.StructType(PAGES.fields + [T.StructField("usable", T.BooleanType())])
+from tunelake.sources.buckets import BucketedTable
+from tunelake.sources.pages import PAGE_KEYS
+
+# The current lists, one row per page of a list. ``track_ids`` are the ids of its
+# items in order, the first of which has the rank ``first_rank``.
+LIST_PAGES = T.StructType(
+    [
+        *[PAGES[name] for name in PAGE_KEYS],
+        T.StructField("first_rank", T.IntegerType()),
+        T.StructField("track_ids", T.ArrayType(T.StringType())),
+    ]
+)
 
 FEATURE_STATE = T.StructType(
     FEATURE_DIMENSION.fields
@@ -29,55 +35,52 @@ FEATURE_STATE = T.StructType(
 )
 
 
-def stored_list_pages(spark: SparkSession, store: str, state_path: str | None = None) -> DataFrame:
-    """The stored page state: the newest snapshot, or ``state_path`` when the
-    caller already knows it (it wrote it)."""
-    if state_path is not None:
-        return spark.read.parquet(state_path)
-    return snapshots.read_snapshot(spark, f"{store}/pages", PAGE_STATE)
+def list_store(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
+    """The stored current lists of all listeners."""
+    return BucketedTable(spark, root, LIST_PAGES, "user_id", buckets)
 
 
-def merge_list_pages(
-    spark: SparkSession, store: str, batch: DataFrame, state_path: str | None = None
-) -> str:
-    """Merge a batch of landed top-list pages into the store.
+def merge_list_pages(store: BucketedTable, pages: DataFrame) -> set[int]:
+    """Merge a batch of landed top-list pages into the stored lists; returns the buckets rewritten.
 
-    A list is replaced whole and only by a run with a later ``requested_at``;
-    a page of the stored run rebuilds that run's list from all its pages seen
-    so far. The store keeps the pages of each current run, which is all a
-    list needs; the lists themselves are read through ``stored_lists``.
+    A list is replaced whole and only by a run with a later ``requested_at``; a page
+    of the stored run rebuilds that run's list from all its pages seen so far.
+    Unusable pages change nothing.
     """
-    stored = stored_list_pages(spark, store, state_path)
-    combined = stored.unionByName(lists.usable_flag(batch.select(*PAGES.names)))
-    return snapshots.write_snapshot(lists.current_run_pages(combined), f"{store}/pages")
+    keys = ["user_id", "time_range"]
+
+    def combine(stored: DataFrame, landed: DataFrame) -> DataFrame:
+        known = stored.drop("first_rank").withColumnRenamed("track_ids", "items")
+        current = lists.current_run_pages(known.unionByName(lists.track_id_pages(landed)))
+        earlier = Window.partitionBy(*keys).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+        rank = F.coalesce(F.sum(F.size("items")).over(earlier), F.lit(0)) + 1
+        return current.withColumn("first_rank", rank.cast("int")).withColumnRenamed("items", "track_ids")
+
+    return store.merge(pages, combine)
 
 
-def stored_lists(spark: SparkSession, store: str) -> DataFrame:
-    """The stored current lists, ranked from the stored pages."""
-    return lists.current_top_lists(stored_list_pages(spark, store).drop("usable"))
+def stored_lists(store: BucketedTable) -> DataFrame:
+    """The stored lists as ranked track ids."""
+    items = store.read().select("*", F.posexplode("track_ids").alias("place", "track_id"))
+    rank = (F.col("first_rank") + F.col("place")).alias("list_rank")
+    return items.select("user_id", "time_range", rank, "track_id", "fetch_id", "requested_at")
 
 
-def stored_features(spark: SparkSession, store: str, state_path: str | None = None) -> DataFrame:
-    if state_path is not None:
-        return spark.read.parquet(state_path)
-    return snapshots.read_snapshot(spark, store, FEATURE_STATE)
+def feature_store(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
+    """The stored feature table, with what orders each track's records."""
+    return BucketedTable(spark, root, FEATURE_STATE, "id", buckets)
 
 
-def merge_feature_records(
-    spark: SparkSession, store: str, batch: DataFrame, state_path: str | None = None
-) -> str:
-    """Merge landed feature records into the stored feature table keyed by id.
+def merge_feature_records(store: BucketedTable, records: DataFrame) -> set[int]:
+    """Merge landed feature records into the stored feature table; returns the buckets rewritten.
 
     Invalid ids never enter, NaN is stored as NULL, and a record replaces the
     stored one only when it ranks later by (fetched_at, fetch_batch, batch_pos).
     """
-    incoming = features.valid_records(batch).select(
-        "id", *features.clean_measures(), *features.RECORD_ORDER
-    )
-    combined = stored_features(spark, store, state_path).unionByName(incoming)
-    return snapshots.write_snapshot(features.latest_per_id(combined), store)
+    incoming = features.valid_records(records).select("id", *features.clean_measures(), *features.RECORD_ORDER)
+    return store.merge(incoming, lambda stored, landed: features.latest_per_id(stored.unionByName(landed)))
 
 
-def feature_table(state: DataFrame) -> DataFrame:
+def stored_features(store: BucketedTable) -> DataFrame:
     """The stored feature table without its ordering columns."""
-    return state.select(*FEATURE_DIMENSION.names)
+    return store.read().select(*FEATURE_DIMENSION.names)

@@ -40,28 +40,26 @@ def _on_day(df: DataFrame, day) -> DataFrame:
     return df.where(F.col("day") == F.lit(day)).drop("day")
 
 
-def upsert_top_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_top_lists(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
     """Merge top-track pages day by day, then the whole table again, into a
     stored current-lists table; return the stored lists."""
     pages = tables.landed(spark, tables_dir, "track_pages")
     by_day, days = land_by_day(spark, pages, "track_pages_by_day")
-    store = new_run_dir(spark, "current_lists")
-    state = None
+    store = upserts.list_store(spark, new_run_dir(spark, "current_lists"), buckets)
     for day in days:
-        state = upserts.merge_list_pages(spark, store, _on_day(by_day, day), state)
-    upserts.merge_list_pages(spark, store, pages, state)
-    return upserts.stored_lists(spark, store)
+        upserts.merge_list_pages(store, _on_day(by_day, day))
+    upserts.merge_list_pages(store, pages)
+    return upserts.stored_lists(store)
 
 
-def upsert_feature_dimension(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
+def upsert_feature_dimension(spark: SparkSession, tables_dir: str, seed: int = 7, buckets: int = 8) -> DataFrame:
     """Merge feature records day by day in a shuffled order, some days twice,
     into a stored feature table; return the stored table."""
     records = tables.landed(spark, tables_dir, "feature_records")
     by_day, days = land_by_day(spark, records, "feature_records_by_day")
     order = list(days) + days[: max(1, len(days) // 3)]
     random.Random(seed).shuffle(order)
-    store = new_run_dir(spark, "feature_table")
-    state = None
+    store = upserts.feature_store(spark, new_run_dir(spark, "feature_table"), buckets)
     for day in order:
-        state = upserts.merge_feature_records(spark, store, _on_day(by_day, day), state)
-    return upserts.feature_table(upserts.stored_features(spark, store))
+        upserts.merge_feature_records(store, _on_day(by_day, day))
+    return upserts.stored_features(store)

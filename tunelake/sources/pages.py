@@ -22,11 +22,13 @@ PAGE_KEYS = ("fetch_id", "user_id", "time_range", "page_no", "requested_at", "fe
 def one_json_value(text: Column) -> Column:
     """``text`` as a Variant, or NULL unless it is exactly one JSON value.
 
-    The parser stops after the first value; inside an array, anything that follows shows.
+    The parser stops after the first value and ignores what follows. So the text is
+    put into an array with a mark behind it, a hash that the text can't hold itself:
+    the mark is second only if the text is one whole value.
     """
-    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    only = F.try_variant_get(inside, "$[1]", "variant").isNull()
-    return F.when(only, F.try_variant_get(inside, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(inside, "$[1]", "bigint") == mark, F.try_variant_get(inside, "$[0]", "variant"))
 
 
 def _accept_repeated_keys(pages: DataFrame) -> None:

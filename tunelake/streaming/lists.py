@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tunelake.operators.lists import track_id_pages
 from tunelake.schemas import PAGES
 from tunelake.session import ship_package
 from tunelake.sources import pages as page_source
@@ -41,7 +42,6 @@ LIST_ROWS = T.StructType(
     ]
 )
 STATE = "fetch_id bigint, requested_us bigint, pages string"
-_ID_ITEMS = T.ArrayType(T.StructType([T.StructField("id", T.StringType())])).simpleString()
 
 
 def page_source_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,16 +54,15 @@ def page_source_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Page keys with times as epoch microseconds, usability and item ids
     (NULL items dropped, NULL ids kept)."""
-    items = F.try_variant_get(F.try_parse_json("body"), "$.items", _ID_ITEMS)
-    return pages.select(
+    return track_id_pages(pages).select(
         "user_id",
         "time_range",
         "fetch_id",
         F.unix_micros("requested_at").alias("requested_us"),
         "page_no",
         F.unix_micros("fetched_at").alias("fetched_us"),
-        items.isNotNull().alias("usable"),
-        F.transform(F.filter(items, lambda x: x.isNotNull()), lambda x: x["id"]).alias("ids"),
+        F.col("items").isNotNull().alias("usable"),
+        F.col("items").alias("ids"),
     )
 
 
