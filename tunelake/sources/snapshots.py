@@ -54,16 +54,21 @@ def write_snapshot(
     return path
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete version, or None when nothing was written."""
+def latest_entry(spark: SparkSession, root: str) -> tuple[str | None, str | None]:
+    """Path and note of the newest complete version, or (None, None) when nothing was written."""
     try:
         log = spark.read.schema(_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/{_LOG}")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return None
+            return None, None
         raise
-    newest = log.agg(F.max("version")).first()[0]
-    return None if newest is None else f"{root.rstrip('/')}/{newest}"
+    newest = log.agg(F.max(F.struct("version", "note")).alias("entry")).first().entry
+    return (None, None) if newest is None else (f"{root.rstrip('/')}/{newest.version}", newest.note)
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest complete version, or None when nothing was written."""
+    return latest_entry(spark, root)[0]
 
 
 def read_snapshot(

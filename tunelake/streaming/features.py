@@ -35,6 +35,10 @@ def feature_source(spark: SparkSession, landing_dir: str, files_per_batch: int |
     return reader.parquet(landing_dir)
 
 
+def _log(sink_dir: str) -> changelog.ChangeLog:
+    return changelog.ChangeLog(f"{sink_dir}/features", FEATURE_DIMENSION, changelog.newest_per(["id"]))
+
+
 def start_feature_upsert(
     spark: SparkSession,
     landing_dir: str,
@@ -55,7 +59,7 @@ def start_feature_upsert(
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     table_query = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(changelog.append_changes(f"{sink_dir}/features"))
+        .foreachBatch(_log(sink_dir).append())
         .option("checkpointLocation", f"{checkpoint_dir}/features")
         .trigger(**trigger)
         .start()
@@ -72,7 +76,8 @@ def start_feature_upsert(
 
 
 def feature_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return changelog.read_current(spark, f"{sink_dir}/features", ("id",), FEATURE_DIMENSION)
+    """The current feature record of every track."""
+    return _log(sink_dir).read(spark)
 
 
 def rejected_records(spark: SparkSession, sink_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -105,6 +105,10 @@ def update_list(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
         yield _list_rows(user_id, time_range, fetch_id, requested_us, pages)
 
 
+def _log(store_dir: str) -> changelog.ChangeLog:
+    return changelog.ChangeLog(f"{store_dir}/lists", LIST_ROWS, changelog.newest_per(["user_id", "time_range"]))
+
+
 def start_top_list_snapshots(
     spark: SparkSession,
     landing_dir: str,
@@ -126,7 +130,7 @@ def start_top_list_snapshots(
     )
     lists_query = (
         lists.writeStream.outputMode("update")
-        .foreachBatch(changelog.append_changes(f"{store_dir}/lists"))
+        .foreachBatch(_log(store_dir).append())
         .option("checkpointLocation", f"{checkpoint_dir}/lists")
         .trigger(**trigger)
         .start()
@@ -144,14 +148,4 @@ def start_top_list_snapshots(
 
 def current_lists(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current lists: each key's rows from its newest change."""
-    schema = LIST_ROWS
-    log = changelog.read_appended(
-        spark,
-        f"{store_dir}/lists",
-        T.StructType(schema.fields + [T.StructField(changelog.BATCH, T.LongType())]),
-    )
-    newest = F.max(changelog.BATCH).over(Window.partitionBy("user_id", "time_range"))
-    rows = log.withColumn("_newest", newest).where(
-        (F.col(changelog.BATCH) == F.col("_newest")) & (F.col("list_rank") > 0)
-    )
-    return rows.select(*schema.names).distinct()
+    return _log(store_dir).read(spark).where("list_rank > 0")

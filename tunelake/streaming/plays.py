@@ -2,8 +2,8 @@
 
 Captures land late and repeat earlier captures, and a wrong device clock can date a
 play far ahead. So no play time ever closes the stream: each micro-batch merges its
-own captures by (listener, instant, track) and appends them to a log, and readers
-merge the log by the same key. Nothing is dropped, and no state is kept.
+own captures by (listener, instant, track) and appends them to a log. Compaction and
+readers merge the log by the same key. Nothing is dropped, and no state is kept.
 """
 
 from __future__ import annotations
@@ -80,6 +80,17 @@ def _merged_captures(batch: DataFrame) -> DataFrame:
     )
 
 
+def _merged_batches(log: DataFrame) -> DataFrame:
+    """The captures of each play over several batches as one row; a replayed batch counts once."""
+    return log.dropDuplicates([*PLAY_KEY, changelog.BATCH]).groupBy(*PLAY_KEY).agg(
+        F.min("first").alias("first"), F.sum("captures").alias("captures"), F.max(changelog.BATCH).alias(changelog.BATCH)
+    )
+
+
+def _log(sink_dir: str) -> changelog.ChangeLog:
+    return changelog.ChangeLog(f"{sink_dir}/plays", CAPTURES, _merged_batches)
+
+
 def _with_calendar(plays: DataFrame) -> DataFrame:
     clock = play_time.clock_of_valid(F.col("played_at"))
     return plays.select("*", *play_time.calendar_parts(clock))
@@ -98,7 +109,7 @@ def start_play_ingest(
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     plays_query = (
         _valid_plays(play_source(spark, landing_dir, files_per_batch))
-        .writeStream.foreachBatch(changelog.append_changes(f"{sink_dir}/plays", _merged_captures))
+        .writeStream.foreachBatch(_log(sink_dir).append(_merged_captures))
         .option("checkpointLocation", f"{checkpoint_dir}/plays")
         .trigger(**trigger)
         .start()
@@ -116,9 +127,7 @@ def start_play_ingest(
 
 def ingested_plays(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current table of distinct valid plays with calendar parts."""
-    log = changelog.read_log(spark, f"{sink_dir}/plays", PLAY_KEY, CAPTURES)
-    merged = log.groupBy(*PLAY_KEY).agg(F.min("first").alias("first"), F.sum("captures").alias("captures"))
-    plays = merged.select(*PLAY_KEY, "first.played_at", F.col("first.fetched_at").alias("first_fetched_at"), "captures")
+    plays = _log(sink_dir).read(spark).select(*PLAY_KEY, "first.played_at", F.col("first.fetched_at").alias("first_fetched_at"), "captures")
     return _with_calendar(plays).select(*INGESTED_PLAYS.names)
 
 
@@ -143,7 +152,7 @@ def start_activity_counts(
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
         _valid_plays(play_source(spark, landing_dir, files_per_batch))
-        .writeStream.foreachBatch(changelog.append_changes(f"{sink_dir}/plays", _merged_captures))
+        .writeStream.foreachBatch(_log(sink_dir).append(_merged_captures))
         .option("checkpointLocation", f"{checkpoint_dir}/activity")
         .trigger(**trigger)
         .start()
