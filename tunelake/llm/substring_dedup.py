@@ -136,6 +136,7 @@ class Shard:
     """A shard's texts in id order, with the anchor of every string of the given length."""
 
     def __init__(self, table: pa.Table, length: int):
+        ta.release_memory()  # of the shard before
         self.table = table.take(pc.sort_indices(table, [("id", "ascending"), ("tie", "ascending")]))
         self.data, self.offsets = ta.text_bytes(self.table["text"].combine_chunks())
         self.ids = pc.fill_null(self.table["id"], _NO_ID).to_numpy()
