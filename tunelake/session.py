@@ -62,14 +62,15 @@ def output_root(spark: SparkSession, purpose: str, tables_dir: str) -> str:
 
 _SHIPPED: set[str] = set()
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers that run its functions
-    over pandas or Arrow data, and hand them few rows at a time.
+    over pandas or Arrow data, and hand them few rows and bytes at a time.
 
     Rows may hold long texts, and both the executor and the worker hold a whole
-    batch of them. A number of rows other than Spark's default is left as it is.
+    batch of them. Limits other than Spark's defaults are left as they are.
 
     A cluster deployment installs tunelake on the executors or passes it with
     ``--py-files``. A local session gets a zip of the package added with
@@ -77,6 +78,8 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_ROWS) == "10000":
         spark.conf.set(_BATCH_ROWS, "1000")
+    if spark.conf.get(_BATCH_BYTES) == "67108864b":
+        spark.conf.set(_BATCH_BYTES, "4m")
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
