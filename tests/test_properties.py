@@ -53,7 +53,7 @@ def python_play_time(value):
     offset = dt.timedelta(0)
     if zone and zone != "Z":
         oh, om = int(zone[1:3]), int(zone[4:6])
-        if om > 59 or oh * 60 + om > 18 * 60:
+        if om > 59 or oh > 23:
             return None
         offset = dt.timedelta(hours=oh, minutes=om) * (1 if zone[0] == "+" else -1)
     micros = int((frac or "0").ljust(6, "0"))
@@ -70,7 +70,7 @@ PLAY_TIME = st.builds(
     st.integers(0, 60),
     st.integers(0, 60),
     st.sampled_from(["", ".5", ".123", ".123456", ".1234567"]),
-    st.sampled_from(["", "Z", "+05:30", "-03:00", "+18:00", "-18:30", "+09:60", "+23:00"]),
+    st.sampled_from(["", "Z", "+05:30", "-03:00", "+18:00", "-18:30", "+09:60", "+23:59", "-19:00", "+24:00"]),
 )
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from tunelake.schemas import WEEKDAY_NAMES
 
 # yyyy-MM-ddTHH:mm:ss, an optional 1-6 digit fraction, an optional Z or
-# +HH:MM / -HH:MM offset within +/-18:00.
+# +HH:MM / -HH:MM offset of less than a day.
 ISO_PLAY_TIME = (
     r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
-    r"(Z|[+-](0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)?\z"
+    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?\z"
 )
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
@@ -48,11 +48,17 @@ def clock_of_valid(played_at: Column) -> Column:
 
 def instant_of_valid(played_at: Column) -> Column:
     """The UTC instant of a text that passed ``is_valid_play_time``: the clock
-    time minus its offset, no offset meaning UTC."""
-    zoned = F.when(played_at.rlike(_HAS_ZONE), played_at).otherwise(
-        F.concat(played_at, F.lit("Z"))
+    time minus its offset, no offset meaning UTC.
+
+    The offset is subtracted as a number, since Spark reads none beyond 18:00.
+    """
+    as_utc = F.concat(F.regexp_replace(played_at, _ZONE, ""), F.lit("Z"))
+    sign = F.substring(played_at, -6, 1)
+    minutes = F.substring(played_at, -5, 2).try_cast("long") * 60 + F.substring(played_at, -2, 2).try_cast("long")
+    offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+    return F.timestamp_micros(
+        F.unix_micros(F.try_to_timestamp(as_utc, F.lit(_INSTANT_FORMAT))) - offset * 60_000_000
     )
-    return F.try_to_timestamp(zoned, F.lit(_INSTANT_FORMAT))
 
 
 def play_instant(played_at: Column) -> Column:

@@ -84,8 +84,7 @@ checked_plays AS (
              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
            AND try_strptime(substr(played_at, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
            AND (NOT regexp_matches(played_at, '[+-][0-9]{2}:[0-9]{2}$')
-                OR (TRY_CAST(substr(played_at, -5, 2) AS INTEGER) * 60
-                    + TRY_CAST(substr(played_at, -2, 2) AS INTEGER) <= 18 * 60
+                OR (TRY_CAST(substr(played_at, -5, 2) AS INTEGER) < 24
                     AND TRY_CAST(substr(played_at, -2, 2) AS INTEGER) < 60)),
            false) AS valid,
          try_strptime(substr(played_at, 1, 19), '%Y-%m-%dT%H:%M:%S') AS clock
