@@ -153,6 +153,7 @@ def test_archive_gives_back_every_record(spark):
     assert {k: (r.record_type, r.refers_to) for k, r in records.items() if r.refers_to} == {3: ("revisit", "2"), 4: ("revisit", "2")}
     whole = bytes(_by_id(warc.record_bytes(warc.read_archive(spark, path)), "id")[3].record)
     assert whole.startswith(b"WARC/1.1\r\nWARC-Type: revisit\r\n") and whole.endswith(long.encode() + b"\r\n\r\n") and b"\r\nX: 1" not in whole
+    assert {k for k, r in records.items() if "\r\nWARC-Profile: http" in r.header} == {3, 4}
     assert spark.read.parquet(f"{path}/payloads").count() == 3
 
 

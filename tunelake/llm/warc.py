@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from tunelake.session import ship_package
 
+# Says that a revisit record stands for a payload with the same digest.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer = zstandard.ZstdCompressor(level=3)
@@ -83,7 +86,7 @@ def write_archive(
         line("WARC-Date", F.lit(date)),
         line("WARC-Target-URI", safe_url),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
-        F.when(revisits, line("WARC-Refers-To", record_id("first_id"))).otherwise(""),
+        F.when(revisits, F.concat(line("WARC-Refers-To", record_id("first_id")), line("WARC-Profile", F.lit(_SAME_PAYLOAD)))).otherwise(""),
         line("Content-Length", F.col("size").cast("string")),
         F.lit("\r\n"),
     )
