@@ -61,3 +61,21 @@ def test_all_readers_of_pages_agree_on_text_after_the_json(spark):
         assert rows_of_spark(upserts.stored_lists(store)) == rows_of_spark(current)
         assert lists.list_drift(pages).count() == 0
         assert [r.reason for r in lists.quarantine_pages(pages, pages.limit(0)).collect()] == ["malformed"]
+
+
+def test_a_merge_writes_what_its_batch_has_and_parts_are_folded(spark):
+    root = new_run_dir(spark, "test_lists")
+    store = upserts.list_store(spark, root, buckets=1)
+    store.most_parts = 3
+    landed = [row for user in range(20) for row in page_rows({"short_term": _tracks("a", "b", "c")}, user_id=user, page_size=2)]
+    upserts.merge_list_pages(store, _pages(spark, landed))
+    for day in range(1, 5):
+        later = page_rows({"short_term": _tracks(f"x{day}")}, user_id=day, fetch_id=200 + day, requested_at=T0 + dt.timedelta(days=day))
+        landed += later
+        upserts.merge_list_pages(store, _pages(spark, later))
+        if day == 1:
+            assert spark.read.parquet(f"{root}/{store.versions[0][-1]}").count() == 1
+        assert len(store.versions[0]) <= 3
+    again = upserts.list_store(spark, root, buckets=1)
+    assert again.versions == store.versions
+    assert rows_of_spark(upserts.stored_lists(again)) == rows_of_spark(lists.current_top_lists(_pages(spark, landed)))
