@@ -1,20 +1,20 @@
 """Streaming feature table: the latest record per track id wins.
 
-State is one record per track id (bounded by the catalogue), kept by a
-streaming aggregation that takes the record ranking last by
-(fetched_at, fetch_batch, batch_pos), so arrival order never matters.
+Each micro-batch appends the last of its own records of every track id to a log.
+Compaction and readers keep the one that ranks last by (fetched_at, fetch_batch,
+batch_pos), so arrival order never matters and no state is kept.
 Records with a NULL or empty id go to a separate reject sink.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.operators import features
-from tunelake.schemas import FEATURE_DIMENSION, FEATURE_MEASURES, FEATURE_RECORDS
+from tunelake.operators.upserts import FEATURE_STATE, ordered_records
+from tunelake.schemas import FEATURE_DIMENSION, FEATURE_RECORDS
 from tunelake.streaming import changelog
 
 REJECTED = T.StructType(
@@ -35,8 +35,13 @@ def feature_source(spark: SparkSession, landing_dir: str, files_per_batch: int |
     return reader.parquet(landing_dir)
 
 
+def _latest_records(batch: DataFrame) -> DataFrame:
+    """The record of each track id that ranks last in a batch."""
+    return features.latest_per_id(ordered_records(batch))
+
+
 def _log(sink_dir: str) -> changelog.ChangeLog:
-    return changelog.ChangeLog(f"{sink_dir}/features", FEATURE_DIMENSION, changelog.newest_per(["id"]))
+    return changelog.ChangeLog(f"{sink_dir}/features", FEATURE_STATE, features.latest_per_id)
 
 
 def start_feature_upsert(
@@ -47,19 +52,10 @@ def start_feature_upsert(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    source = feature_source(spark, landing_dir, files_per_batch)
-    order = F.struct(*features.RECORD_ORDER)
-    latest = (
-        features.valid_records(source)
-        .select("id", F.struct(*features.clean_measures()).alias("_m"), order.alias("_order"))
-        .groupBy("id")
-        .agg(F.max_by("_m", "_order").alias("_m"))
-        .select("id", *[F.col("_m").getField(m).alias(m) for m in FEATURE_MEASURES])
-    )
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     table_query = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(_log(sink_dir).append())
+        feature_source(spark, landing_dir, files_per_batch)
+        .writeStream.foreachBatch(_log(sink_dir).append(_latest_records))
         .option("checkpointLocation", f"{checkpoint_dir}/features")
         .trigger(**trigger)
         .start()
@@ -77,7 +73,7 @@ def start_feature_upsert(
 
 def feature_table(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current feature record of every track."""
-    return _log(sink_dir).read(spark)
+    return _log(sink_dir).read(spark).select(*FEATURE_DIMENSION.names)
 
 
 def rejected_records(spark: SparkSession, sink_dir: str) -> DataFrame:
