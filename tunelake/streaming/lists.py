@@ -1,48 +1,23 @@
 """Streaming top lists: keep each listener's current lists as pages land.
 
-Pages are parsed in Spark (body to typed item ids, usability) and then kept
-per (user_id, time_range) by ``applyInPandasWithState``. A key's state is only
-its current run and that run's latest usable copy of each page, so it stays
-small however long the stream runs. A list is replaced only by a run with a
-later ``requested_at``; a page of the current run that lands later rebuilds the
-list from all of its pages seen so far; unusable pages never change a list.
-
-Each changed list is emitted whole (plus a marker row, so an empty list is
-visible too) to an append-only change log; the current lists are the rows of
-each key's newest change. Replayed batches after a restart emit the same rows
-under the same batch id, which the reader collapses.
+Each micro-batch keeps the pages of its own newest run of every list and appends
+them to a log. Compaction and readers choose among the runs of several batches by
+the same rule. A list is replaced only by a run with a later ``requested_at``; a page
+of the current run that lands later joins the others of its run; unusable pages
+never change a list. No state is kept besides the log.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tunelake.operators.lists import track_id_pages
+from tunelake.operators.lists import current_run_pages, track_id_pages
+from tunelake.operators.upserts import LIST_PAGES, ranked_tracks
 from tunelake.schemas import PAGES
-from tunelake.session import ship_package
 from tunelake.sources import pages as page_source
 from tunelake.streaming import changelog
 
-LIST_ROWS = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("time_range", T.StringType()),
-        T.StructField("list_rank", T.IntegerType()),
-        T.StructField("track_id", T.StringType()),
-        T.StructField("fetch_id", T.LongType()),
-        T.StructField("requested_at", T.TimestampType()),
-    ]
-)
-STATE = "fetch_id bigint, requested_us bigint, pages string"
-
 
 def page_source_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(PAGES)
@@ -51,62 +26,17 @@ def page_source_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     return reader.parquet(landing_dir)
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Page keys with times as epoch microseconds, usability and item ids
-    (NULL items dropped, NULL ids kept)."""
-    return track_id_pages(pages).select(
-        "user_id",
-        "time_range",
-        "fetch_id",
-        F.unix_micros("requested_at").alias("requested_us"),
-        "page_no",
-        F.unix_micros("fetched_at").alias("fetched_us"),
-        F.col("items").isNotNull().alias("usable"),
-        F.col("items").alias("ids"),
-    )
-
-
-def _list_rows(user_id, time_range, fetch_id, requested_us, pages: dict) -> pd.DataFrame:
-    ids = [i for no in sorted(pages, key=int) for i in pages[no][1]]
-    requested = pd.to_datetime(requested_us, unit="us", utc=True)
-    rows = [(user_id, time_range, 0, None, fetch_id, requested)]
-    rows += [(user_id, time_range, rank, i, fetch_id, requested) for rank, i in enumerate(ids, 1)]
-    return pd.DataFrame(
-        rows, columns=["user_id", "time_range", "list_rank", "track_id", "fetch_id", "requested_at"]
-    )
+def _newest_runs(batch: DataFrame) -> DataFrame:
+    """The pages, of those in a batch, that can make up current lists."""
+    return current_run_pages(track_id_pages(batch))
 
 
-def update_list(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a batch of one key's pages into its current run; emit the list if
-    it changed."""
-    user_id, time_range = key
-    if state.exists:
-        fetch_id, requested_us, pages_json = state.get
-        pages = json.loads(pages_json)
-    else:
-        fetch_id, requested_us, pages = None, None, {}
-    changed = False
-    for pdf in batches:
-        for row in pdf[pdf["usable"]].itertuples(index=False):
-            run = (int(row.requested_us), int(row.fetch_id))
-            if fetch_id is None or run > (requested_us, fetch_id):
-                requested_us, fetch_id = run
-                pages, changed = {}, True
-            if run != (requested_us, fetch_id):
-                continue
-            no = str(int(row.page_no))
-            kept = pages.get(no)
-            if kept is None or int(row.fetched_us) > kept[0]:
-                ids = [] if row.ids is None else [None if i is None else str(i) for i in row.ids]
-                pages[no] = [int(row.fetched_us), ids]
-                changed = True
-    if changed:
-        state.update((fetch_id, requested_us, json.dumps(pages)))
-        yield _list_rows(user_id, time_range, fetch_id, requested_us, pages)
+def _log(store_dir: str) -> changelog.ChangeLog:
+    return changelog.ChangeLog(f"{store_dir}/lists", LIST_PAGES, current_run_pages)
 
 
-def _log(store_dir: str) -> changelog.ChangeLog:
-    return changelog.ChangeLog(f"{store_dir}/lists", LIST_ROWS, changelog.newest_per(["user_id", "time_range"]))
+def _quarantine(store_dir: str) -> changelog.ChangeLog:
+    return changelog.ChangeLog(f"{store_dir}/quarantine", page_source.BAD_PAGES, page_source.one_per_copy)
 
 
 def start_top_list_snapshots(
@@ -117,28 +47,19 @@ def start_top_list_snapshots(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the list query (change log under ``store_dir/lists``) and the
+    """Start the list query (log under ``store_dir/lists``) and the
     quarantine query for unreadable pages (``store_dir/quarantine``)."""
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    ship_package(spark)
-    lists = (
-        parsed_pages(page_source_stream(spark, landing_dir, files_per_batch))
-        .groupBy("user_id", "time_range")
-        .applyInPandasWithState(
-            update_list, LIST_ROWS, STATE, "update", GroupStateTimeout.NoTimeout
-        )
-    )
     lists_query = (
-        lists.writeStream.outputMode("update")
-        .foreachBatch(_log(store_dir).append())
+        page_source_stream(spark, landing_dir, files_per_batch)
+        .writeStream.foreachBatch(_log(store_dir).append(_newest_runs))
         .option("checkpointLocation", f"{checkpoint_dir}/lists")
         .trigger(**trigger)
         .start()
     )
     bad_query = (
-        page_source.bad_pages(page_source_stream(spark, landing_dir, files_per_batch), "tracks")
-        .writeStream.format("parquet")
-        .option("path", f"{store_dir}/quarantine")
+        page_source_stream(spark, landing_dir, files_per_batch)
+        .writeStream.foreachBatch(_quarantine(store_dir).append(lambda batch: page_source.bad_pages(batch, "tracks")))
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
         .trigger(**trigger)
         .start()
@@ -147,5 +68,10 @@ def start_top_list_snapshots(
 
 
 def current_lists(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current lists: each key's rows from its newest change."""
-    return _log(store_dir).read(spark).where("list_rank > 0")
+    """The current lists as ranked track ids."""
+    return ranked_tracks(_log(store_dir).read(spark))
+
+
+def quarantined_pages(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The unreadable pages set aside so far, with the reason."""
+    return _quarantine(store_dir).read(spark)
