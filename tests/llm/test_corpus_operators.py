@@ -22,6 +22,7 @@ from tunelake.llm import (
     quality,
     sharding,
     substring_dedup,
+    text_arrays,
     url_filter,
     vector_search,
     warc,
@@ -206,6 +207,21 @@ def test_repeated_strings_equal_brute_force(docs, texts):
         assert (found[k].n_removed, found[k].n_spans) == (gone.sum(), (np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
 
 
+def test_strings_of_many_shards_are_looked_up_together(monkeypatch):
+    calls, hashes = [], text_arrays.span_hashes
+    monkeypatch.setattr(text_arrays, "span_hashes", lambda *args: calls.append(1) or hashes(*args))
+    n, one = 500, np.ones(500, np.int64)
+    table = substring_dedup._packed(
+        0 * one, np.arange(n), 0, {"docs": one, "starts": one, "counts": one, "values": 6 * one},
+        docs=np.arange(n)[::-1], starts=7 * one, counts=2 * one.astype(np.int32), values=np.frombuffer(b"abcdef" * (n - 1) + b"abcdeg", np.uint8),
+    )
+    found = substring_dedup._merged_strings(table, 5)
+    starts, counts = substring_dedup._column(found, "starts", np.int64)[0], substring_dedup._column(found, "counts", np.int32)[0]
+    # The last shard has the first document; its second string is its own.
+    assert found["shard"].to_pylist() == list(range(n - 1)) and len(calls) == 1
+    assert set(starts) == {7} and counts.tolist() == [2] * (n - 2) + [1]
+
+
 def test_texts_after_leading_empty_ones_keep_their_first_words():
     texts = pa.array([None, "", " \n", "a b c d e", "A b c d e", "a b c d e f", "x"])
     sets = jaccard_join.shingle_sets(texts)

@@ -142,6 +142,11 @@ class Shard:
         self.ids = pc.fill_null(self.table["id"], _NO_ID).to_numpy()
         self.length = length
 
+    def carried(self, names: tuple[str, ...]) -> pa.StructArray:
+        """The named columns of every row; texts are not dealt a second time for it."""
+        others = self.table["carried"].combine_chunks() if "carried" in self.table.column_names else None
+        return pa.StructArray.from_arrays([self.table["text"].combine_chunks() if c == "text" else others.field(c) for c in names], list(names))
+
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Runs of neighbouring strings in one text with one anchor: text, start, count, anchor."""
         n = len(self.data) - self.length + 1
@@ -166,18 +171,96 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np
     return data[np.repeat(starts - at, sizes) + np.arange(sizes.sum())], at
 
 
-def _packed(bucket: int, shard: int, kind: int, docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, values: np.ndarray) -> dict:
-    arrays = {"docs": docs, "starts": starts, "counts": counts, "values": values}
-    return {"bucket": int(bucket), "shard": shard, "kind": kind} | {name: np.ascontiguousarray(x).tobytes() for name, x in arrays.items()}
-
-
-def _rows(rows: list[dict]) -> pa.Table:
-    schema = pa.schema([("bucket", pa.int64()), ("shard", pa.int64()), ("kind", pa.int32()), *[(n, pa.binary()) for n in ("docs", "starts", "counts", "values")]])
-    return pa.Table.from_pylist(rows, schema=schema)
-
-
-def _column(table: pa.Table, name: str, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in table[name].to_pylist()]
+def _packed(buckets: np.ndarray, shards: np.ndarray, kind: int, sizes: dict[str, np.ndarray], **flat: np.ndarray) -> pa.Table:
+    """One row for each bucket and shard. Row by row, the items of each ``flat`` column follow each other, as many as ``sizes`` says."""
+    columns = {"bucket": pa.array(buckets, pa.int64()), "shard": pa.array(shards, pa.int64()), "kind": pa.array(np.full(len(shards), kind, np.int32))}
+    for name in ("docs", "starts", "counts", "values"):
+        items = np.ascontiguousarray(flat.get(name, np.zeros(0, np.uint8)))
+        ends = np.zeros(len(shards) + 1, np.int32)
+        if name in flat:
+            np.cumsum(sizes[name] * items.itemsize, out=ends[1:])
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(shards), [None, pa.py_buffer(ends), pa.py_buffer(items)])
+    return pa.table(columns)
+
+
+def _nothing() -> pa.Table:
+    return _packed(np.zeros(0, np.int64), np.zeros(0, np.int64), 0, {})
+
+
+def _column(table: pa.Table, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The items of all rows of a packed column, and how many each row has."""
+    column = pa.chunked_array(table[name].chunks, table[name].type).cast(pa.large_binary()).combine_chunks()
+    _, ends, data = column.buffers()
+    if not len(column) or data is None:
+        return np.zeros(0, kind), np.zeros(len(column), np.int64)
+    ends = np.frombuffer(ends, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(kind), np.diff(ends) // np.dtype(kind).itemsize
+
+
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """Where any of the keys differs from the one before, and the first place."""
+    new = np.zeros(len(keys[0]), dtype=bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def _portions(sizes: np.ndarray, limit: int) -> np.ndarray:
+    """Bounds that cut items of these sizes into portions of about ``limit``, one item at least."""
+    before = np.cumsum(sizes) - sizes
+    return np.r_[_changes(before // limit), len(sizes)]
+
+
+def _shared_anchors(table: pa.Table) -> pa.Table:
+    """Of one bucket, each shard's anchors that stand in two documents or more."""
+    flagged, sizes = _column(table, "values", np.uint32)
+    anchors = flagged & np.uint32(2**32 - 2)
+    ordered = np.sort(anchors)
+    shared = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], anchors[flagged != anchors])
+    if not len(shared):
+        return _nothing()
+    found = shared[np.minimum(np.searchsorted(shared, anchors), len(shared) - 1)] == anchors
+    counts = ta.per_text(found, np.r_[0, np.cumsum(sizes)])
+    rows = counts > 0
+    keys = np.uint64(table["bucket"][0].as_py()) << np.uint64(32) | anchors[found]
+    return _packed(np.zeros(rows.sum(), np.int64), table["shard"].to_numpy()[rows], 0, {"values": counts[rows]}, values=keys)
+
+
+def _merged_strings(table: pa.Table, length: int) -> pa.Table:
+    """Strings of all shards in one order; each looks up the earliest document that has it."""
+    local = table.filter(pc.equal(table["kind"], 1))
+    table = table.filter(pc.equal(table["kind"], 0))
+    if not len(table):
+        return local
+    counts, runs = _column(table, "counts", np.int32)
+    text, counts = _column(table, "values", np.uint8)[0], counts.astype(np.int64)
+    ends, text_ends = np.r_[0, np.cumsum(counts)], np.r_[0, np.cumsum(counts + length - 1)]
+    hashes = np.empty(ends[-1], np.uint64)
+    cuts = _portions(counts, 1 << 17)
+    for a, b in zip(cuts, cuts[1:]):
+        place = np.repeat(text_ends[a:b] - text_ends[a] - ends[a:b] + ends[a], counts[a:b]) + np.arange(ends[b] - ends[a])
+        hashes[ends[a] : ends[b]] = ta.span_hashes(text[text_ends[a] : text_ends[b]], place, place + length)
+    order = ta.stable_order(hashes)
+    heads = _changes(hashes[order])
+    del hashes
+    owner = np.repeat(_column(table, "docs", np.int64)[0], counts)[order]
+    later = np.zeros(len(order), dtype=bool)
+    later[order] = np.repeat(np.minimum.reduceat(owner, heads), np.diff(np.r_[heads, len(owner)])) < owner
+    del order, owner
+    later = np.flatnonzero(later)
+    run = np.searchsorted(ends, later, side="right") - 1
+    position = _column(table, "starts", np.int64)[0][run] + later - ends[run]
+    row = np.repeat(np.arange(len(runs)), runs)[run]
+    first = _changes(position - np.arange(len(position)), row)
+    stretches = np.bincount(row[first], minlength=len(runs))
+    rows = stretches > 0
+    sizes = {"starts": stretches[rows], "counts": stretches[rows]}
+    found = _packed(
+        np.zeros(rows.sum(), np.int64), table["shard"].to_numpy()[rows], 1, sizes,
+        starts=position[first], counts=np.diff(np.r_[first, len(position)]).astype(np.int32),
+    )
+    return pa.concat_tables([local.cast(found.schema), found])
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int = 50, shard_bytes: int = 4 << 20, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -198,59 +281,41 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-total // shard_bytes))
     tie = F.xxhash64("text")
-    carried = [F.struct(*[docs[f"`{c}`"] for c in carry]).alias("carried")] if carry else []
+    carried = [F.struct(*[docs[f"`{c}`"] for c in carry if c != "text"]).alias("carried")] if set(carry) - {"text"} else []
     dealt = docs.select(
         F.pmod(F.xxhash64(F.col(id_col), tie), F.lit(shards)).alias("shard"), F.col(id_col).cast("long").alias("id"), tie.alias("tie"), "text", *carried
     )
     by_shard = dealt.groupBy("shard")
 
     def key_of(anchors: np.ndarray) -> np.ndarray:
-        """An anchor's bucket, then 32 bits of its hash: enough, as buckets don't grow with the corpus."""
-        return (anchors % np.uint64(shards)) << np.uint64(32) | anchors >> np.uint64(32)
+        """An anchor's bucket, then 31 bits of its hash (enough, as buckets don't grow with the corpus) and a 0."""
+        return (anchors % np.uint64(shards)) << np.uint64(32) | anchors >> np.uint64(33) << np.uint64(1)
 
     def list_anchors(table: pa.Table) -> pa.Table:
-        """The shard's distinct anchors, by bucket; a count of 2 stands for two documents or more."""
+        """The shard's distinct anchors, by bucket; the last bit is set if two documents or more have it."""
         shard = Shard(table, length)
         owner, _, _, anchors = shard.runs()
+        if not len(anchors):
+            return _nothing()
         anchors = key_of(anchors)
         order = ta.stable_order(anchors)  # the texts are in id order
         anchors, ids = anchors[order], shard.ids[owner][order]
-        starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]]) if len(anchors) else np.zeros(0, np.int64)
-        ends = np.r_[starts[1:], len(anchors)].astype(np.int64) if len(starts) else starts
-        several = (ids[starts] != ids[ends - 1]).astype(np.uint8) if len(starts) else np.zeros(0, np.uint8)
-        distinct = anchors[starts]
-        cuts = np.searchsorted(distinct >> np.uint64(32), np.arange(shards + 1))
-        own, none = table["shard"][0].as_py(), np.zeros(0, np.int64)
-        rows = []
-        for k in np.flatnonzero(np.diff(cuts)):
-            part = slice(cuts[k], cuts[k + 1])
-            rows.append(_packed(k, own, 0, none, none, np.packbits(several[part]), distinct[part].astype(np.uint32)))
-        return _rows(rows)
-
-    def find_shared(table: pa.Table) -> pa.Table:
-        """For each shard its anchors that stand in two documents or more."""
-        lists = _column(table, "values", np.uint32)
-        flags = [np.unpackbits(x, count=len(own)) for x, own in zip(_column(table, "counts", np.uint8), lists)]
-        anchors, several = np.concatenate(lists), np.concatenate(flags)
-        bucket = np.uint64(table["bucket"][0].as_py())
-        ordered = np.sort(anchors)
-        shared = np.union1d(ordered[1:][ordered[1:] == ordered[:-1]], anchors[several > 0])
-        none = np.zeros(0, np.int64)
-        rows = []
-        for shard, own in zip(table["shard"].to_pylist(), lists if len(shared) else []):
-            found = own[shared[np.minimum(np.searchsorted(shared, own), len(shared) - 1)] == own]
-            if len(found):
-                rows.append(_packed(0, shard, 0, none, none, none, bucket << np.uint64(32) | found))
-        return _rows(rows)
+        starts = _changes(anchors)
+        several = ids[starts] != ids[np.r_[starts[1:], len(anchors)] - 1]
+        buckets = anchors[starts] >> np.uint64(32)
+        rows = _changes(buckets)
+        sizes = {"values": np.diff(np.r_[rows, len(buckets)])}
+        own = np.full(len(rows), table["shard"][0].as_py())
+        return _packed(buckets[rows].astype(np.int64), own, 0, sizes, values=(anchors[starts] | several).astype(np.uint32))
 
     def sort_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         """Repeats inside the shard (kind 1), and by bucket the strings to merge with other shards (kind 0)."""
         if not len(table) or not len(answers):
-            return _rows([])
+            return _nothing()
         shard = Shard(table, length)
         owner, starts, counts, anchors = shard.runs()
         anchors = key_of(anchors)
-        shared = np.sort(np.concatenate(_column(answers, "values", np.uint64)))
+        shared = np.sort(_column(answers, "values", np.uint64)[0])
         hit = shared[np.minimum(np.searchsorted(shared, anchors), len(shared) - 1)] == anchors
         owner, starts, counts, anchors = owner[hit], starts[hit], counts[hit], anchors[hit]
         # Neighbouring runs make one segment; segments are put together with a 0 after each.
@@ -278,58 +343,39 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         later = ids > earliest[group]
         del order, new_string, group_of, group, earliest
         ta.release_memory()
-        own, none = table["shard"][0].as_py(), np.zeros(0, np.int64)
-        rows = []
+        own, found = table["shard"][0].as_py(), [_nothing()]
         if later.any():
             first, count = _stretches(position[later])
-            rows.append(_packed(own % shards, own, 1, none, first, count.astype(np.int32), none))
+            sizes = {"starts": np.array([len(first)]), "counts": np.array([len(first)])}
+            found.append(_packed(np.array([own % shards]), np.array([own]), 1, sizes, starts=first, counts=count.astype(np.int32)))
         run, position, ids = run[~later], position[~later], ids[~later]
         buckets = (anchors[run] >> np.uint64(32)).astype(np.int64)
         sort = ta.stable_order(buckets)
-        cuts = np.searchsorted(buckets[sort], np.arange(shards + 1))
-        for k in np.flatnonzero(np.diff(cuts)):
-            part = sort[cuts[k] : cuts[k + 1]]
-            breaks = np.flatnonzero(np.r_[True, (position[part][1:] != position[part][:-1] + 1) | (run[part][1:] != run[part][:-1])])
-            count = np.diff(np.r_[breaks, len(part)])
-            # The bytes of neighbouring strings are shorter than a hash for each.
-            text, _ = _gather(shard.data, position[part][breaks], count + length - 1)
-            rows.append(_packed(k, own, 0, ids[part][breaks], position[part][breaks], count.astype(np.int32), text))
-        return _rows(rows)
+        run, position, ids = run[sort], position[sort], ids[sort]
+        heads = _changes(position - np.arange(len(position)), run)
+        count, buckets, position, ids = np.diff(np.r_[heads, len(run)]), buckets[sort][heads], position[heads], ids[heads]
+        rows = np.r_[_changes(buckets), len(buckets)]
+        # The bytes of neighbouring strings are shorter than a hash for each.
+        text_sizes = count + length - 1
+        cuts = _portions(np.add.reduceat(text_sizes, rows[:-1]), 1 << 20) if len(buckets) else []
+        for a, b in zip(cuts, cuts[1:]):
+            part, sizes = slice(rows[a], rows[b]), np.diff(rows[a : b + 1])
+            text, _ = _gather(shard.data, position[part], text_sizes[part])
+            sizes = {"docs": sizes, "starts": sizes, "counts": sizes, "values": np.add.reduceat(text_sizes[part], rows[a:b] - rows[a])}
+            found.append(
+                _packed(buckets[rows[a:b]], np.full(b - a, own), 0, sizes, docs=ids[part], starts=position[part], counts=count[part].astype(np.int32), values=text)
+            )
+        return pa.concat_tables(found)
 
     def merge(table: pa.Table) -> pa.Table:
-        """Strings of all shards in one order; each looks up the earliest document that has it."""
-        local = table.filter(pc.equal(table["kind"], 1))
-        table = table.filter(pc.equal(table["kind"], 0))
-        done = [local]
-        if len(table):
-            counts = _column(table, "counts", np.int32)
-            hashes = []
-            for text, count in zip(_column(table, "values", np.uint8), counts):
-                begin = np.cumsum(count + length - 1) - (count + length - 1)
-                place = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
-                hashes.append(ta.span_hashes(text, place, place + length))
-            ids = [np.repeat(d, c) for d, c in zip(_column(table, "docs", np.int64), counts)]
-            every, owner = np.concatenate(hashes), np.concatenate(ids)
-            order = ta.stable_order(every)
-            heads = np.flatnonzero(np.r_[True, every[order][1:] != every[order][:-1]])
-            strings, earliest = every[order][heads], np.minimum.reduceat(owner[order], heads)
-            none = np.zeros(0, np.int64)
-            rows = []
-            for shard, own, doc, first, count in zip(table["shard"].to_pylist(), hashes, ids, _column(table, "starts", np.int64), counts):
-                later = earliest[np.searchsorted(strings, own)] < doc
-                if later.any():
-                    position = np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(own))
-                    starts, stretch = _stretches(position[later])
-                    rows.append(_packed(0, shard, 1, none, starts, stretch.astype(np.int32), none))
-            done.append(_rows(rows))
-        return pa.concat_tables(done)
+        return _merged_strings(table, length)
 
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         shard = Shard(table, length)
         edges = np.zeros(len(shard.data) + 1, np.int64)
-        for first, count in zip(_column(found, "starts", np.int64), _column(found, "counts", np.int32)):
-            np.add.at(edges, first, 1)
-            np.add.at(edges, first + count + length - 1, -1)
+        first, count = _column(found, "starts", np.int64)[0], _column(found, "counts", np.int32)[0]
+        np.add.at(edges, first, 1)
+        np.add.at(edges, first + count + length - 1, -1)
         gone = np.cumsum(edges[:-1]) > 0
         opens = gone & ~np.r_[False, gone[:-1]] if len(gone) else gone
         closes = gone & ~np.r_[gone[1:], False] if len(gone) else gone
@@ -338,29 +384,28 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         opens[edge], closes[edge - 1] = gone[edge], gone[edge - 1]
         opens, closes = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         bounds = np.searchsorted(opens, shard.offsets)
-        kept = [shard.data[a:b][~gone[a:b]].tobytes() for a, b in zip(shard.offsets, shard.offsets[1:])]
-        spans = [
-            [{"start": int(x - a), "end": int(y - a)} for x, y in zip(opens[i:j], closes[i:j])]
-            for a, i, j in zip(shard.offsets, bounds, bounds[1:])
-        ]
+        removed, own = ta.per_text(gone, shard.offsets), np.repeat(shard.offsets[:-1], np.diff(bounds))
+        kept_ends = np.r_[0, np.cumsum(np.diff(shard.offsets) - removed)].astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(removed), [None, pa.py_buffer(kept_ends), pa.py_buffer(shard.data[~gone])])
+        spans = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.StructArray.from_arrays([opens - own, closes - own], ["start", "end"]))
         return pa.table(
             {
                 id_col: shard.table["id"],
                 "n_bytes": np.diff(shard.offsets),
-                "n_removed": ta.per_text(gone, shard.offsets),
+                "n_removed": removed,
                 "n_spans": np.diff(bounds),
-                "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                "kept": pa.array(kept, pa.binary()),
+                "spans": spans,
+                "kept": kept,
             }
-            | ({"carried": shard.table["carried"]} if carry else {})
+            | ({"carried": shard.carried(carry)} if carry else {})
         )
 
-    shared = by_shard.applyInArrow(list_anchors, _PACKED).groupBy("bucket").applyInArrow(find_shared, _PACKED)
+    shared = by_shard.applyInArrow(list_anchors, _PACKED).groupBy("bucket").applyInArrow(_shared_anchors, _PACKED)
     strings = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(sort_strings, _PACKED)
     removed = strings.groupBy("bucket").applyInArrow(merge, _PACKED)
     schema = f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, spans array<struct<start: long, end: long>>, kept binary"
     if carry:
-        schema += f", carried {dealt.schema['carried'].dataType.simpleString()}"
+        schema += f", carried {T.StructType([docs.schema[c] for c in carry]).simpleString()}"
     return by_shard.cogroup(removed.groupBy("shard")).applyInArrow(cut, schema)
 
 
