@@ -35,3 +35,13 @@ def test_counts_above_the_distinct_points_are_left_out(spark):
     found = mood_ops.compare_cluster_counts(mood_ops.standardize(tracks))
     assert {tuple(r) for r in found.groupBy("k").agg(F.count("*"), F.sum("tracks")).collect()} == {(2, 2, 9), (3, 3, 9)}
     assert found.where("k = 3").agg(F.sum("cost")).first()[0] == pytest.approx(0)
+
+
+def test_a_clustering_step_needs_no_query_of_its_own(spark):
+    rows = [(float(x), 0.0, 0.0, 0.0, 0.0, 1.0 + (x == 3)) for x in range(6)]
+    points = spark.createDataFrame(rows, [*mood_ops.Z_COLUMNS, "_w"]).repartition(3)
+    mood_ops.ship_package(spark)
+    first = [[0.0] * 5, [5.0, 0.0, 0.0, 0.0, 0.0]]
+    means, moved = mood_ops._lloyd_step(points, first, None)
+    assert moved and means == {0: [1.0, 0.0, 0.0, 0.0, 0.0], 1: [3.75, 0.0, 0.0, 0.0, 0.0]}
+    assert mood_ops._lloyd_step(points, [means[0], means[1]], first) == (means, False)

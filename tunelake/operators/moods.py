@@ -13,8 +13,11 @@ Reports accept any clustered table with an integer ``cluster`` and a
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -26,7 +29,7 @@ from tunelake.functions import moods as mood_fn
 from tunelake.functions.text import genre_pieces
 from tunelake.operators.taste import source_order, top_n
 from tunelake.schemas import CLUSTER_FEATURES
-from tunelake.session import new_run_dir
+from tunelake.session import new_run_dir, ship_package
 
 KEY = ("user_id", "time_range", "list_rank")
 Z_COLUMNS = tuple(f"z_{f}" for f in CLUSTER_FEATURES)
@@ -130,26 +133,51 @@ def _farthest(points: DataFrame, centers) -> list[float]:
     return [point[c] for c in Z_COLUMNS]
 
 
+def _nearest(points: np.ndarray, centers) -> np.ndarray:
+    """``nearest_center`` of the rows of an array, with the same roundings."""
+    found = [sum((points[:, i] - c) * (points[:, i] - c) for i, c in enumerate(center)) for center in centers]
+    return np.argmin(found, axis=0)
+
+
+def _lloyd_step(points: DataFrame, centers, before) -> tuple[dict[int, list[float]], bool]:
+    """The means of the points nearest to each centre, and whether any point had another centre ``before``.
+
+    The centres travel with the function: as literals of a query they would have it
+    compiled anew in every step, which takes longer than the step."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, moved = np.zeros((len(centers), len(Z_COLUMNS) + 1)), before is None
+        for batch in batches:
+            rows = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            own, weights = _nearest(rows, centers), rows[:, -1]
+            moved = moved or bool((own != _nearest(rows, before)).any())
+            for i in range(len(Z_COLUMNS)):
+                total[:, i] += np.bincount(own, rows[:, i] * weights, len(centers))
+            total[:, -1] += np.bincount(own, weights, len(centers))
+        yield pa.RecordBatch.from_pydict({"sums": [total.ravel().tolist()], "moved": [moved]})
+
+    parts = points.select(*Z_COLUMNS, "_w").mapInArrow(sums, "sums array<double>, moved boolean").collect()
+    total = np.sum([part.sums for part in parts], axis=0).reshape(len(centers), -1)
+    means = {j: (row[:-1] / row[-1]).tolist() for j, row in enumerate(total) if row[-1] > 0}
+    return means, any(part.moved for part in parts)
+
+
 def _settle(points: DataFrame, centers, k: int, max_rounds: int = 1000):
     """Lloyd steps until reassigning every point to its cluster mean changes
     nothing, so each row is nearest its own cluster's mean. An empty cluster
     restarts at the point farthest from its centre. Needs k distinct points.
 
-    Every step is one aggregate: the means of the clusters (weights in ``_w``), and
-    whether any point changed its cluster since the step before."""
+    Every step is one pass over the points, weighted by ``_w``."""
+    ship_package(points.sparkSession)
     before = None
     for _ in range(max_rounds):
-        moved = F.lit(True) if before is None else nearest_center(centers) != nearest_center(before)
-        rows = points.groupBy(nearest_center(centers).alias("cluster")).agg(
-            *[(F.sum(F.col(c) * F.col("_w")) / F.sum("_w")).alias(c) for c in Z_COLUMNS], F.max(moved).alias("moved")
-        ).collect()
-        means = {r["cluster"]: [r[c] for c in Z_COLUMNS] for r in rows}
+        means, moved = _lloyd_step(points, centers, before)
         empty = [j for j in range(k) if j not in means]
         if empty:
             farthest = _farthest(points, centers)
             before, centers = None, [list(c) for c in centers]
             centers[empty[0]] = farthest
-        elif any(r["moved"] for r in rows):
+        elif moved:
             before, centers = centers, [means[j] for j in range(k)]
         else:
             return centers
