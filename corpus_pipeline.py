@@ -37,8 +37,8 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def first_of_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without what an earlier document has; a document with nothing else goes."""
     # Short shards: here whole rows travel along, and the workers hold what earlier stages loaded.
-    cut = substring_dedup.remove_repeated_strings(docs, carry=tuple(docs.columns), shard_bytes=2 << 20)
-    text = F.when(F.col("n_removed") == 0, F.col("carried.text")).otherwise(substring_dedup.whole_characters("kept"))
+    cut = substring_dedup.remove_repeated_strings(docs, carry=tuple(docs.columns), shard_bytes=2 << 20, as_text=True)
+    text = F.when(F.col("n_removed") == 0, F.col("carried.text")).otherwise(F.col("kept"))
     rest = cut.withColumn("rest", text).where((F.col("n_removed") == 0) | F.col("rest").rlike(mixing.WORD))
     changed = {"text": F.col("rest"), "n_chars": F.length("rest").cast("long")}
     return rest.select(*[changed.get(c, F.col(f"carried.`{c}`")).alias(c) for c in docs.columns])

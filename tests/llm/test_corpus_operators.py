@@ -222,6 +222,14 @@ def test_strings_of_many_shards_are_looked_up_together(monkeypatch):
     assert set(starts) == {7} and counts.tolist() == [2] * (n - 2) + [1]
 
 
+def test_carried_texts_are_dealt_once(spark):
+    passage = "é".join("a passage that stands in two of these documents".split())
+    rows = [(1, passage, "x"), (2, "ü" + passage + "ö", "y"), (3, None, None)]
+    cut = substring_dedup.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string, source string"), carry=("doc_id", "text", "source"), as_text=True)
+    assert "text, text#" not in cut._jdf.queryExecution().toString()
+    assert {tuple(r.carried): r.kept for r in cut.collect()} == {rows[0]: passage, rows[1]: "üö", rows[2]: ""}
+
+
 def test_texts_after_leading_empty_ones_keep_their_first_words():
     texts = pa.array([None, "", " \n", "a b c d e", "A b c d e", "a b c d e f", "x"])
     sets = jaccard_join.shingle_sets(texts)

@@ -13,10 +13,7 @@ a string whose anchor stands in one document only cannot repeat elsewhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -263,18 +260,20 @@ def _merged_strings(table: pa.Table, length: int) -> pa.Table:
     return pa.concat_tables([local.cast(found.schema), found])
 
 
-def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int = 50, shard_bytes: int = 4 << 20, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int = 50, shard_bytes: int = 4 << 20, carry: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also stands in a document with a smaller id.
 
     Returns per row the id, ``n_bytes`` of the UTF-8 text, ``n_removed``, ``n_spans``
-    (maximal removed runs), ``spans`` (start and end of each) and the bytes ``kept``.
+    (maximal removed runs), ``spans`` (start and end of each) and the bytes ``kept``,
+    ``as_text`` without characters of which only a part is left.
     Strings are compared on the input, and never reach across documents. A NULL text
     is empty. Ids must be integers; rows that share an id are one document and take
     nothing from each other, and a NULL id counts as the largest. Columns named in
     ``carry`` come back in the struct ``carried``; others are ignored.
 
     Strings are matched across shards by 64-bit hashes. Work per task is bounded by
-    ``shard_bytes`` or the longest text.
+    ``shard_bytes`` or the longest text. Shards meet in buckets: there is a row for each
+    pair of them that has strings in common, and all rows of a task are handled at once.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -387,6 +386,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
         removed, own = ta.per_text(gone, shard.offsets), np.repeat(shard.offsets[:-1], np.diff(bounds))
         kept_ends = np.r_[0, np.cumsum(np.diff(shard.offsets) - removed)].astype(np.int32)
         kept = pa.Array.from_buffers(pa.binary(), len(removed), [None, pa.py_buffer(kept_ends), pa.py_buffer(shard.data[~gone])])
+        if as_text:
+            kept = pa.array([whole_characters(data) for data in kept.to_pylist()], pa.string())
         spans = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.StructArray.from_arrays([opens - own, closes - own], ["start", "end"]))
         return pa.table(
             {
@@ -403,16 +404,15 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", length: int
     shared = by_shard.applyInArrow(list_anchors, _PACKED).groupBy("bucket").applyInArrow(_shared_anchors, _PACKED)
     strings = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(sort_strings, _PACKED)
     removed = strings.groupBy("bucket").applyInArrow(merge, _PACKED)
-    schema = f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, spans array<struct<start: long, end: long>>, kept binary"
+    schema = f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, spans array<struct<start: long, end: long>>, kept {'string' if as_text else 'binary'}"
     if carry:
         schema += f", carried {T.StructType([docs.schema[c] for c in carry]).simpleString()}"
     return by_shard.cogroup(removed.groupBy("shard")).applyInArrow(cut, schema)
 
 
-@F.pandas_udf(T.StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
+def whole_characters(data: bytes) -> str:
     """Bytes as text, without characters of which only a part is left."""
-    return kept.map(lambda data: data.decode(errors="ignore"))
+    return data.decode(errors="ignore")
 
 
 def _stretches(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
