@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +112,11 @@ def test_processed_tables_as_csv_round_trip(spark):
     back = empty_as_null(outputs.read_processed_table(spark, root, "recently_played", fmt="csv"))
     original = empty_as_null(tables.plays(spark, folder))
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_raw_records_are_compressed(spark, tmp_path):
+    items = spark.createDataFrame([(1, "short_term", 1, ("x",))], "user_id long, time_range string, list_rank int, item struct<id: string>")
+    path = raw_json.write_raw_records(items, str(tmp_path))
+    assert list(Path(path).rglob("*.json.gz")) and not list(Path(path).rglob("part-*.json"))
+    schema = items.schema["item"].dataType
+    assert [tuple(r) for r in raw_json.read_raw_records(spark, str(tmp_path), schema).collect()] == [(1, 1, "x", "short_term")]

@@ -20,14 +20,16 @@ from tunelake.sources import snapshots
 from tunelake.sources.pages import one_json_value
 
 RECORD_KEYS = ("user_id", "time_range", "list_rank")
+# Records repeat their field names and links; readers unpack them by themselves.
+COMPRESSED = {"compression": "gzip"}
 
 
 def write_raw_records(items: DataFrame, root: str, item: str = "item") -> str:
     """Write one JSON record per list item (key columns plus the item's fields),
-    grouped by range, as the newest snapshot at ``root``; return its path."""
+    grouped by range and compressed, as the newest snapshot at ``root``; return its path."""
     item_fields = items.schema[item].dataType.names
     flat = items.select(*RECORD_KEYS, *[F.col(item).getField(n).alias(n) for n in item_fields])
-    return snapshots.write_snapshot(flat, root, fmt="json", partition_by=["time_range"])
+    return snapshots.write_snapshot(flat, root, fmt="json", partition_by=["time_range"], options=COMPRESSED)
 
 
 def read_raw_records(spark: SparkSession, root: str, item_schema: T.StructType) -> DataFrame:
