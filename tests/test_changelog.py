@@ -1,5 +1,7 @@
 """The compacted change log: current rows, compaction and replayed batches."""
 
+import datetime as dt
+
 from pyspark.sql import types as T
 
 from tunelake.session import new_run_dir
@@ -35,3 +37,11 @@ def test_captures_add_up_over_compactions_and_replays(spark):
             write(rows.unionByName(rows), batch)
     (row,) = log.read(spark).collect()
     assert row.captures == 14 and row.first.played_at == "text 6"
+
+
+def test_batches_of_plays_meet_in_one_shuffle(spark):
+    schema = T.StructType([*plays.CAPTURES.fields, T.StructField(changelog.BATCH, T.LongType())])
+    at = dt.datetime(2024, 7, 1)
+    log = spark.createDataFrame([(1, at, "a", (at, "2024-07-01T00:00:00"), 1, 0)], schema)
+    plan = plays._merged_batches(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

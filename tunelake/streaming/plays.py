@@ -81,8 +81,10 @@ def _merged_captures(batch: DataFrame) -> DataFrame:
 
 
 def _merged_batches(log: DataFrame) -> DataFrame:
-    """The captures of each play over several batches as one row; a replayed batch counts once."""
-    return log.dropDuplicates([*PLAY_KEY, changelog.BATCH]).groupBy(*PLAY_KEY).agg(
+    """The captures of each play over several batches as one row; a replayed batch counts once.
+
+    Dealt by play first, so that both steps share one shuffle."""
+    return log.repartition(*PLAY_KEY).dropDuplicates([*PLAY_KEY, changelog.BATCH]).groupBy(*PLAY_KEY).agg(
         F.min("first").alias("first"), F.sum("captures").alias("captures"), F.max(changelog.BATCH).alias(changelog.BATCH)
     )
 
