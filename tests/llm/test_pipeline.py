@@ -52,6 +52,24 @@ def test_mixed_texts_are_those_the_mix_takes(spark, docs):
     assert words == {k: n for k, n in taken.items() if n}
 
 
+def test_mixing_shuffles_whole_texts_twice(spark, docs, tmp_path):
+    """Once to find them, once to put them in order; the third shuffle is that of the mix itself."""
+    _, mix = mixing.mix_sources(docs, block_words=64, shards=4)
+    mix.write.parquet(f"{tmp_path}/mix")
+    mixed = mixing.mixed_documents(docs, spark.read.parquet(f"{tmp_path}/mix"))
+    assert mixed._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 3
+
+
+def test_rows_that_share_id_and_text_keep_their_sources(spark):
+    text = " ".join(f"w{k}" for k in range(20))
+    rows = [(1, text, "a"), (1, text, "b"), (1, text, "b"), (1, text, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    _, mix = mixing.mix_sources(docs, weights=(1,), share=1.0, block_words=20, shards=1)
+    mixed = mixing.mixed_documents(docs, mix).collect()
+    words = {s: sum(len(r.text.split()) for r in mixed if r.source == s) for s in ("a", "b", None)}
+    assert words == {"a": 27, "b": 27, None: 27}
+
+
 def test_shards_of_the_mix_are_equal_and_sources_interleave(spark, docs):
     _, mix = mixing.mix_sources(docs, block_words=16, shards=4)
     slots = {r.slot: (r.shard, r.source_no) for r in mix.collect()}

@@ -264,7 +264,7 @@ def near_duplicate_groups(
 
     kind = texts.schema["record"].dataType.simpleString()
     schema = f"id long, row long, record {kind}, load long, n long, set_id long, counts binary, prefix binary"
-    texts.mapInArrow(describe, schema).write.parquet(f"{folder}/sets")
+    texts.mapInArrow(describe, schema).write.option("compression", "zstd").parquet(f"{folder}/sets")
     described = spark.read.parquet(f"{folder}/sets")
     filled = described.where("set_id IS NOT NULL")
     tokens = filled.agg(F.sum(F.octet_length("prefix"))).first()[0] or 0

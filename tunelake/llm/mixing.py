@@ -25,6 +25,10 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
+def _record_key(source: str) -> Column:
+    return F.xxhash64("row_key", source).alias("record_key")
+
+
 def _written(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
@@ -174,8 +178,8 @@ def mix_sources(
     sized = _written(docs.select("doc_id", "source", words.alias("size"), _row_key()), "mix-sizes")
     sources = _written(source_targets(sized, weights, share, max_repeat), "mix-sources")
     renamed = sources.withColumnRenamed("source", "name")
-    numbered = sized.join(renamed, sized.source.eqNullSafe(renamed.name)).drop("name", "source")
-    placed = _written(place_in_streams(numbered), "mix-places")
+    numbered = sized.join(renamed, sized.source.eqNullSafe(renamed.name)).withColumn("record_key", _record_key("source")).drop("name", "source")
+    placed = _written(place_in_streams(numbered).drop("row_key"), "mix-places")
 
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     covered = placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
@@ -195,7 +199,7 @@ def mix_sources(
     taken = mix.groupBy("source_no", "start", *row).agg(F.sum("n_words").alias("taken")).select("source_no", "start", "taken")
     filled = placed.where("size > 0").join(taken.hint("merge"), ["source_no", "start"], "left").select(*row, F.coalesce("taken", F.lit(0)).alias("taken"))
     counts = filled.unionByName(placed.where("size = 0").select(*row, F.lit(0).cast("long").alias("taken")))
-    return counts, mix.select("shard", "slot", "block", "source_no", "doc_id", "first_word", "n_words", "size", "start", "row_key")
+    return counts, mix.select("shard", "slot", "block", "source_no", "doc_id", "first_word", "n_words", "size", "start", "record_key")
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
@@ -204,12 +208,13 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     Every partition holds stretches of 256 slots, in the order of the mix.
 
     A document comes once for every slot that has words of it. Rows that are equal in
-    id and text stand for each other.
+    id, text and source stand for each other.
     """
-    numbered = mix.withColumn("copy", F.dense_rank().over(Window.partitionBy("row_key").orderBy("source_no", "start")))
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("record"), _row_key())
-    same = Window.partitionBy("row_key").orderBy(F.asc_nulls_last("record.source"))
-    found = rows.withColumn("copy", F.row_number().over(same)).join(numbered.hint("merge"), ["row_key", "copy"])
+    record = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("record")
+    rows = docs.select(record, _row_key()).select("record", _record_key("record.source"))
+    # One key deals out the rows for both steps, so whole texts are shuffled once before they are put in order.
+    repeats = F.lag(F.lit(True), 1, False).over(Window.partitionBy("record_key").orderBy("record_key"))
+    found = rows.withColumn("repeats", repeats).where(~F.col("repeats")).join(mix.hint("merge"), "record_key")
     pieces = F.regexp_extract_all("record.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(pieces, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
     text = F.when(F.col("n_words") == F.col("size"), F.col("record.text")).otherwise(cut)
