@@ -153,3 +153,10 @@ def test_empty_tables(spark, docs):
     none, path = docs.limit(0), new_run_dir(spark, "test-no-tokens")
     token_store.write_token_store(none, path, BYTE_TOKENS)
     assert fill_middle.fill_in_middle(none).count() == token_store.read_documents(spark, path).count() == spelling.spelling_variants(none).count() == 0
+
+
+def test_pairs_are_the_same_from_all_places_and_from_few():
+    symbols = np.array([7, 1, 2**32 - 1, 0, 1, 2], np.uint32)
+    pairs = [int(a) << 32 | int(b) for a, b in zip(symbols, symbols[1:])]
+    for at in ([0, 1, 2, 3, 4], [0, 2, 3], [1, 4], []):
+        assert pair_grammar._pairs(symbols, np.array(at, np.int64)).tolist() == [pairs[k] for k in at]

@@ -56,16 +56,33 @@ class Grammar:
         return ids[start - before : stop - before]
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that are known to exist, which need no check."""
+    return values.take(places, mode="clip")
+
+
+def _pairs(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The pairs that begin at some places, the first symbol in the upper half."""
+    if 2 * len(at) < len(symbols):
+        return _at(symbols, at).astype(np.uint64) << np.uint64(32) | _at(symbols, at + 1)
+    halves = np.empty((len(symbols) - 1, 2), "<u4")
+    halves[:, 0], halves[:, 1] = symbols[1:], symbols[:-1]
+    pairs = halves.view("<u8").ravel()
+    return pairs if len(at) == len(pairs) else _at(pairs, at)
+
+
 def _slots(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.intp)
+    slots = pairs * np.uint64(0x9E3779B97F4A7C15)
+    slots >>= np.uint64(64 - _SLOT_BITS)
+    return slots.view(np.int64)
 
 
 def _apart(at: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Which of the pairs to take so that no two overlap: the more frequent of neighbours, every other one of equals."""
     touch = at[1:] == at[:-1] + 1
-    places, heads = np.arange(len(at)), np.ones(len(at), dtype=bool)
+    places, heads = np.arange(len(at), dtype=np.int32), np.ones(len(at), dtype=bool)
     heads[1:] = ~touch | (counts[1:] != counts[:-1])
-    taken = (places - np.maximum.accumulate(np.where(heads, places, 0))) % 2 == 0
+    taken = (places - np.maximum.accumulate(places * heads)) & 1 == 0
     taken[1:] &= ~touch | (counts[1:] >= counts[:-1])
     taken[:-1] &= ~touch | (counts[:-1] >= counts[1:])
     return taken
@@ -86,21 +103,19 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     while len(symbols) > 1:
         may_repeat[-1] = False
         at = np.flatnonzero(may_repeat)
-        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        pairs = _pairs(symbols, at)
         slots = _slots(pairs)
-        often = np.flatnonzero(np.bincount(slots, minlength=1 << _SLOT_BITS)[slots] >= min_count)
-        at, pairs, slots = at[often], pairs[often], slots[often]
-        may_repeat[:] = False
-        may_repeat[at] = True
         # One pair speaks for each slot; others with its hash wait for a later round.
         speaker[slots] = pairs
-        speaks = np.flatnonzero(speaker[slots] == pairs)
-        slots = slots[speaks]
-        counts = np.bincount(slots, minlength=1 << _SLOT_BITS)[slots]
-        least = max(min_count, (least or int(counts.max(initial=0))) >> 3)
-        may_repeat[at[speaks[counts < min_count]]] = False
-        chosen = np.flatnonzero(counts >= least)
-        at, slots, counts = at[speaks[chosen]], slots[chosen], counts[chosen]
+        speaks = _at(speaker, slots) == pairs
+        seen, spoken = (np.bincount(own, minlength=1 << _SLOT_BITS) for own in (slots, _at(slots, np.flatnonzero(speaks))))
+        least = max(min_count, (least or int(spoken.max())) >> 3)
+        # Three facts on every slot as bits, looked up at once: any pair of it may repeat, its speaker repeats, its speaker is taken.
+        facts = _at(((seen >= min_count) + 2 * (spoken >= min_count) + 4 * (spoken >= least)).astype(np.uint8), slots)
+        may_repeat[at] = (facts >> speaks.view(np.uint8) & np.uint8(1)).view(bool)
+        chosen = np.flatnonzero(speaks & (facts >= 4))
+        at, slots = _at(at, chosen), _at(slots, chosen)
+        counts = _at(spoken, slots)
         apart = _apart(at, counts)
         at, slots = at[apart], slots[apart]
         used = np.bincount(slots, minlength=1 << _SLOT_BITS)
@@ -118,7 +133,8 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
         stays = np.ones(len(symbols), dtype=bool)
         stays[at + 1] = False
         # A pair that began at the second symbol now begins at the new one.
-        symbols, may_repeat = symbols[stays], may_repeat[stays]
+        stays = np.flatnonzero(stays)
+        symbols, may_repeat = _at(symbols, stays), _at(may_repeat, stays)
         if least == min_count and 100 * len(at) < len(symbols):
             break
     grammar.symbols = symbols
