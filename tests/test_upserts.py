@@ -79,3 +79,11 @@ def test_a_merge_writes_what_its_batch_has_and_parts_are_folded(spark):
     again = upserts.list_store(spark, root, buckets=1)
     assert again.versions == store.versions
     assert rows_of_spark(upserts.stored_lists(again)) == rows_of_spark(lists.current_top_lists(_pages(spark, landed)))
+
+
+def test_a_day_lies_in_few_files_however_many_the_table_has(spark):
+    rows = [row for day in range(3) for user in range(40) for row in page_rows({"short_term": _tracks("a")}, user_id=user, requested_at=T0 + dt.timedelta(days=day))]
+    pages = _pages(spark, rows).repartition(40)
+    by_day, days = jobs.land_by_day(spark, pages, "test_by_day")
+    assert by_day.count() == len(rows)
+    assert len(by_day.inputFiles()) <= len(days) + int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,9 +28,10 @@ def land_by_day(spark: SparkSession, df: DataFrame, purpose: str) -> tuple[DataF
     """Write ``df`` once partitioned by UTC day of ``fetched_at`` into a fresh
     folder, and return the re-read table with its days in order. Each daily
     batch then reads one partition (partition pruning) instead of scanning
-    the whole table."""
+    the whole table. Rows are put in order of time first, so a day lies in a few
+    files, however many the table has."""
     root = new_run_dir(spark, purpose)
-    df.withColumn("day", utc_day()).write.partitionBy("day").parquet(root)
+    df.withColumn("day", utc_day()).repartitionByRange("day", "fetched_at").write.partitionBy("day").parquet(root)
     landed_days = spark.read.parquet(root)
     days = [r["day"] for r in landed_days.select("day").distinct().orderBy("day").collect()]
     return landed_days, days
